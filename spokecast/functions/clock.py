@@ -78,3 +78,8 @@ def file_date(file_name: str) -> Column:
     """The date in a file name that starts ``DD-MM-YYYY``. Such names do not sort by date."""
     day, month, year = (f"substr({file_name}, {at}, {width})" for at, width in ((1, 2), (4, 2), (7, 4)))
     return F.expr(f"try_cast(concat_ws('-', {year}, {month}, {day}) AS date)")
+
+
+def daily_file_name(date: str) -> Column:
+    """The name ``DD-MM-YYYY.csv`` of a date's daily file."""
+    return F.expr(f"array_join(reverse(split(string({date}), '-')), '-') || '.csv'")

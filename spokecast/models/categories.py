@@ -1,0 +1,54 @@
+"""The station as a categorical feature, for a network of any size.
+
+A tree keeps statistics per category in every node, so their number must be bounded. In a small
+network each station is its own category. In a larger one, stations whose weeks look alike share one.
+"""
+
+from itertools import product
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokecast.models.clustering import cluster_profiles
+from spokecast.operators import baseline
+from spokecast.operators.history import History
+from spokecast.operators.lookup import Lookup
+from spokecast.operators.ranking import with_station_codes
+from spokecast.sources.workspace import materialize
+
+STATION_FEATURE = "station_category"
+STATION_CATEGORIES = f"station BIGINT, {STATION_FEATURE} INT"
+
+_PART_HOURS = 4
+_PARTS_PER_DAY = 24 // _PART_HOURS
+# Brings shortage rates to the scale of counts: never against always short weighs like ten bikes.
+_WEIGHTS = {"sum_bikes": 1, "sum_docks": 1, "bike_shortages": 10, "dock_shortages": 10}
+_GROUPING_PASSES = 15
+
+
+def category_count(history: History) -> int:
+    """How many values the station feature can take. Spark needs at least two."""
+    return max(2, min(history.station_count, history.settings.trees.station_groups))
+
+
+def station_categories(history: History) -> Lookup:
+    """The ``station_category`` of every covered station. Held-out counts play no part in it."""
+    trees = history.settings.trees
+    if history.station_count <= trees.station_groups:
+        table = with_station_codes(history.stations.table).withColumnRenamed("station_code", STATION_FEATURE)
+    else:
+        table = cluster_profiles(_week_profiles(history), trees.station_groups, trees.seed, _GROUPING_PASSES, starts=1)
+        table = table.selectExpr("station", f"label AS {STATION_FEATURE}")
+    return Lookup.counted(materialize(table), ["station"], history.station_count, history.coverage)
+
+
+def _week_profiles(history: History) -> DataFrame:
+    """Each station's baseline over the parts of a workday and of a weekend day, as one array."""
+    part = f"int(day_of_week >= 5) * {_PARTS_PER_DAY} + hour div {_PART_HOURS} AS part"
+    # Rounding hides the order of summation, so that a rerun forms the same groups.
+    coordinates = [
+        F.expr(f"round({_WEIGHTS[total]} * avg(if(part = {index}, {mean}, NULL)), 6)")
+        for (mean, total), index in product(baseline.MEANS.items(), range(2 * _PARTS_PER_DAY))
+    ]
+    slots = baseline.fit_baseline(history).table.selectExpr("*", part)
+    return slots.groupBy("station").agg(F.array(*coordinates).alias("profile"))

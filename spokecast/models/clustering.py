@@ -9,25 +9,26 @@ from spokecast.functions.columns import named
 from spokecast.models.partitioning import arrange_for_fitting
 from spokecast.sources.workspace import materialize, materialize_measured
 
-_STARTS = 10
 
-
-def cluster_profiles(stations: DataFrame, clusters: int, seed: int, max_passes: int = 300) -> DataFrame:
+def cluster_profiles(
+    stations: DataFrame, clusters: int, seed: int, max_passes: int = 300, starts: int = 10
+) -> DataFrame:
     """Add a cluster ``label`` to rows that have an array ``profile``.
 
     The passes go on until no row changes its cluster or ``max_passes`` is reached. A start that leaves
     a cluster empty although there are enough distinct profiles is made again with the next seed.
     """
     stations = materialize(stations)
-    distinct, found = materialize_measured(stations.groupBy("profile").agg(*named(weight="count(*)")), profiles="count(*)")
+    distinct = stations.groupBy("profile").agg(*named(weight="count(*)"))
+    distinct, found = materialize_measured(distinct, profiles="count(*)")
     clusters = min(clusters, found["profiles"])
     if clusters < 2:
         return stations.withColumn("label", F.lit(0))
-    points = arrange_for_fitting(distinct, ["profile"], found["profiles"]).withColumn("features", array_to_vector("profile"))
-    for start in range(_STARTS):
-        model = KMeans(
-            k=clusters, weightCol="weight", predictionCol="label", seed=seed + start, tol=0.0, maxIter=max_passes
-        ).fit(points)
+    features = array_to_vector("profile")
+    points = arrange_for_fitting(distinct, ["profile"], found["profiles"]).withColumn("features", features)
+    learner = KMeans(k=clusters, weightCol="weight", predictionCol="label", tol=0.0, maxIter=max_passes)
+    for start in range(starts):
+        model = learner.setSeed(seed + start).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
-    return model.transform(stations.withColumn("features", array_to_vector("profile"))).drop("features")
+    return model.transform(stations.withColumn("features", features)).drop("features")

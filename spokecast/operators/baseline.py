@@ -113,12 +113,41 @@ def base_rates(slots: DataFrame) -> DataFrame:
     return shortages.groupBy("target").agg(*named(base_rate="sum(shortages) / sum(readings)"))
 
 
-def served_means(history: History) -> DataFrame:
-    """``bikes`` and ``docks`` as users see them, for the whole week of each station with model rows."""
+def served_weekdays(history: History) -> DataFrame:
+    """Per station with model rows and ``day_of_week``: its ``capacity`` and its 24 ``hours`` in order.
+
+    Each hour has the mean ``bikes`` and ``docks`` of the whole history, as users see them.
+    """
     slots = fit_baseline(history, split=None).table.where("level != 'overall'")
-    return slots.join(history.capacities(), "station").select(
-        *SLOT, "capacity", served_count("mean_bikes").alias("bikes"), served_count("mean_docks").alias("docks")
+    hour = F.struct("hour", served_count("mean_bikes").alias("bikes"), served_count("mean_docks").alias("docks"))
+    weekdays = slots.join(history.capacities(), "station").groupBy("station", "day_of_week", "capacity")
+    return weekdays.agg(F.sort_array(F.collect_list(hour)).alias("hours"))
+
+
+def with_out_of_fold_mean(history: History, name: str, folds: int = 5) -> DataFrame:
+    """The model rows with a baseline of bikes, called ``name``, to which their own count did not add.
+
+    The training weeks are dealt to the folds in turn, and a training row's baseline is fitted on the
+    other folds. A held-out row gets the usual baseline of the whole training split.
+    """
+    fold = F.when(history.is_test, -1).otherwise(F.expr(f"pmod(unix_date(date) div 7, {folds})"))
+    rows = history.complete().withColumn("fold", fold)
+    cells = rows.groupBy(*SLOT, "fold").agg(
+        *named(readings="count_if(fold >= 0)", bikes="sum(if(fold >= 0, available_bikes, 0))")
+    )
+
+    def of_other_folds(*keys: str) -> str:
+        whole, own = (f"OVER (PARTITION BY {', '.join(group)})" for group in (keys, (*keys, "fold")))
+        return f"try_divide(sum(bikes) {whole} - sum(bikes) {own}, sum(readings) {whole} - sum(readings) {own})"
+
+    cells = history.covered_only(cells).repartition("station")
+    cells, found = materialize_measured(
+        cells.selectExpr("*", f"coalesce({of_other_folds(*SLOT)}, {of_other_folds('station')}) AS {name}"),
+        cells="count(*)",
+        overall="coalesce(try_divide(sum(bikes), sum(readings)), 0D)",
     )
+    table = cells.select(*SLOT, "fold", name).fillna({name: found["overall"]})
+    return Lookup.counted(table, [*SLOT, "fold"], found["cells"], history.coverage).onto(rows).drop("fold")
 
 
 def expanding_baseline(period_totals: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from spokecast.functions.columns import named
 from spokecast.operators.coverage import day_blocks, days_per_station
 from spokecast.operators.lookup import Lookup
 from spokecast.settings import Settings
-from spokecast.sources.tables import read_table
+from spokecast.sources.tables import read_table, stream_table
 from spokecast.sources.workspace import materialize_measured
 
 COMPLETE = "capacity IS NOT NULL AND available_bikes IS NOT NULL AND available_bike_stands IS NOT NULL"
@@ -41,6 +41,11 @@ def read_observations(spark: SparkSession, data_dir: str, settings: Settings) ->
     return observations(read_table(spark, data_dir, "readings"), settings)
 
 
+def stream_observations(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The ``observations`` of a data folder's readings, as their files arrive."""
+    return observations(stream_table(spark, data_dir, "readings", settings.files_per_batch), settings)
+
+
 def is_recent_file(readings: DataFrame, days: int) -> Column:
     """A scan filter for rows of the daily files in the ``days`` days that end on the newest one."""
     newest = readings.select("file_name").distinct().agg(F.max(clock.file_date("file_name"))).first()[0]

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from spokecast.functions.columns import named
 from spokecast.sources.workspace import materialize, materialize_measured
@@ -15,14 +16,14 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that is unique on ``keys``, which include ``station``, and whose size is known.
+    """A table that is unique on ``keys`` and whose size is known.
 
     It is broadcast only while that size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
-    it, the join shuffles, and the rows of busy stations are salted over many tasks.
+    it, the join shuffles, and rows with a busy first key, usually a station, are salted over many tasks.
 
     Attributes:
         size: Upper bound on the table's bytes.
-        loads: Columns ``station`` and ``readings``, telling which stations are busy. Without it,
+        loads: The number of ``readings`` per value of the first key. Without it,
             the rows to be joined are counted when the need arises.
     """
 
@@ -34,11 +35,14 @@ class Lookup:
     @classmethod
     def measured(cls, table: DataFrame, keys: Sequence[str], loads: DataFrame | None = None) -> "Lookup":
         """Compute the table once, and measure it on the way."""
-        texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-        row_bytes = " + ".join([f"{_row_bytes(table)}L", *texts])
-        table, measures = materialize_measured(table, size=f"coalesce(sum({row_bytes}), 0)")
+        table, measures = materialize_measured(table, size=_total_bytes(table))
         return cls(table, keys, measures["size"], loads)
 
+    @classmethod
+    def stored(cls, table: DataFrame, keys: Sequence[str], loads: DataFrame | None = None) -> "Lookup":
+        """Measure a table that is read from files."""
+        return cls(table, keys, table.selectExpr(_total_bytes(table)).first()[0], loads)
+
     @classmethod
     def counted(cls, table: DataFrame, keys: Sequence[str], rows: int, loads: DataFrame | None = None) -> "Lookup":
         """For a table of fixed-width columns that is known to have at most ``rows`` rows."""
@@ -52,13 +56,14 @@ class Lookup:
         """Join onto raw rows; ``how`` is "inner", "left" or "left_semi"."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
-        loads = rows.groupBy("station").agg(*named(readings="count(*)")) if self.loads is None else self.loads
-        busy = F.broadcast(_busy_stations(loads))
+        key = self.keys[0]
+        loads = rows.groupBy(key).agg(*named(readings="count(*)")) if self.loads is None else self.loads
+        busy = F.broadcast(_busy_keys(loads, key))
         # Salting by input partition is repeatable after a lost executor and also splits exact copies.
-        salted = rows.join(busy, "station", "left").withColumn(
+        salted = rows.join(busy, key, "left").withColumn(
             "_salt", F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
         )
-        copies = self.table.join(busy, "station", "left").withColumn(
+        copies = self.table.join(busy, key, "left").withColumn(
             "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
         )
         return salted.drop("_salts").join(copies.drop("_salts"), [*self.keys, "_salt"], how).drop("_salt")
@@ -69,17 +74,29 @@ class Lookup:
         return summary.join(table, list(self.keys), how)
 
 
-def _busy_stations(loads: DataFrame) -> DataFrame:
-    """Stations with more than one task's share of the rows: fewer than there are shuffle tasks."""
+def _busy_keys(loads: DataFrame, key: str) -> DataFrame:
+    """Keys with more than one task's share of the rows: fewer than there are shuffle tasks."""
     tasks = int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = F.col("readings") / loads.agg(F.sum("readings")).scalar() * tasks
-    return materialize(loads.select("station", F.ceil(shares).cast("int").alias("_salts")).where("_salts > 1"))
+    return materialize(loads.select(key, F.ceil(shares).cast("int").alias("_salts")).where("_salts > 1"))
 
 
 def _row_bytes(table: DataFrame) -> int:
     return _FIELD_BYTES * (len(table.columns) + 1)
 
 
+def _total_bytes(table: DataFrame) -> str:
+    """An aggregate for the size of a table of numbers, texts and arrays of numeric records."""
+    row_bytes = [f"{_row_bytes(table)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, StringType):
+            row_bytes.append(f"coalesce(octet_length({field.name}), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            record_bytes = _FIELD_BYTES * (len(field.dataType.elementType) + 2)
+            row_bytes.append(f"coalesce(array_size({field.name}), 0) * {record_bytes}")
+    return f"coalesce(sum({' + '.join(row_bytes)}), 0)"
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

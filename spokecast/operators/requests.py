@@ -1,5 +1,7 @@
 """Forecast requests: validating them, and resolving names to stations."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from spokecast.functions import clock
 from spokecast.functions.columns import named
 from spokecast.operators.history import with_day_flags
 from spokecast.operators.lookup import Lookup
-from spokecast.operators.matching import is_valid_pattern
+from spokecast.operators.matching import is_valid_pattern, name_matches
+from spokecast.sources.workspace import materialize
 
 VALID_HOUR = "request_hour BETWEEN 0 AND 23"
 
@@ -47,6 +50,25 @@ def pattern_outcomes(requests: DataFrame, matches: DataFrame, **aggregates: str)
     )
 
 
+def resolve_requests(requests: DataFrame, stations: Lookup) -> tuple[DataFrame, DataFrame]:
+    """Validate distinct requests, and fill in the ``station`` of those whose name pattern has one match.
+
+    The other named requests get the ``outcome`` "invalid_name", "unknown_name" or "ambiguous_name".
+    Also returns the candidates of the ambiguous patterns, one row each.
+    """
+    checked = materialize(with_outcome(requests, stations))
+    by_name = "outcome = 'ok' AND name_pattern IS NOT NULL"
+    named_requests = checked.where(by_name)
+    matches = materialize(name_matches(named_requests, stations.table))
+    patterns = pattern_outcomes(named_requests, matches).selectExpr(
+        "name_pattern", "station", "if(outcome = 'unique', 'ok', outcome || '_name') AS outcome"
+    )
+    patterns = Lookup.measured(patterns, ["name_pattern"])
+    resolved = checked.where(f"NOT ({by_name})").unionByName(patterns.onto(named_requests.drop("station", "outcome")))
+    ambiguous = replace(patterns, table=patterns.table.where("outcome = 'ambiguous_name'"))
+    return resolved, ambiguous.onto(matches, "left_semi")
+
+
 def with_date_features(rows: DataFrame) -> DataFrame:
     """Add the model features that follow from a requested ``date``."""
     return with_day_flags(rows.withColumn("day_of_week", F.weekday("date")))

@@ -62,11 +62,11 @@ def collect_station_snapshots(spark: SparkSession, data_dir: str, output_dir: st
     with output.publish(replace=False) as version:
         side_by_side(
             spark,
-            lambda: version.write_by_day("snapshots", listings, "snapshot_date", order=["station_numbers"]),
+            lambda: version.write_dated("snapshots", listings, "snapshot_date", order=["station_numbers"]),
             lambda: version.write("unreadable_pages", feed.unreadable_pages(parsed)),
             lambda: version.write("short_crawls", short_crawls),
         )
-    return output.read_newest_per_day("snapshots", listings.schema, "snapshot_date").select(listings.columns)
+    return output.read_newest_dated("snapshots", listings.schema).select(listings.columns)
 
 
 def daily_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

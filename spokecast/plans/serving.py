@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.functions import clock
-from spokecast.functions.columns import named
 from spokecast.functions.risk import state_label
 from spokecast.operators import baseline, requests
 from spokecast.operators.baseline import SLOT
@@ -44,9 +43,8 @@ def day_feature_grid(spark: SparkSession, data_dir: str, settings: Settings = DE
 def day_chart_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Chart the expected bikes and free docks, hour by hour, for each station and day of the coming week."""
     history = History.read(spark, data_dir, settings)
-    weekdays = baseline.served_means(history).groupBy("station", "day_of_week", "capacity")
     last_date = history.last_date_sql
-    return weekdays.agg(*named(hours="sort_array(collect_list(struct(hour, bikes, docks)))")).selectExpr(
+    return baseline.served_weekdays(history).selectExpr(
         "station",
         f"{last_date} + 1 + pmod(day_of_week - weekday({last_date}) - 1, 7) AS date",
         "capacity",

@@ -47,9 +47,10 @@ def hourly_last_known_grid(
         )
         .withColumns({"age_seconds": clock.seconds_between("last_update", "hour_start"), "date": clock.utc_date("hour_start")})
     )
-    with Output(spark, output_dir, "hourly_series").publish() as version:
-        version.write_by_day("hours", grid, "date", order=["station", "hour_start"])
-    return version.read("hours", grid.schema).drop("date")
+    output = Output(spark, output_dir, "hourly_series")
+    with output.publish() as version:
+        version.write_dated("hours", grid, "date", order=["station", "hour_start"])
+    return output.read_dated("hours", grid.schema).drop("date")
 
 
 def last_reading_vs_baseline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,6 +14,7 @@ class TreeSettings:
     Attributes:
         rounds: Number of trees.
         depth: Levels per tree; 7 allows 128 leaves.
+        leaf_readings: Fewest readings behind a leaf.
         rate: Learning rate of boosting.
         seed: Seed of every random choice.
         station_groups: Most categories of the station feature. Up to this many stations each is
@@ -24,6 +25,7 @@ class TreeSettings:
 
     rounds: int = 20
     depth: int = 7
+    leaf_readings: int = 20
     rate: float = 0.08
     seed: int = 42
     station_groups: int = 255

@@ -3,26 +3,26 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is missing."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(hadoop_path)]
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside a folder that match a glob pattern, relative to that folder."""
+    file_system, hadoop_path = _resolve(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    entries = file_system.globStatus(hadoop_path) or []
+    return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.create(hadoop_path, False).close()
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

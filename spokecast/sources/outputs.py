@@ -1,15 +1,16 @@
 """Output folders in which a job's tables appear together or not at all.
 
-A run writes ordinary Parquet to ``<folder>/<table>/version=N`` and then leaves one marker in
-``<folder>/_versions``. Readers only take marked versions, so a stopped run is invisible and earlier
-results stay usable. A version either replaces all before it or adds to them. Nothing is ever
-overwritten or deleted.
+A run writes ordinary Parquet to ``<table>/version=N``, or to ``<table>/<date column>=D/version=N``
+for a dated table, and then leaves one marker in ``_versions``. Readers only take marked versions,
+so a stopped run is invisible and earlier results stay usable. A version either replaces all before
+it or adds to them. Nothing is ever overwritten or deleted.
 """
 
 import datetime
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,27 +30,34 @@ def in_order(rows: DataFrame, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Version:
-    """The tables that one run wrote to an output folder."""
+    """The tables that one run wrote to an output folder.
+
+    Attributes:
+        made_from: The run's own word for its inputs, by which a restart recognises finished work.
+    """
 
     spark: SparkSession
     folder: str
     number: int
+    made_from: str = ""
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}/version={self.number}"
 
-    def read(self, table: str, schema: Schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def read(self, table: str, schema: Schema | None = None) -> DataFrame:
+        """A table of this version. Giving its schema saves a look into the files."""
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(table))
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as stored."""
         rows.write.partitionBy(*partition_by).parquet(self.path(table))
         return self.read(table, rows.schema)
 
-    def write_by_day(self, table: str, rows: DataFrame, day: str, order: Sequence[str]) -> None:
-        """Write a table partitioned by a date, each file sorted. A large day is split over tasks."""
-        arranged = rows.hint("rebalance", day).sortWithinPartitions(day, *order)
-        arranged.write.partitionBy(day).parquet(self.path(table))
+    def write_dated(self, table: str, rows: DataFrame, date: str, order: Sequence[str]) -> None:
+        """Write to a table partitioned by a date column, each file sorted. A large date is split over tasks."""
+        arranged = rows.hint("rebalance", date).withColumn("version", F.lit(self.number))
+        writer = arranged.sortWithinPartitions(date, "version", *order).write.partitionBy(date, "version")
+        writer.mode("append").parquet(f"{self.folder}/{table}")
 
     def record_files(self, rows: DataFrame) -> None:
         """Note that the dated files from which the rows came are applied by this version."""
@@ -57,19 +65,23 @@ class Version:
 
 
 class Output:
-    """The folder ``name`` inside a job's output folder, with the versions published there."""
+    """The folder ``name`` inside a job's output folder, with the versions published there.
+
+    An instance sees the versions that existed when it first looked, and those it publishes itself.
+    Its reads are therefore consistent, and it cannot publish once another writer has started.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, name: str):
         self.spark = spark
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
 
     @contextmanager
-    def publish(self, *, replace: bool = True) -> Iterator[Version]:
+    def publish(self, *, replace: bool = True, made_from: str = "") -> Iterator[Version]:
         """A new version to write tables to. It becomes visible if the block ends without error."""
-        number = max((number for number, _ in self._markers()), default=0) + 1
+        number = max((number for number, _, _ in self._markers), default=0) + 1
         self._mark(number, "started")
-        yield Version(self.spark, self.folder, number)
-        self._mark(number, "replaces" if replace else "adds")
+        yield Version(self.spark, self.folder, number, made_from)
+        self._mark(number, "replaces" if replace else "adds", made_from)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish a version that holds one table, and return the table as stored."""
@@ -79,11 +91,11 @@ class Output:
     def versions(self) -> list[Version]:
         """The versions in force, oldest first: the last that replaces, and those added since."""
         current = []
-        for number, kind in self._markers():
+        for number, kind, made_from in self._markers:
             if kind == "replaces":
                 current.clear()
             if kind != "started":
-                current.append(Version(self.spark, self.folder, number))
+                current.append(Version(self.spark, self.folder, number, made_from))
         return current
 
     def latest(self) -> Version:
@@ -93,6 +105,10 @@ class Output:
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
         return versions[-1]
 
+    def is_made_from(self, inputs: str) -> bool:
+        """Whether the newest published version was made from these inputs."""
+        return any(version.made_from == inputs for version in self.versions()[-1:])
+
     def is_new_file(self) -> Column:
         """A scan filter for rows whose ``file_name`` no version has applied. There is one name per day."""
         if not self.versions():
@@ -102,41 +118,51 @@ class Output:
 
     def read(self, table: str, schema: Schema, file_format: str = "parquet", **options: str) -> DataFrame:
         """A table's rows from all versions in force; none before the first is published."""
-        paths = [version.path(table) for version in self.versions()]
-        return self._load(table, schema, paths, file_format, **options)
+        in_force = {f"version={version.number}" for version in self.versions()}
+        written = folders.matching(self.spark, f"{self.folder}/{table}", "version=*")
+        return self._load(table, schema, [part for part in written if part in in_force], file_format, **options)
 
     def read_latest(self, table: str, schema: Schema) -> DataFrame:
         """A table as the newest version wrote it; no rows before the first is published."""
-        paths = [version.path(table) for version in self.versions()[-1:]]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def read_days(self, table: str, schema: Schema, day: str, days: Iterable[datetime.date]) -> DataFrame:
-        """The given days of a table partitioned by ``day``, without listing the other days."""
-        paths = [f"{version.path(table)}/{day}={date}" for version in self.versions() for date in days]
-        return self._load(table, schema, paths)
-
-    def read_newest_per_day(self, table: str, schema: Schema, day: str) -> DataFrame:
-        """A table in which each day comes from the last version that wrote that day."""
-        newest = {
-            name: f"{version.path(table)}/{name}"
-            for version in self.versions()
-            for name in folders.names_in(self.spark, version.path(table))
-            if name.startswith(f"{day}=")
-        }
-        return self._load(table, schema, list(newest.values()))
+        return self._load(table, schema, [f"version={version.number}" for version in self.versions()[-1:]])
 
-    def _load(
-        self, table: str, schema: Schema, paths: list[str], file_format: str = "parquet", **options: str
+    def dates(self, table: str) -> list[datetime.date]:
+        """The dates for which a dated table has a folder."""
+        names = folders.matching(self.spark, f"{self.folder}/{table}", "*=*")
+        return [datetime.date.fromisoformat(name.partition("=")[2]) for name in names]
+
+    def read_dated(self, table: str, schema: Schema, dates: Collection[datetime.date] | None = None) -> DataFrame:
+        """What all versions in force added to a dated table. Only the given dates' folders are listed."""
+        return self._load(table, schema, [f"{date}/{version}" for date, version in self._partitions(table, dates)])
+
+    def read_newest_dated(
+        self, table: str, schema: Schema, dates: Collection[datetime.date] | None = None
     ) -> DataFrame:
-        reader = self.spark.read.schema(schema).options(**options)
-        paths = [path for path in paths if folders.exists(self.spark, path)]
-        if not paths:
-            return reader.parquet()
-        return reader.load(paths, file_format, basePath=f"{self.folder}/{table}").drop("version")
+        """Like ``read_dated``, for a table in which a version replaces the dates that it writes."""
+        newest = dict(self._partitions(table, dates))
+        return self._load(table, schema, [f"{date}/{version}" for date, version in newest.items()])
 
-    def _markers(self) -> list[tuple[int, str]]:
-        names = (name.partition(".") for name in folders.names_in(self.spark, f"{self.folder}/_versions"))
-        return sorted((int(number), kind) for number, _, kind in names if number.isdigit())
+    def _partitions(self, table: str, dates: Collection[datetime.date] | None) -> list[list[str]]:
+        """The names of each published pair of a date folder and a version folder, oldest version first."""
+        wanted = "*" if dates is None else "{" + ",".join(map(str, dates)) + "}"
+        numbers = {f"version={version.number}": version.number for version in self.versions()}
+        found = (path.split("/") for path in folders.matching(self.spark, f"{self.folder}/{table}", f"*={wanted}/*"))
+        return sorted((pair for pair in found if pair[1] in numbers), key=lambda pair: numbers[pair[1]])
 
-    def _mark(self, number: int, kind: str) -> None:
-        folders.create_marker(self.spark, f"{self.folder}/_versions/{number}.{kind}")
+    def _load(
+        self, table: str, schema: Schema, parts: list[str], file_format: str = "parquet", **options: str
+    ) -> DataFrame:
+        reader = self.spark.read.schema(schema).options(**options)
+        if not parts:
+            return reader.parquet().limit(0)
+        root = f"{self.folder}/{table}"
+        return reader.load([f"{root}/{part}" for part in parts], file_format, basePath=root).drop("version")
+
+    @cached_property
+    def _markers(self) -> list[tuple[int, str, str]]:
+        names = (name.split(".") for name in folders.matching(self.spark, f"{self.folder}/_versions", "[0-9]*.*"))
+        return sorted((int(number), kind, ".".join(made_from)) for number, kind, *made_from in names)
+
+    def _mark(self, number: int, kind: str, made_from: str = "") -> None:
+        folders.create_marker(self.spark, f"{self.folder}/_versions/{number}.{kind}.{made_from}".rstrip("."))
+        self._markers.append((number, kind, made_from))

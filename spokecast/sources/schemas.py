@@ -37,3 +37,8 @@ TABLES = {
     "weather_hours": "observed_at TIMESTAMP, temperature DOUBLE, precipitation DOUBLE",
     "school_breaks": "break_id BIGINT, break_name STRING, first_day DATE, last_day DATE",
 }
+
+
+def column_names(schema: str) -> list[str]:
+    """The column names of a flat schema, in order."""
+    return [field.split()[0] for field in schema.split(", ")]
