@@ -12,6 +12,8 @@ from spokecast.functions.columns import named
 from spokecast.sources.workspace import materialize, materialize_measured
 
 _FIELD_BYTES = 8
+# Salted keys are hashed to tasks, so some collide. Slices well below a task's share even that out.
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -75,9 +77,9 @@ class Lookup:
 
 
 def _busy_keys(loads: DataFrame, key: str) -> DataFrame:
-    """Keys with more than one task's share of the rows: fewer than there are shuffle tasks."""
-    tasks = int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.col("readings") / loads.agg(F.sum("readings")).scalar() * tasks
+    """The keys to salt, with a salt per slice of all rows. There are fewer such keys than slices."""
+    slices = _SLICES_PER_TASK * int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.col("readings") / loads.agg(F.sum("readings")).scalar() * slices
     return materialize(loads.select(key, F.ceil(shares).cast("int").alias("_salts")).where("_salts > 1"))
 
 

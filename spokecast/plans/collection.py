@@ -7,14 +7,13 @@ from spokecast.functions import clock
 from spokecast.functions.columns import named
 from spokecast.operators import feed, polls
 from spokecast.session import side_by_side
+from spokecast.sources.landed import CSV_DIALECT, CSV_WRITING
 from spokecast.sources.outputs import Output
 from spokecast.sources.schemas import READING, READING_VALUES
 from spokecast.sources.tables import read_table
 from spokecast.sources.workspace import materialize, materialize_measured
 
 POLL_SNAPSHOTS = f"page_id BIGINT, fetched_at TIMESTAMP, {READING}"
-_POLL_CSV = {"header": "true", "timeZone": "UTC"}
-_ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def collect_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,7 +33,7 @@ def collect_readings(spark: SparkSession, data_dir: str, output_dir: str | None
             .withColumn("poll_date", clock.utc_date("fetched_at"))
             .sortWithinPartitions("poll_date", "fetched_at", "page_id", "number")
             .write.partitionBy("poll_date")
-            .options(**_POLL_CSV, timestampFormat=_ISO_MICROSECONDS)
+            .options(**CSV_WRITING)
         )
         bad_times = records.where("verdict = 'bad_time'").drop("last_update", "verdict")
         with output.publish(replace=False) as version:
@@ -45,7 +44,7 @@ def collect_readings(spark: SparkSession, data_dir: str, output_dir: str | None
                 lambda: version.write("bad_times", bad_times),
                 lambda: version.write("pages", parsed.select("page_id")),
             )
-    return output.read("snapshots", POLL_SNAPSHOTS, "csv", **_POLL_CSV).drop("poll_date")
+    return output.read("snapshots", POLL_SNAPSHOTS, "csv", **CSV_DIALECT).drop("poll_date")
 
 
 def collect_station_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

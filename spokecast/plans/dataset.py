@@ -25,19 +25,7 @@ def build_training_dataset(
     Writes ``dataset``: the rows ordered by date, hour and station, the geographic reference and a
     summary. They replace those of an earlier run together.
     """
-    return dataset.read_dataset(open_dataset(spark, data_dir, output_dir, None, settings)).drop("last_update")
-
-
-def open_dataset(
-    spark: SparkSession, data_dir: str, output_dir: str | None, dataset_dir: str | None, settings: Settings
-) -> Output:
-    """The dataset that an earlier job published in ``dataset_dir`` or, without that, a newly built one."""
-    if dataset_dir:
-        return Output(spark, dataset_dir, "dataset")
-    output = Output(spark, output_dir, "dataset")
-    readings, snapshots = (read_table(spark, data_dir, name) for name in ("readings", "station_snapshots"))
-    dataset.write_dataset(output, readings, snapshots, settings)
-    return output
+    return dataset.read_dataset(dataset.open_dataset(spark, data_dir, output_dir, None, settings)).drop("last_update")
 
 
 def dataset_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,7 +77,7 @@ def build_station_reference(
     order, and their count.
     """
     output_dir = output_folder(spark, output_dir)
-    source = open_dataset(spark, data_dir, output_dir, dataset_dir, settings)
+    source = dataset.open_dataset(spark, data_dir, output_dir, dataset_dir, settings)
     with Output(spark, output_dir, "station_reference").publish() as version:
         stations = version.write("stations", dataset.read_station_reference(source))
         version.write("summary", stations.agg(*named(stations="count(*)")))

@@ -13,6 +13,14 @@ from spokecast.sources.outputs import Output
 from spokecast.sources.tables import read_table
 
 
+def current_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all stations of the newest snapshot, covered or not, with their name and position.
+
+    The newest is the one with the latest date in its name, which need not be the last in the alphabet.
+    """
+    return snapshots.current_listing(read_table(spark, data_dir, "station_snapshots"))
+
+
 def station_history_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the dated snapshots into versions of each station, valid from one date until the next.
 

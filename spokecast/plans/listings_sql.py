@@ -1,6 +1,8 @@
 """What the station list reports return, stated in DuckDB SQL."""
 
-from spokecast.plans.shared_sql import COVERED, CURRENT_LISTING, LISTINGS, with_tables
+from spokecast.plans.shared_sql import COVERED, CURRENT_LISTING, CURRENT_LISTING, LISTINGS, with_tables
+
+NEWEST_STATION_LIST = with_tables(CURRENT_LISTING, "SELECT * FROM current_listing")
 
 STATION_VERSIONS = with_tables(
     LISTINGS,

@@ -13,11 +13,18 @@ from spokecast.sources import schemas
 
 Reader = DataFrameReader | DataStreamReader
 
-_CSV = {"header": "true", "mode": "FAILFAST", "escape": '"', "timeZone": "UTC", "pathGlobFilter": "*.csv"}
+CSV_DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
+CSV_WRITING = CSV_DIALECT | {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_CSV = CSV_DIALECT | {"mode": "FAILFAST", "pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 # Poll files carry a clock time in their name. Hadoop's checksummed local file system cannot open
 # a name with a colon; the plain one can.
 _ALLOW_COLONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-_FILE_NAME = "_metadata.file_name AS file_name"
+# A dated file may also be a folder of parts whose name ends that way.
+_DATED_NAME = r"regexp_extract(_metadata.file_path, r'(\d{2}-\d{2}-\d{4}\.csv)(?:/[^/]*)?$') AS file_name"
 
 
 def daily_files(reader: Reader, folder: str) -> DataFrame:
@@ -25,19 +32,19 @@ def daily_files(reader: Reader, folder: str) -> DataFrame:
     whole_numbers = ", ".join(f"{name} DECIMAL(19, 0)" for name in ("number", *schemas.COUNTS))
     lines = reader.schema(f"{whole_numbers}, last_update TIMESTAMP").options(**_CSV).csv(folder)
     counts = [f"int({name}) AS {name}" for name in schemas.COUNTS]
-    return lines.selectExpr("bigint(number) AS number", *counts, "last_update", _FILE_NAME)
+    return lines.selectExpr("bigint(number) AS number", *counts, "last_update", _DATED_NAME)
 
 
 def snapshot_files(reader: Reader, folder: str) -> DataFrame:
     """``station_snapshots`` from files ``DD-MM-YYYY.csv``."""
     lines = reader.schema(schemas.LISTING).options(**_CSV, multiLine="true").csv(folder)
-    return lines.selectExpr("*", _FILE_NAME)
+    return lines.selectExpr("*", _DATED_NAME)
 
 
 def poll_files(reader: Reader, folder: str) -> DataFrame:
     """``poll_files`` from a landing folder. A file that has grown since gets a new ``file_id``."""
     return _whole_files(reader, folder).selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_size) AS file_id", _FILE_NAME, "value AS csv_text"
+        "xxhash64(_metadata.file_path, _metadata.file_size) AS file_id", "_metadata.file_name", "value AS csv_text"
     )
 
 

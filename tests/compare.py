@@ -1,10 +1,15 @@
 """Comparing results from Spark, DuckDB and plain Python, whatever their row order."""
 
+import contextlib
 import datetime
+import io
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spokecast.sources.schemas import TABLES
@@ -23,14 +28,20 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(result) -> list[tuple]:
-    """The rows of a DataFrame, DuckDB relation or list as tuples, with instants as naive UTC times."""
+    """The rows of a Spark, Arrow or DuckDB table or a list as tuples, with instants as naive UTC times."""
     if isinstance(result, DataFrame):
-        result = result.toArrow().to_pylist()
+        result = result.toArrow()
+    if isinstance(result, pa.Table):
+        result = result.to_pylist()
     elif isinstance(result, duckdb.DuckDBPyRelation):
         result = result.fetchall()
     return [_plain(row) for row in result]
 
 
+def frame_of(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows equally often; floating-point values may differ by rounding error."""
     actual, expected = (sorted(rows_of(side), key=_order) for side in (actual, expected))
@@ -39,12 +50,27 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir, at_least: int = 0) -> None:
     """A job's result has the columns and rows that the statement gives for the same tables."""
     with duckdb_over(data_dir) as database:
         expected = database.sql(statement)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected)
+        assert result.schema.names == expected.columns
+        expected = rows_of(expected)
+    assert len(expected) >= at_least
+    assert_same_rows(result, expected)
+
+
+def run_together(run, jobs) -> dict[object, Future]:
+    """The finished outcome of ``run`` for each job. On tables this small, one job leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
 
 
 def _plain(value):
