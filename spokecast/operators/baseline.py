@@ -78,12 +78,13 @@ def fit_baseline(history: History, split: str | None = "train") -> Lookup:
     and that join also drops the rows of stations that are not covered.
     """
     week = history.stations.table.selectExpr("station", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot")
-    week = week.selectExpr("station", "int(slot div 24) AS day_of_week", "slot % 24 AS hour")
+    week = week.selectExpr("station", "int(slot div 24) AS day_of_week", "slot % 24 AS hour", "true AS is_covered")
     seen = history.complete(split).groupBy(*SLOT).agg(*totals(history.settings))
+    # One shuffle by station both fills in the hours without readings and gives the station's totals.
+    slots = seen.unionByName(week, allowMissingColumns=True).repartition("station").groupBy(*SLOT)
+    slots = slots.agg(*summed_totals(), *named(is_covered="bool_or(is_covered)")).where("is_covered")
     slots, overall = materialize_measured(
-        week.join(seen, list(SLOT), "left").selectExpr(
-            "*", *(f"sum({total}) OVER (PARTITION BY station) AS station_{total}" for total in TOTALS)
-        ),
+        slots.selectExpr("*", *(f"sum({total}) OVER (PARTITION BY station) AS station_{total}" for total in TOTALS)),
         **{mean: f"sum({total}) / sum(readings)" for mean, total in MEANS.items()},
     )
     forecast = slots.selectExpr(

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from spokecast.functions.columns import named
 
 DAY_BLOCKS = "station BIGINT, block INT, seen BIGINT, readings BIGINT"
+BLOCK_OF_DATE = "shiftright(unix_date(date), 6)"
+DATES_SEEN = "bit_or(shiftleft(1L, pmod(unix_date(date), 64)))"
 DAYS_SEEN = "int(sum(bit_count(seen)))"
 
 
 def day_blocks(observations: DataFrame, **aggregates: str) -> DataFrame:
     """One row per station and 64 days: the dates ``seen``, ``readings`` and further aggregates."""
-    return observations.groupBy("station", *named(block="shiftright(unix_date(date), 6)")).agg(
-        *named(seen="bit_or(shiftleft(1L, pmod(unix_date(date), 64)))", readings="count(*)", **aggregates)
+    return observations.groupBy("station", *named(block=BLOCK_OF_DATE)).agg(
+        *named(seen=DATES_SEEN, readings="count(*)", **aggregates)
     )
 
 

@@ -23,15 +23,16 @@ def observations(readings: DataFrame, settings: Settings) -> DataFrame:
 
     ``bike_stands`` becomes ``capacity``. Counts may still be null.
     """
+    # The fallbacks never apply. Without them, Spark guards every join on these columns with a null
+    # check, for which it converts each time to the zone again.
+    local_time = {
+        "date": F.coalesce(clock.local_date("last_update", settings.zone), F.expr("DATE'epoch'")),
+        "hour": F.coalesce(clock.local_hour("last_update", settings.zone), F.lit(0)),
+    }
     return (
-        readings.where("number IS NOT NULL")
+        readings.where("number IS NOT NULL AND last_update IS NOT NULL")
         .withColumnsRenamed({"number": "station", "bike_stands": "capacity"})
-        .withColumns(
-            {
-                "date": clock.local_date("last_update", settings.zone),
-                "hour": clock.local_hour("last_update", settings.zone),
-            }
-        )
+        .withColumns(local_time)
         .withColumn("day_of_week", F.weekday("date"))
     )
 
@@ -108,13 +109,20 @@ class History:
         covered = self.coverage.where(f"days >= {self.settings.min_days}").select("station")
         return Lookup.counted(covered, ["station"], self.station_count, self.coverage)
 
+    @property
+    def first_test_date(self) -> datetime.date:
+        """The first held-out date; without any model row, one that no reading reaches."""
+        return (self.last_date or datetime.date.max) - datetime.timedelta(days=self.settings.test_days - 1)
+
     @cached_property
+    def test_start(self) -> Column:
+        """The instant at which the held-out period begins."""
+        return clock.local_midnight(self.first_test_date, self.settings.zone)
+
+    @property
     def is_test(self) -> Column:
         """Whether an observation is held out, stated on a stored column so that scans can skip by it."""
-        if self.last_date is None:
-            return F.lit(False)
-        first_day = self.last_date - datetime.timedelta(days=self.settings.test_days - 1)
-        return F.col("last_update") >= clock.local_midnight(first_day, self.settings.zone)
+        return F.col("last_update") >= self.test_start
 
     @property
     def split(self) -> Column:

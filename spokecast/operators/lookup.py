@@ -54,6 +54,11 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.size <= _broadcast_limit(self.table.sparkSession)
 
+    @property
+    def join_side(self) -> DataFrame:
+        """The table, marked for broadcast if it fits, for a join without salt."""
+        return F.broadcast(self.table) if self.fits_broadcast else self.table
+
     def onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join onto raw rows; ``how`` is "inner", "left" or "left_semi"."""
         if self.fits_broadcast:
@@ -72,8 +77,7 @@ class Lookup:
 
     def onto_summary(self, summary: DataFrame, how: str = "inner") -> DataFrame:
         """Join onto an aggregate with few rows per station, which needs no salt."""
-        table = F.broadcast(self.table) if self.fits_broadcast else self.table
-        return summary.join(table, list(self.keys), how)
+        return summary.join(self.join_side, list(self.keys), how)
 
 
 def _busy_keys(loads: DataFrame, key: str) -> DataFrame:

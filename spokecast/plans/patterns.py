@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokecast.functions import clock
 from spokecast.functions.columns import named, per_target
 from spokecast.models.clustering import cluster_profiles
-from spokecast.operators import baseline
+from spokecast.operators import baseline, coverage
 from spokecast.operators.baseline import SLOT
 from spokecast.operators.context import with_school_break, with_weather
 from spokecast.operators.history import COMPLETE, History, read_observations, with_day_flags
@@ -32,15 +32,16 @@ def rain_effect(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def calendar_effect_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each station's hours on holidays, weekends, school breaks and workdays, in that precedence."""
     history = History.read(spark, data_dir, settings)
-    hours = history.covered_only(history.complete().groupBy("station", "date", "hour").agg(*baseline.totals(settings)))
+    rows = with_school_break(with_day_flags(history.complete()), read_table(spark, data_dir, "school_breaks"))
     day_type = (
         "CASE 1 WHEN holiday THEN 'holiday' WHEN weekend THEN 'weekend' "
         "WHEN school_break THEN 'school_break' ELSE 'workday' END"
     )
+    blocks = rows.groupBy("station", "hour", *named(day_type=day_type, block=coverage.BLOCK_OF_DATE))
     return (
-        with_school_break(with_day_flags(hours), read_table(spark, data_dir, "school_breaks"))
-        .groupBy("station", *named(day_type=day_type), "hour")
-        .agg(*baseline.summed_totals(), *named(dates="int(count(*))"))
+        history.covered_only(blocks.agg(*baseline.totals(settings), *named(seen=coverage.DATES_SEEN)))
+        .groupBy("station", "day_type", "hour")
+        .agg(*baseline.summed_totals(), *named(dates=coverage.DAYS_SEEN))
         .select(
             "station",
             "day_type",

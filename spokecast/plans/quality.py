@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokecast.functions import clock
 from spokecast.functions.columns import all_alike, named
 from spokecast.operators.history import COMPLETE, read_observations
+from spokecast.operators.lookup import Lookup
 from spokecast.settings import DEFAULTS, Settings
 from spokecast.sources.outputs import Output
 from spokecast.sources.schemas import COUNTS, READING_VALUES
@@ -26,23 +27,38 @@ def daily_file_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
 
     Counts the rows from an earlier UTC date, from another local date, and already in an earlier file.
     """
-    copies = read_table(spark, data_dir, "readings").groupBy(*READING_VALUES, "file_name").agg(*named(copies="count(*)"))
-    dated = copies.withColumn("file_date", clock.file_date("file_name"))
-    dated = dated.selectExpr("*", f"min(file_date) OVER (PARTITION BY {', '.join(READING_VALUES)}) AS first_filed")
-    dated = dated.withColumns(
-        {"utc_date": clock.utc_date("last_update"), "date": clock.local_date("last_update", settings.zone)}
+    rows = read_table(spark, data_dir, "readings").withColumns(
+        {
+            "file_date": clock.file_date("file_name"),
+            "utc_date": clock.utc_date("last_update"),
+            "date": clock.local_date("last_update", settings.zone),
+            "values_hash": F.xxhash64(*READING_VALUES),
+        }
     )
-    return dated.groupBy("file_name", "file_date").agg(
+    files = rows.groupBy("file_name", "file_date").agg(
         *named(
-            row_count="sum(copies)",
+            row_count="count(*)",
             stations="count(DISTINCT number)",
             first_update="min(last_update)",
             last_update="max(last_update)",
-            late_rows="sum(if(utc_date < file_date, copies, 0))",
-            other_local_date_rows="sum(if(date != file_date, copies, 0))",
-            seen_before_rows="sum(if(first_filed < file_date, copies, 0))",
+            late_rows="count_if(utc_date < file_date)",
+            other_local_date_rows="count_if(date != file_date)",
         )
     )
+    # A reading that is in two files is misdated by at least one. Only such readings need comparing.
+    misdated = Lookup.measured(rows.where("utc_date != file_date").select("values_hash").distinct(), ["values_hash"])
+    repeats = (
+        rows.join(misdated.join_side, "values_hash", "left_semi")
+        .groupBy(*READING_VALUES, "file_date")
+        .agg(*named(copies="count(*)"))
+        .selectExpr("*", f"min(file_date) OVER (PARTITION BY {', '.join(READING_VALUES)}) AS first_filed")
+        .where("first_filed < file_date")
+        .groupBy("file_date")
+        .agg(*named(seen_before_rows="sum(copies)"))
+    )
+    return files.join(repeats, "file_date", "left").selectExpr(
+        *files.columns, "coalesce(seen_before_rows, 0) AS seen_before_rows"
+    )
 
 
 def reading_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,11 +67,12 @@ def reading_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
     Writes ``reading_checks``: the flagged readings and their number per rule.
     """
     readings = read_table(spark, data_dir, "readings")
-    instants = readings.where("number IS NOT NULL").groupBy("number", "last_update")
-    conflicts = instants.agg((~all_alike(*COUNTS)).alias("in_conflict")).where("in_conflict")
+    instant = ["number", "last_update"]
+    instants = readings.where("number IS NOT NULL").groupBy(instant).agg((~all_alike(*COUNTS)).alias("in_conflict"))
+    conflicts = Lookup.measured(instants.where("in_conflict"), instant)
     broken = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in READING_RULES.items())
     flagged = (
-        readings.join(conflicts, ["number", "last_update"], "left")
+        readings.join(conflicts.join_side, instant, "left")
         .where(" OR ".join(READING_RULES.values()))
         .selectExpr(*readings.columns, f"array_compact(array({broken})) AS reasons")
     )

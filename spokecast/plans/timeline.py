@@ -3,6 +3,7 @@
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokecast.functions import clock
 from spokecast.functions.clock import HOUR
@@ -10,6 +11,7 @@ from spokecast.functions.columns import named, per_target
 from spokecast.operators import baseline, timeline
 from spokecast.operators.baseline import SLOT
 from spokecast.operators.history import COMPLETE, History, read_observations
+from spokecast.operators.lookup import Lookup
 from spokecast.operators.timeline import LATEST_READING
 from spokecast.settings import DEFAULTS, TARGETS, Settings
 from spokecast.sources.outputs import Output
@@ -59,8 +61,13 @@ def last_reading_vs_baseline(spark: SparkSession, data_dir: str, settings: Setti
     tests = history.complete("test").groupBy(*SLOT, "last_update", "available_bikes").agg(*named(copies="count(*)"))
     tests = baseline.fit_baseline(history).onto(tests)
     tests = tests.select("station", "last_update", "available_bikes", "copies", "mean_bikes")
+    # Of the readings from before the longest lead, only each station's last can still be carried.
+    earliest_probe = F.timestamp_seconds(F.unix_seconds(history.test_start) - max(LEAD_HOURS) * HOUR)
+    older = history.complete().where(F.col("last_update") < earliest_probe)
+    last_older = older.groupBy("station").agg(*named(needed_from="max(last_update)"))
+    recent = Lookup.measured(last_older, ["station"], history.coverage).onto(history.model_rows(), "left")
     return (
-        timeline.bikes_earlier(tests, history.model_rows(), LEAD_HOURS)
+        timeline.bikes_earlier(tests, recent.where("(last_update < needed_from) IS NOT TRUE"), LEAD_HOURS)
         .where("known_at IS NOT NULL")
         .groupBy("lead_hours")
         .agg(
@@ -82,9 +89,9 @@ def shortage_episodes(
     A silence of more than ``max_gap_hours`` ends a spell, and leaves its ``recovered_at`` unknown.
     """
     instants = read_observations(spark, data_dir, settings).where(COMPLETE).groupBy("station", *named(at="last_update"))
-    lowest = instants.agg(*named(**{count: f"min({count})" for count in TARGETS}))
-    points = lowest.select("station", "at", per_target(active=f"{{count}} <= {settings.shortage_count}"))
-    return timeline.spells(points, ["station", "target"], max_gap_hours * HOUR).withColumnRenamed("next_at", "recovered_at")
+    points = instants.agg(*named(**{count: f"min({count}) <= {settings.shortage_count}" for count in TARGETS}))
+    episodes = timeline.spells(points, list(TARGETS), max_gap_hours * HOUR)
+    return episodes.withColumnsRenamed({"flag": "target", "next_at": "recovered_at"})
 
 
 def shortage_outlook(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, hours: int = 24) -> DataFrame:

@@ -79,17 +79,8 @@ def stream_forecast_monitor(
     its own date.
     """
     output_dir = output_folder(spark, output_dir)
-    frozen = Output(spark, output_dir, "frozen_baseline")
-    if not frozen.versions():
-        history = History.read(spark, data_dir, settings)
-        trained_until = f"{history.last_date_sql} - {settings.test_days} AS trained_until"
-        frozen.replace("slots", baseline.fit_baseline(history).table.selectExpr(*SLOT, "readings", *MEANS, trained_until))
-    slots = frozen.latest().read("slots")
-    loads = slots.groupBy("station").agg(*named(readings="sum(readings)"))
-    means = Lookup.stored(slots.select(*SLOT, *MEANS), SLOT, loads)
-    trained_until = next((slot.trained_until for slot in slots.take(1)), datetime.date.min)
-    is_later = F.col("last_update") >= clock.local_midnight(trained_until + datetime.timedelta(days=1), settings.zone)
-
+    means, first_date = _frozen_baseline(Output(spark, output_dir, "frozen_baseline"), data_dir, settings)
+    is_later = F.col("last_update") >= clock.local_midnight(first_date, settings.zone)
     rows = means.onto(stream_observations(spark, data_dir, settings).where(COMPLETE).where(is_later))
     outcomes = per_target(actual="{count}", predicted="mean_{unit}s", probability="{unit}_shortage_rate")
     scores = (
@@ -107,6 +98,18 @@ def stream_forecast_monitor(
     return keep_upserted(scores, ["date", "target"], Output(spark, output_dir, "forecast_monitor"), settings)
 
 
+def _frozen_baseline(output: Output, data_dir: str, settings: Settings) -> tuple[Lookup, datetime.date]:
+    """The stored baseline, which is fitted first if there is none, and the first date after its training."""
+    if not output.versions():
+        history = History.read(output.spark, data_dir, settings)
+        fitted = baseline.fit_baseline(history).table
+        output.replace("slots", fitted.selectExpr("*", f"DATE'{history.first_test_date}' AS valid_from"))
+    slots = output.latest().read("slots")
+    loads = slots.groupBy("station").agg(*named(readings="sum(readings)"))
+    any_slot = slots.select("valid_from").first()
+    return Lookup.stored(slots.select(*SLOT, *MEANS), SLOT, loads), any_slot[0] if any_slot else datetime.date.max
+
+
 def _count_new_hours(output: Output, rows: DataFrame) -> None:
     arrived, found = materialize_measured(
         rows.groupBy("station", "day").agg(*named(**{name: f"bit_or({name})" for name in _STATION_COUNTS})),

@@ -133,18 +133,18 @@ def test_as_of_finds_the_latest_point_however_time_is_sliced(spark, chance, slic
 def test_spells_are_stitched_across_slices(spark, chance, slice_seconds):
     gap = timedelta(minutes=10)
     points, expected = [], []
-    for series, share in enumerate((0.3, 0.9, 1.0)):
+    for station, share in enumerate((0.3, 0.9, 1.0)):
         own = [(START + timedelta(minutes=m), chance.random() < share) for m in sorted(chance.sample(range(1500), 400))]
-        points += [(series, *point) for point in own]
+        points += [(station, *point) for point in own]
         run = []
         for (at, active), (following, goes_on) in zip(own, [*own[1:], (None, False)]):
             run += [at] if active else []
             soon = following is not None and following - at <= gap
             if run and not (soon and goes_on):
-                expected.append((series, run[0], run[-1], len(run), following if soon else None))
+                expected.append((station, "short", run[0], run[-1], len(run), following if soon else None))
                 run = []
-    rows = spark.createDataFrame(points, "series INT, at TIMESTAMP, active BOOLEAN")
-    assert_same_rows(timeline.spells(rows, ["series"], gap.seconds, slice_seconds), expected)
+    rows = spark.createDataFrame(points, "station INT, at TIMESTAMP, short BOOLEAN")
+    assert_same_rows(timeline.spells(rows, ["short"], gap.seconds, slice_seconds), expected)
 
 
 def test_neighbour_counts_equal_those_of_all_pairs(spark, chance):
