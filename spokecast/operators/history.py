@@ -134,12 +134,13 @@ class History:
         """``last_date`` as a SQL constant."""
         return f"DATE'{self.last_date}'" if self.last_date else "date(NULL)"
 
+    def is_in(self, split: str | None) -> Column:
+        """Whether an observation belongs to "train" or "test"; without a split, always."""
+        return F.lit(True) if split is None else {"train": ~self.is_test, "test": self.is_test}[split]
+
     def complete(self, split: str | None = None) -> DataFrame:
         """The complete observations of all stations, covered or not, in one split or both."""
-        rows = self.observations.where(COMPLETE)
-        if split is None:
-            return rows
-        return rows.where({"train": ~self.is_test, "test": self.is_test}[split])
+        return self.observations.where(COMPLETE).where(self.is_in(split))
 
     def model_rows(self, split: str | None = None) -> DataFrame:
         """The complete observations of the covered stations, in one split or both."""
