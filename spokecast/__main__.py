@@ -12,6 +12,7 @@ from spokecast.settings import DEFAULTS
 _FOLDERS = {
     "output_dir": "folder to write to; by default a new one in spark.checkpoint.dir",
     "dataset_dir": "output folder that holds a published dataset; by default one is built first",
+    "means_dir": "output folder that holds published historical means; by default they are fitted first",
     "model_dir": "output folder that holds published models; by default they are trained first",
 }
 _SETTINGS = {

@@ -71,7 +71,12 @@ def describe_splits(history: History) -> DataFrame:
 
 
 def fit_baseline(history: History, split: str | None = "train") -> Lookup:
-    """The forecast for all 168 hours of the week of every covered station.
+    """The ``baseline_of`` the complete observations in one split or both."""
+    return baseline_of(history.complete(split).groupBy(*SLOT).agg(*totals(history.settings)), history)
+
+
+def baseline_of(cells: DataFrame, history: History) -> Lookup:
+    """From totals per slot, the forecast for all 168 hours of the week of every covered station.
 
     Each row has the ``MEANS``, the ``level`` they come from, and the slot's own totals, which are
     null without readings. With the fallback resolved here, forecasting a row takes one equi-join,
@@ -79,9 +84,8 @@ def fit_baseline(history: History, split: str | None = "train") -> Lookup:
     """
     week = history.stations.table.selectExpr("station", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot")
     week = week.selectExpr("station", "int(slot div 24) AS day_of_week", "slot % 24 AS hour", "true AS is_covered")
-    seen = history.complete(split).groupBy(*SLOT).agg(*totals(history.settings))
     # One shuffle by station both fills in the hours without readings and gives the station's totals.
-    slots = seen.unionByName(week, allowMissingColumns=True).repartition("station").groupBy(*SLOT)
+    slots = cells.unionByName(week, allowMissingColumns=True).repartition("station").groupBy(*SLOT)
     slots = slots.agg(*summed_totals(), *named(is_covered="bool_or(is_covered)")).where("is_covered")
     slots, overall = materialize_measured(
         slots.selectExpr("*", *(f"sum({total}) OVER (PARTITION BY station) AS station_{total}" for total in TOTALS)),
@@ -97,9 +101,9 @@ def fit_baseline(history: History, split: str | None = "train") -> Lookup:
     return Lookup.counted(forecast, SLOT, history.station_count * HOURS_PER_WEEK, history.coverage)
 
 
-def holdout_forecast(history: History) -> DataFrame:
-    """Every held-out model row with the baseline fitted on the training split."""
-    return fit_baseline(history).onto(history.complete("test")).drop(*TOTALS)
+def holdout_forecast(history: History, fitted: Lookup | None = None) -> DataFrame:
+    """Every held-out model row with a baseline, by default that of the training split."""
+    return (fitted or fit_baseline(history)).onto(history.complete("test")).drop(*TOTALS)
 
 
 def own_scores(slots: DataFrame, *keys: str) -> DataFrame:

@@ -1,42 +1,49 @@
 """Exact neighbour counts and nearest neighbours within a radius.
 
-Space is cut into small tiles, and a search first meets only the summaries of the tiles around it:
-a bounded number, however crowded they are. A tile's members are looked at only when its summary
-cannot settle the question. Callers reduce stations that share a position to one site beforehand.
+Space is cut into tiles, and a search first meets only the summaries of the tiles around it: a
+bounded number, however crowded they are. Where a summary cannot settle the question, the search
+descends to smaller tiles, until they hold few enough sites to be looked at one by one. Callers
+reduce stations that share a position to one site beforehand.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from math import pi, sin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spokecast.functions.columns import named
 from spokecast.functions.geo import EARTH_RADIUS_M, earth_coordinates, great_circle_metres
+from spokecast.sources.workspace import materialize
 
-_TILES_PER_RADIUS = 8
-_TILES_PER_CELL = 2 * _TILES_PER_RADIUS
-_SLACK_M = 0.001
 _AXES = "xyz"
 _TILE = [f"tile_{axis}" for axis in _AXES]
-_CELL = [f"cell_{axis}" for axis in _AXES]
+_PARENT = [f"parent_{axis}" for axis in _AXES]
+_SITES_PER_TILE = 32
+_DEEPEST_LEVEL = 8
+_SLACK_M = 0.001
 
 
 def neighbourhoods(sites: DataFrame, radius: float) -> DataFrame:
     """What lies within ``radius`` metres of each site, a distinct ``lon`` and ``lat``.
 
     Each site has an id ``site`` and a number of ``stations``. The result gives the ``stations_near``
-    it, its own included. The sites of one tile are all within reach of each other, so links are
-    stated between tiles, each named by its least site: the site's ``own_tile`` and its ``near_tiles``.
+    it, its own included, and the ``links`` that connect it to all its neighbours. The sites of a top
+    tile are all within reach of each other, so one link to the tile's least site stands for them all.
     """
-    tiled = _tiled(sites, radius)
-    candidates = _tiles_around(tiled, tiled, [], radius, tile_id="min(site)", tile_stations="sum(stations)")
-    inside = f"far <= {_chord(radius)}D"
-    whole = candidates.where(inside).selectExpr("lon", "lat", "is_own", "tile_id", "tile_stations AS found")
-    partly = _members_within(candidates.where(f"NOT {inside}"), tiled, [], radius)
-    found = whole.unionByName(partly.selectExpr("lon", "lat", "is_own", "tile_id", "member.stations AS found"))
-    return found.groupBy("lon", "lat").agg(
-        *named(stations_near="sum(found)", own_tile="max(if(is_own, tile_id, NULL))", near_tiles="collect_set(tile_id)")
-    )
+    grid = _Grid.over(sites, [], radius)
+    candidates = grid.tiles_around(grid.sites, link="min(site)", found="sum(stations)")
+    is_inside = F.col("far") <= grid.reach
+    counted = []
+    for level in grid.lower_levels:
+        candidates = materialize(candidates)
+        counted.append(candidates.where(is_inside))
+        candidates = grid.descend(candidates.where(~is_inside), level, found="sum(stations)")
+    found = grid.members_within(candidates).selectExpr("lon", "lat", "link", "member.stations AS found")
+    for whole_tiles in counted:
+        found = found.unionByName(whole_tiles.select(found.columns))
+    return found.groupBy("lon", "lat").agg(*named(stations_near="sum(found)", links="collect_set(link)"))
 
 
 def nearest(probes: DataFrame, sites: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
@@ -46,58 +53,95 @@ def nearest(probes: DataFrame, sites: DataFrame, keys: Sequence[str], radius: fl
     with no site in reach give no row.
     """
     probe = [*keys, "lon", "lat"]
-    tiled = _tiled(sites, radius)
-    candidates = _tiles_around(_tiled(probes, radius), tiled, keys, radius)
-    candidates = candidates.selectExpr("*", f"min(far) OVER (PARTITION BY {', '.join(probe)}) AS assured")
-    members = _members_within(candidates.where("near <= assured"), tiled, keys, radius)
+
+    def promising(tiles: DataFrame) -> DataFrame:
+        assured = F.expr(f"min(far) OVER (PARTITION BY {', '.join(probe)})")
+        return tiles.withColumn("assured", assured).where("near <= assured")
+
+    grid = _Grid.over(sites, keys, radius)
+    candidates = grid.tiles_around(probes.select("*", *earth_coordinates("lon", "lat")))
+    for level in grid.lower_levels:
+        candidates = grid.descend(promising(candidates), level)
+    members = grid.members_within(promising(candidates))
     best = members.groupBy(*probe).agg(*named(best="min(struct(distance, member.site, member AS nearest))"))
     return best.select(*probe, "best.nearest", "best.distance")
 
 
-def _tiled(points: DataFrame, radius: float) -> DataFrame:
-    side = radius / _TILES_PER_RADIUS
-    placed = points.select("*", *earth_coordinates("lon", "lat"))
-    return placed.selectExpr("*", *(f"floor({axis} / {side}D) AS tile_{axis}" for axis in _AXES))
-
-
-def _tiles_around(probes: DataFrame, sites: DataFrame, keys: Sequence[str], radius: float, **aggregates: str) -> DataFrame:
-    """Pair probes with the tiles in reach, whose members lie between ``near`` and ``far`` in a straight line."""
-    side = radius / _TILES_PER_RADIUS
-    box = {f"{end}_{axis}": f"{end}({axis})" for axis in _AXES for end in ("min", "max")}
-    tiles = sites.groupBy(*keys, *_TILE).agg(*named(**box, **aggregates))
-    tiles = tiles.selectExpr("*", *(f"floor(tile_{axis} / {_TILES_PER_CELL}) AS cell_{axis}" for axis in _AXES))
-
-    probes = probes.selectExpr(*keys, "lon", "lat", *_AXES, *(f"{tile} AS own_{tile}" for tile in _TILE))
-    for axis in _AXES:
-        first, last = (f"floor(floor(({axis} {sign} {radius}D) / {side}D) / {_TILES_PER_CELL})" for sign in "-+")
-        probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-
-    def length(component: str) -> str:
-        return f"sqrt({' + '.join(f'pow({component.format(a=axis)}, 2)' for axis in _AXES)})"
-
-    return (
-        probes.join(tiles, [*keys, *_CELL])
-        .selectExpr(
-            *keys,
-            "lon",
-            "lat",
-            *_TILE,
-            *aggregates,
-            " AND ".join(f"{tile} = own_{tile}" for tile in _TILE) + " AS is_own",
-            f"{length('greatest(min_{a} - {a}, {a} - max_{a}, 0D)')} - {_SLACK_M} AS near",
-            f"{length('greatest({a} - min_{a}, max_{a} - {a})')} + {_SLACK_M} AS far",
-        )
-        .where(f"near <= {_chord(radius)}D")
-    )
-
-
-def _members_within(candidates: DataFrame, sites: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
-    own_columns = [name for name in sites.columns if name not in (*keys, *_TILE, *_AXES)]
-    members = sites.selectExpr(*keys, *_TILE, f"struct({', '.join(own_columns)}) AS member")
-    distance = great_circle_metres("lon", "lat", "member.lon", "member.lat")
-    return candidates.join(members, [*keys, *_TILE]).withColumn("distance", distance).where(f"distance <= {radius}D")
-
-
-def _chord(arc: float) -> float:
-    """The straight-line length of a distance measured along the surface."""
-    return 2 * EARTH_RADIUS_M * sin(min(arc / (2 * EARTH_RADIUS_M), pi / 2))
+@dataclass(frozen=True)
+class _Grid:
+    """Sites in nested cubic tiles. A tile of level 0 is half a radius wide, and each level quarters that.
+
+    A *candidate* pairs a probe with a tile in its reach, whose sites all lie between ``near`` and
+    ``far`` from it in a straight line.
+    """
+
+    sites: DataFrame
+    keys: Sequence[str]
+    radius: float
+    depth: int
+
+    @classmethod
+    def over(cls, sites: DataFrame, keys: Sequence[str], radius: float) -> "_Grid":
+        """With as many levels as the most crowded place needs."""
+        sites = materialize(sites.select("*", *earth_coordinates("lon", "lat")))
+
+        def is_sparse(level: int) -> bool:
+            tiles = sites.groupBy(*keys, *_tile_of(radius, level)).count()
+            return tiles.where(F.col("count") > _SITES_PER_TILE).isEmpty()
+
+        return cls(sites, keys, radius, next(filter(is_sparse, range(_DEEPEST_LEVEL)), _DEEPEST_LEVEL))
+
+    @property
+    def lower_levels(self) -> range:
+        return range(1, self.depth + 1)
+
+    @property
+    def reach(self) -> float:
+        """The radius, which runs along the surface, as a straight line."""
+        return 2 * EARTH_RADIUS_M * sin(min(self.radius / (2 * EARTH_RADIUS_M), pi / 2))
+
+    def tiles_around(self, probes: DataFrame, **aggregates: str) -> DataFrame:
+        """The candidates of level 0, with the given aggregates of each tile's sites."""
+        probes = probes.select(*self.keys, "lon", "lat", *_AXES)
+        for axis, parent in zip(_AXES, _PARENT):
+            first, last = (_tile_number(f"{axis} {sign} {self.radius}D", self.radius, -1) for sign in "-+")
+            probes = probes.withColumn(parent, F.explode(F.sequence(first, last)))
+        return self._meet_tiles(probes, 0, aggregates)
+
+    def descend(self, candidates: DataFrame, level: int, **aggregates: str) -> DataFrame:
+        """Replace candidates by those of the next level inside their tiles."""
+        parents = candidates.drop("near", "far", *aggregates).withColumnsRenamed(dict(zip(_TILE, _PARENT)))
+        return self._meet_tiles(parents, level, aggregates)
+
+    def members_within(self, candidates: DataFrame) -> DataFrame:
+        """Pair candidates of the lowest level with each ``member`` within the radius, and its ``distance``."""
+        member = F.struct(*self.sites.drop(*self.keys, *_AXES).columns).alias("member")
+        members = self.sites.select(*self.keys, *_tile_of(self.radius, self.depth), member)
+        pairs = candidates.join(members, [*self.keys, *_TILE])
+        distance = great_circle_metres("lon", "lat", "member.lon", "member.lat")
+        return pairs.withColumn("distance", distance).where(F.col("distance") <= self.radius)
+
+    def _meet_tiles(self, probes: DataFrame, level: int, aggregates: dict[str, str]) -> DataFrame:
+        box = {f"{end}_{axis}": f"{end}({axis})" for axis in _AXES for end in ("min", "max")}
+        tiles = self.sites.groupBy(*self.keys, *_tile_of(self.radius, level)).agg(*named(**box, **aggregates))
+        tiles = tiles.withColumns({parent: F.shiftright(tile, 2) for parent, tile in zip(_PARENT, _TILE)})
+        bounds = {
+            "near": _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)") - _SLACK_M,
+            "far": _length("greatest({axis} - min_{axis}, max_{axis} - {axis})") + _SLACK_M,
+        }
+        pairs = probes.join(tiles, [*self.keys, *_PARENT]).withColumns(bounds)
+        return pairs.where(F.col("near") <= self.reach).drop(*_PARENT, *box)
+
+
+def _tile_of(radius: float, level: int) -> list[Column]:
+    return [_tile_number(axis, radius, level).alias(name) for axis, name in zip(_AXES, _TILE)]
+
+
+def _tile_number(coordinate: str, radius: float, level: int) -> Column:
+    # Scaling by a power of two is exact, so the levels nest without rounding errors.
+    return F.floor(F.expr(coordinate) / radius * (2 * 4.0**level))
+
+
+def _length(component: str) -> Column:
+    x, y, z = (F.expr(component.format(axis=axis)) for axis in _AXES)
+    return F.sqrt(x * x + y * y + z * z)

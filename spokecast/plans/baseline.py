@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from spokecast.functions.columns import named, per_target
 from spokecast.functions.risk import clip_probability
 from spokecast.operators import baseline
-from spokecast.operators.baseline import SLOT
+from spokecast.operators.baseline import MEANS, SLOT, TOTALS
 from spokecast.operators.history import COMPLETE, History, is_recent_file, observations
+from spokecast.operators.lookup import Lookup
 from spokecast.operators.metrics import count_metrics
 from spokecast.operators.ranking import with_rows_before
 from spokecast.session import side_by_side
@@ -24,13 +25,14 @@ def historical_mean_tables(
 ) -> DataFrame:
     """Fit the baseline on the training split, at its three levels: "cell", "station" and "overall".
 
-    Writes ``historical_means``.
+    Writes ``historical_means``, from which ``baseline_holdout_forecast`` can score. The stored table
+    also has the totals behind each mean.
     """
     cells = baseline.slot_totals(History.read(spark, data_dir, settings), "train")
     levels = cells.groupingSets([SLOT, ["station"], []], *SLOT).agg(*baseline.summed_totals())
     level = "CASE WHEN station IS NULL THEN 'overall' WHEN hour IS NULL THEN 'station' ELSE 'cell' END"
-    table = levels.select(*named(level=level), *SLOT, *named(row_count="readings"), *baseline.means())
-    return Output(spark, output_dir, "historical_means").replace("means", table)
+    table = levels.select(*named(level=level), *SLOT, *named(row_count="readings"), *baseline.means(), *TOTALS)
+    return Output(spark, output_dir, "historical_means").replace("means", table).drop(*TOTALS)
 
 
 def incremental_mean_update(
@@ -48,7 +50,7 @@ def incremental_mean_update(
         return observations(rows, settings).where(COMPLETE).groupBy(*SLOT).agg(*baseline.totals(settings))
 
     def publish(cells: DataFrame, source: DataFrame) -> DataFrame:
-        with output.publish(replace=False) as version:
+        with output.publish("adds") as version:
             return side_by_side(spark, lambda: version.write("cells", cells), lambda: version.record_files(source))[0]
 
     if output.versions():
@@ -62,9 +64,19 @@ def incremental_mean_update(
     return touched.select(*SLOT, *named(rows_before="readings - rows_added"), "rows_added", *baseline.means())
 
 
-def baseline_holdout_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Forecast both counts and both shortage probabilities of every held-out reading."""
-    return baseline.holdout_forecast(History.read(spark, data_dir, settings)).selectExpr(
+def baseline_holdout_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, means_dir: str | None = None
+) -> DataFrame:
+    """Forecast both counts and both shortage probabilities of every held-out reading.
+
+    The means are those published in the output folder ``means_dir``, or else are fitted first.
+    """
+    history = History.read(spark, data_dir, settings)
+    stored = None
+    if means_dir:
+        cells = Output(spark, means_dir, "historical_means").latest().read("means").where("level = 'cell'")
+        stored = baseline.baseline_of(cells.select(*SLOT, *TOTALS), history)
+    return baseline.holdout_forecast(history, stored).selectExpr(
         "station",
         "last_update",
         *TARGETS,
@@ -140,23 +152,21 @@ def rolling_backtest(spark: SparkSession, data_dir: str, settings: Settings = DE
     Fold 1 tests the last ``test_days``, fold 2 those before, and each trains on all that precedes it.
     """
     history = History.read(spark, data_dir, settings)
-    period = f"-1 - datediff({history.last_date_sql}, date) div {settings.test_days}"
-    counts = history.complete().groupBy(*SLOT, *named(period=period), *TARGETS).agg(*named(copies="count(*)"))
-    forecast = baseline.expanding_baseline(materialize(baseline.slot_totals(history, None, *named(period=period))))
-    scored = counts.join(forecast, [*SLOT, "period"]).select(
-        "period",
-        "train_rows",
-        "copies",
-        per_target(actual="{count}", predicted="mean_{unit}s", probability="{unit}_shortage_rate"),
-    )
+    period = F.expr(f"-1 - datediff({history.last_date_sql}, date) div {settings.test_days}").alias("period")
+    forecast = baseline.expanding_baseline(materialize(baseline.slot_totals(history, None, period)))
+    keys = [*SLOT, "period"]
+    forecast = Lookup.measured(forecast.select(*keys, "train_rows", *MEANS), keys, history.coverage)
+    outcomes = per_target(actual="{count}", predicted="mean_{unit}s", probability="{unit}_shortage_rate")
     folds = (
-        scored.withColumn("probability", clip_probability("probability", settings.probability_margin))
+        forecast.onto(history.complete().select("*", period))
+        .select("period", "train_rows", outcomes)
+        .withColumn("probability", clip_probability("probability", settings.probability_margin))
         .groupBy(*named(fold="int(-period)"), "target", "train_rows")
         .agg(
             *named(
-                test_rows="sum(copies)",
-                mae="sum(copies * abs(actual - predicted)) / sum(copies)",
-                brier=f"sum(copies * pow(probability - int(actual <= {settings.shortage_count}), 2)) / sum(copies)",
+                test_rows="count(*)",
+                mae="avg(abs(actual - predicted))",
+                brier=f"avg(pow(probability - int(actual <= {settings.shortage_count}), 2))",
             )
         )
     )

@@ -36,7 +36,7 @@ def collect_readings(spark: SparkSession, data_dir: str, output_dir: str | None
             .options(**CSV_WRITING)
         )
         bad_times = records.where("verdict = 'bad_time'").drop("last_update", "verdict")
-        with output.publish(replace=False) as version:
+        with output.publish("adds") as version:
             side_by_side(
                 spark,
                 lambda: snapshots.csv(version.path("snapshots")),
@@ -58,14 +58,14 @@ def collect_station_snapshots(spark: SparkSession, data_dir: str, output_dir: st
     parsed = materialize(feed.parse_pages(read_table(spark, data_dir, "station_pages"), feed.LISTING_FIELDS))
     listings = feed.daily_listings(parsed)
     short_crawls = feed.crawl_report(parsed).where("expected IS NULL OR records < expected")
-    with output.publish(replace=False) as version:
+    with output.publish("updates") as version:
         side_by_side(
             spark,
             lambda: version.write_dated("snapshots", listings, "snapshot_date", order=["station_numbers"]),
             lambda: version.write("unreadable_pages", feed.unreadable_pages(parsed)),
             lambda: version.write("short_crawls", short_crawls),
         )
-    return output.read_newest_dated("snapshots", listings.schema).select(listings.columns)
+    return output.read_dated("snapshots", listings.schema).select(listings.columns)
 
 
 def daily_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,3 +102,16 @@ def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         )
         .selectExpr("*", "rows_before + rows_added AS rows_after")
     )
+
+
+def compact_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored history up to date, and gather the small files that frequent merges leave behind.
+
+    Writes ``history``, of which only the days with several parts are rewritten. Returns the number of
+    ``readings`` on each of those days.
+    """
+    history = Output(spark, output_dir, "history")
+    polls.seed_history(history, read_table(spark, data_dir, "readings"))
+    polls.merge_polls(history, read_table(spark, data_dir, "poll_files"))
+    compacted = history.read_dated("readings", polls.HISTORY, polls.compact(history))
+    return compacted.groupBy("reading_date").agg(*named(readings="count(*)"))

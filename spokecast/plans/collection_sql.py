@@ -42,3 +42,6 @@ SELECT last_update::DATE AS reading_date, count(*) FILTER (kind = 'before') AS r
        rows_before + rows_added AS rows_after
 FROM kinds GROUP BY reading_date HAVING rows_known + rows_added > 0""",
 )
+
+COMPACTED_DAYS = f"""
+SELECT reading_date, rows_after AS readings FROM ({UPSERTED_DAYS}) WHERE rows_before > 0 AND rows_added > 0"""

@@ -109,7 +109,7 @@ def approx_station_coverage(
     blocks = coverage.day_blocks(observations(readings, settings))
     if output.versions():
         blocks = coverage.merge_day_blocks(output.latest().read("day_blocks", coverage.DAY_BLOCKS), blocks)
-    with output.publish(replace=False) as version:
+    with output.publish("adds") as version:
         stored, _ = side_by_side(spark, lambda: version.write("day_blocks", blocks), lambda: version.record_files(readings))
     return coverage.days_per_station(stored).selectExpr(
         "station", "readings", "bigint(days) AS approx_days", f"days >= {settings.min_days} AS likely_kept"

@@ -50,10 +50,10 @@ def station_walk_groups(
 
     def grouped_sites() -> DataFrame:
         sites = stations.groupBy(*_POSITION).agg(*named(site="min(station)", stations="count(*)"))
-        around = materialize(spatial.neighbourhoods(sites, radius_m))
-        roots = connected_components(around.selectExpr("own_tile AS a", "explode(near_tiles) AS b"))
-        return around.join(roots.withColumnRenamed("node", "own_tile"), "own_tile", "left").selectExpr(
-            *_POSITION, "int(stations_near - 1) AS neighbours", "coalesce(root, own_tile) AS group_id"
+        around = materialize(spatial.neighbourhoods(sites, radius_m).selectExpr("*", "array_min(links) AS node"))
+        roots = connected_components(around.selectExpr("node AS a", "explode(links) AS b"))
+        return around.join(roots, "node", "left").selectExpr(
+            *_POSITION, "int(stations_near - 1) AS neighbours", "coalesce(root, node) AS group_id"
         )
 
     sites, history = side_by_side(spark, grouped_sites, lambda: History.read(spark, data_dir, settings))

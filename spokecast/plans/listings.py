@@ -29,7 +29,7 @@ def station_history_versions(spark: SparkSession, data_dir: str, output_dir: str
     output = Output(spark, output_dir, "station_versions")
     new = read_table(spark, data_dir, "station_snapshots").where(output.is_new_file())
     merged = snapshots.merge_versions(output.read_latest("versions", STATION_VERSIONS), new)
-    with output.publish(replace=False) as version:
+    with output.publish("adds") as version:
         stored, _ = side_by_side(spark, lambda: version.write("versions", merged), lambda: version.record_files(new))
     return stored.drop("listed_on")
 

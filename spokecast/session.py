@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 _DEFAULT_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column operation doubles the time to build a plan.

@@ -2,15 +2,16 @@
 
 A run writes ordinary Parquet to ``<table>/version=N``, or to ``<table>/<date column>=D/version=N``
 for a dated table, and then leaves one marker in ``_versions``. Readers only take marked versions,
-so a stopped run is invisible and earlier results stay usable. A version either replaces all before
-it or adds to them. Nothing is ever overwritten or deleted.
+so a stopped run is invisible and earlier results stay usable. Nothing is overwritten or deleted.
 """
 
 import datetime
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from spokecast.sources import folders
 from spokecast.sources.workspace import output_folder
 
 Schema = StructType | str
+Effect = Literal["replaces", "updates", "adds"]
+
+_STARTED = "started"
 
 
 def in_order(rows: DataFrame, *columns: str) -> DataFrame:
@@ -33,13 +37,16 @@ class Version:
     """The tables that one run wrote to an output folder.
 
     Attributes:
+        effect: Whether it "replaces" all that came before, "updates" just the tables and dates that
+            it writes, or "adds" rows to them.
         made_from: The run's own word for its inputs, by which a restart recognises finished work.
     """
 
     spark: SparkSession
     folder: str
     number: int
-    made_from: str = ""
+    effect: Effect
+    made_from: str
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}/version={self.number}"
@@ -76,12 +83,12 @@ class Output:
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
 
     @contextmanager
-    def publish(self, *, replace: bool = True, made_from: str = "") -> Iterator[Version]:
+    def publish(self, effect: Effect = "replaces", made_from: str = "") -> Iterator[Version]:
         """A new version to write tables to. It becomes visible if the block ends without error."""
         number = max((number for number, _, _ in self._markers), default=0) + 1
-        self._mark(number, "started")
-        yield Version(self.spark, self.folder, number, made_from)
-        self._mark(number, "replaces" if replace else "adds", made_from)
+        self._mark(number, _STARTED)
+        yield Version(self.spark, self.folder, number, effect, made_from)
+        self._mark(number, effect, made_from)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish a version that holds one table, and return the table as stored."""
@@ -89,13 +96,13 @@ class Output:
             return version.write(table, rows)
 
     def versions(self) -> list[Version]:
-        """The versions in force, oldest first: the last that replaces, and those added since."""
+        """The versions in force, oldest first: the last that replaces, and those published since."""
         current = []
-        for number, kind, made_from in self._markers:
-            if kind == "replaces":
+        for number, effect, made_from in self._markers:
+            if effect == "replaces":
                 current.clear()
-            if kind != "started":
-                current.append(Version(self.spark, self.folder, number, made_from))
+            if effect != _STARTED:
+                current.append(Version(self.spark, self.folder, number, effect, made_from))
         return current
 
     def latest(self) -> Version:
@@ -109,45 +116,47 @@ class Output:
         """Whether the newest published version was made from these inputs."""
         return any(version.made_from == inputs for version in self.versions()[-1:])
 
+    def applied_files(self) -> DataFrame:
+        """Each ``file_name`` that a version in force has recorded."""
+        return self.read("applied_files", "file_name STRING").distinct()
+
     def is_new_file(self) -> Column:
         """A scan filter for rows whose ``file_name`` no version has applied. There is one name per day."""
         if not self.versions():
             return F.lit(True)
-        applied = [row.file_name for row in self.read("applied_files", "file_name STRING").collect()]
-        return ~F.col("file_name").isin(applied)
+        return ~F.col("file_name").isin([row.file_name for row in self.applied_files().collect()])
 
     def read(self, table: str, schema: Schema, file_format: str = "parquet", **options: str) -> DataFrame:
-        """A table's rows from all versions in force; none before the first is published."""
-        in_force = {f"version={version.number}" for version in self.versions()}
-        written = folders.matching(self.spark, f"{self.folder}/{table}", "version=*")
-        return self._load(table, schema, [part for part in written if part in in_force], file_format, **options)
+        """A table's rows from the versions in force; none before the first is published."""
+        return self._load(table, schema, self._parts(table, "version=*").get("", []), file_format, **options)
 
     def read_latest(self, table: str, schema: Schema) -> DataFrame:
         """A table as the newest version wrote it; no rows before the first is published."""
         return self._load(table, schema, [f"version={version.number}" for version in self.versions()[-1:]])
 
-    def dates(self, table: str) -> list[datetime.date]:
-        """The dates for which a dated table has a folder."""
-        names = folders.matching(self.spark, f"{self.folder}/{table}", "*=*")
-        return [datetime.date.fromisoformat(name.partition("=")[2]) for name in names]
-
-    def read_dated(self, table: str, schema: Schema, dates: Collection[datetime.date] | None = None) -> DataFrame:
-        """What all versions in force added to a dated table. Only the given dates' folders are listed."""
-        return self._load(table, schema, [f"{date}/{version}" for date, version in self._partitions(table, dates)])
-
-    def read_newest_dated(
-        self, table: str, schema: Schema, dates: Collection[datetime.date] | None = None
-    ) -> DataFrame:
-        """Like ``read_dated``, for a table in which a version replaces the dates that it writes."""
-        newest = dict(self._partitions(table, dates))
-        return self._load(table, schema, [f"{date}/{version}" for date, version in newest.items()])
-
-    def _partitions(self, table: str, dates: Collection[datetime.date] | None) -> list[list[str]]:
-        """The names of each published pair of a date folder and a version folder, oldest version first."""
+    def read_dated(self, table: str, schema: Schema, dates: Collection[datetime.date | str] | None = None) -> DataFrame:
+        """A dated table's rows from the versions in force. Only the given dates' folders are listed."""
         wanted = "*" if dates is None else "{" + ",".join(map(str, dates)) + "}"
-        numbers = {f"version={version.number}": version.number for version in self.versions()}
-        found = (path.split("/") for path in folders.matching(self.spark, f"{self.folder}/{table}", f"*={wanted}/*"))
-        return sorted((pair for pair in found if pair[1] in numbers), key=lambda pair: numbers[pair[1]])
+        by_date = self._parts(table, f"*={wanted}/version=*")
+        return self._load(table, schema, [part for parts in by_date.values() for part in parts])
+
+    def parts_per_date(self, table: str) -> dict[str, int]:
+        """The dates of a dated table, as ISO text, and over how many versions each one's rows are spread."""
+        return {name.partition("=")[2]: len(parts) for name, parts in self._parts(table, "*=*/version=*").items()}
+
+    def _parts(self, table: str, pattern: str) -> dict[str, list[str]]:
+        """The matching version folders that are in force, by the date folder they lie in, if any."""
+        written = defaultdict(list)
+        for part in folders.matching(self.spark, f"{self.folder}/{table}", pattern):
+            written[int(part.rpartition("=")[2])].append(part)
+        in_force = defaultdict(list)
+        for version in self.versions():
+            for part in written[version.number]:
+                siblings = in_force[part.rpartition("/")[0]]
+                if version.effect == "updates":
+                    siblings.clear()
+                siblings.append(part)
+        return in_force
 
     def _load(
         self, table: str, schema: Schema, parts: list[str], file_format: str = "parquet", **options: str
@@ -161,8 +170,8 @@ class Output:
     @cached_property
     def _markers(self) -> list[tuple[int, str, str]]:
         names = (name.split(".") for name in folders.matching(self.spark, f"{self.folder}/_versions", "[0-9]*.*"))
-        return sorted((int(number), kind, ".".join(made_from)) for number, kind, *made_from in names)
+        return sorted((int(number), effect, ".".join(made_from)) for number, effect, *made_from in names)
 
-    def _mark(self, number: int, kind: str, made_from: str = "") -> None:
-        folders.create_marker(self.spark, f"{self.folder}/_versions/{number}.{kind}.{made_from}".rstrip("."))
-        self._markers.append((number, kind, made_from))
+    def _mark(self, number: int, effect: str, made_from: str = "") -> None:
+        folders.create_marker(self.spark, f"{self.folder}/_versions/{number}.{effect}.{made_from}".rstrip("."))
+        self._markers.append((number, effect, made_from))

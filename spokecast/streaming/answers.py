@@ -40,7 +40,7 @@ def stream_answer_requests(
             dates="collect_set(request_date)",
         )
         new = requests.join(output.read_dated("answers", ANSWERS, found["dates"]), "request_id", "left_anti")
-        with output.publish(replace=False) as version:
+        with output.publish("adds") as version:
             version.write_dated("answers", _answers(new, weekdays), "request_date", order=["request_id"])
 
     run_stream(stream_table(spark, data_dir, "forecast_requests", settings.files_per_batch), output, answer, settings)

@@ -64,7 +64,7 @@ def _merge_pages(output: Output, pages: DataFrame) -> None:
     )
     stored = output.read_dated("readings", polls.HISTORY, seen["dates"])
     verdicts = records.groupBy("poll_date", "verdict").agg(*named(records="count(*)"))
-    with output.publish(replace=False) as version:
+    with output.publish("adds") as version:
         side_by_side(
             output.spark,
             lambda: polls.write_unseen(version, sightings, stored),

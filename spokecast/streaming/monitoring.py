@@ -58,16 +58,16 @@ def stream_reporting_gaps(
     output = Output(spark, output_dir, "reporting_gaps")
 
     def merge(rows: DataFrame) -> None:
-        heard, found = materialize_measured(silences.daily_extremes(rows), first_month="min(month)")
+        heard, found = materialize_measured(silences.daily_extremes(rows), first_month="string(min(month))")
         if found["first_month"] is None:
             return
-        months = [month for month in output.dates("silences") if month >= found["first_month"]]
-        narrowed = silences.narrow(output.read_newest_dated("silences", silences.SILENCES, months), heard)
-        with output.publish(replace=False) as version:
+        months = [month for month in output.parts_per_date("silences") if month >= found["first_month"]]
+        narrowed = silences.narrow(output.read_dated("silences", silences.SILENCES, months), heard)
+        with output.publish("updates") as version:
             version.write_dated("silences", narrowed, "month", order=["station", "silent_until"])
 
     run_stream(stream_observations(spark, data_dir, settings).select("station", "last_update"), output, merge, settings)
-    return silences.gaps(output.read_newest_dated("silences", silences.SILENCES))
+    return silences.gaps(output.read_dated("silences", silences.SILENCES))
 
 
 def stream_forecast_monitor(
@@ -138,7 +138,7 @@ def _count_new_hours(output: Output, rows: DataFrame) -> None:
         .where("stations > 0")
         .selectExpr("*", *(f"{unit}_short_stations / stations AS {unit}_short_share" for unit in TARGETS.values()))
     )
-    with output.publish(replace=False) as version:
+    with output.publish("adds") as version:
         side_by_side(
             output.spark,
             lambda: version.write_dated("counted", new, "month", order=["day", "station"]),

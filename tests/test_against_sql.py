@@ -49,6 +49,7 @@ STATEMENTS = {
     collection.collect_station_snapshots: collection_sql.DAILY_STATION_LISTS,
     collection.daily_merge: collection_sql.MERGED_READINGS,
     collection.history_upsert: collection_sql.UPSERTED_DAYS,
+    collection.compact_history: collection_sql.COMPACTED_DAYS,
     archive.export_daily_files: archive_sql.ARCHIVED_READINGS,
     archive.export_station_lists: archive_sql.ARCHIVED_STATION_LISTS,
     feed_checks.poll_file_validation: feed_checks_sql.POLL_FILE_GRADES,

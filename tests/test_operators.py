@@ -32,8 +32,9 @@ def metres(a: tuple, b: tuple) -> float:
 
 
 def scattered_positions(chance: random.Random, count: int) -> list[tuple]:
-    """A town, a crowd within a few metres, both sides of the date line, and the pole."""
-    places = [(1.44, 43.6, 0.02, 0.02), (1.44, 43.6, 1e-4, 1e-4), (180, 0, 0.005, 0.005), (0, 89.996, 180, 0.004)]
+    """A town, two tight crowds 300 metres apart, both sides of the date line, and the pole."""
+    places = [(1.44, 43.6, 0.02, 0.02), (1.44, 43.6, 1e-4, 1e-4), (1.44, 43.6027, 1e-4, 1e-4)]
+    places += [(180, 0, 0.005, 0.005), (0, 89.996, 180, 0.004)]
     return [
         ((lon + chance.uniform(-wide, wide) + 180) % 360 - 180, lat + chance.uniform(-high, high))
         for lon, lat, wide, high in chance.choices(places, k=count)
@@ -148,14 +149,14 @@ def test_spells_are_stitched_across_slices(spark, chance, slice_seconds):
 
 
 def test_neighbour_counts_equal_those_of_all_pairs(spark, chance):
-    sites = [(*position, site, 1 + site % 3) for site, position in enumerate(scattered_positions(chance, 400))]
+    sites = [(*position, site, 1 + site % 3) for site, position in enumerate(scattered_positions(chance, 900))]
     found = spatial.neighbourhoods(spark.createDataFrame(sites, "lon DOUBLE, lat DOUBLE, site INT, stations INT"), 300.0)
     expected = [(*a[:2], sum(b[3] for b in sites if metres(a[:2], b[:2]) <= 300)) for a in sites]
     assert_same_rows(found.select("lon", "lat", "stations_near"), expected)
 
 
 def test_nearest_sites_equal_those_of_all_pairs(spark, chance):
-    sites = [(site % 2, *position, site) for site, position in enumerate(scattered_positions(chance, 300))]
+    sites = [(site % 2, *position, site) for site, position in enumerate(scattered_positions(chance, 900))]
     probes = [(index % 3, *position) for index, position in enumerate(scattered_positions(chance, 300))]
     found = spatial.nearest(
         spark.createDataFrame(probes, "hour INT, lon DOUBLE, lat DOUBLE"),

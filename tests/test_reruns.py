@@ -13,6 +13,7 @@ from spokecast.operators import polls
 from spokecast.operators.dataset import read_dataset, read_geo_reference
 from spokecast.plans import (
     baseline,
+    baseline_sql,
     collection,
     coverage,
     coverage_sql,
@@ -90,6 +91,25 @@ def test_an_upsert_touches_only_the_days_of_its_lines(spark, data_dir, output_di
     assert days == ["reading_date=2024-07-01"]
 
 
+def test_compaction_keeps_the_rows_and_what_was_merged(spark, data_dir, output_dir):
+    add_rows(data_dir, "readings", [])
+    for file_id, lines in enumerate([[FIRST, "cut"], [SECOND, "3,10,5,5,2024-07-02T10:00:00Z"]]):
+        add_rows(data_dir, "poll_files", [(file_id, "poll.csv", poll_text(*lines))])
+        before = rows_of(collection.daily_merge(spark, data_dir, output_dir))
+    assert rows_of(collection.compact_history(spark, data_dir, output_dir)) == [(date(2024, 7, 1), 2)]
+    assert_same_rows(collection.daily_merge(spark, data_dir, output_dir), before)
+    history = Output(spark, output_dir, "history")
+    assert history.parts_per_date("readings") == {"2024-07-01": 1, "2024-07-02": 1}
+    assert history.read("quarantine", polls.QUARANTINE).count() == 1
+
+
+def test_times_at_the_ends_of_the_calendar_do_not_block_the_merge(spark, data_dir, output_dir):
+    lines = poll_text("1,10,5,5,0001-01-01T00:00:00+01:00", "2,10,5,5,9999-12-31T23:59:59-01:00", FIRST)
+    for file_id in (1, 2):
+        add_rows(data_dir, "poll_files", [(file_id, "poll.csv", lines)])
+        assert collection.daily_merge(spark, data_dir, output_dir).count() == 3
+
+
 def test_rejected_lines_are_written_with_place_and_reason(spark, data_dir, output_dir):
     # The damaged lines are made up for the test.
     lines = [FIRST, "", poll_text().strip(), "1,ten,5,5,2024-07-01T10:00:00Z", "1,10,5,5,2024-07-01", FIRST + ",6"]
@@ -134,8 +154,15 @@ def test_a_refreshed_dataset_equals_a_rebuild_and_takes_a_batch_once(spark, awkw
     assert rows_of(changes.where("newly_covered").select("station", "rows_after")) == [(JUST_COVERED, 150)]
     again = dataset.incremental_dataset_refresh(spark, awkward_dir, output_dir)
     assert again.where("rows_before != rows_after").isEmpty()
-    stored = read_dataset(Output(spark, output_dir, "dataset")).drop("last_update")
-    assert_matches_sql(stored, dataset_sql.TRAINING_DATASET, awkward_dir)
+    output = Output(spark, output_dir, "dataset")
+    assert_matches_sql(read_dataset(output).drop("last_update"), dataset_sql.TRAINING_DATASET, awkward_dir)
+    assert_matches_sql(output.latest().read("summary"), dataset_sql.DATASET_SUMMARY, awkward_dir)
+
+
+def test_stored_means_forecast_like_freshly_fitted_ones(spark, awkward_dir, output_dir):
+    baseline.historical_mean_tables(spark, awkward_dir, output_dir)
+    forecast = baseline.baseline_holdout_forecast(spark, awkward_dir, means_dir=output_dir)
+    assert_matches_sql(forecast, baseline_sql.HOLDOUT_FORECAST, awkward_dir)
 
 
 def test_means_are_updated_without_the_old_files_and_count_none_twice(spark, tmp_path, output_dir):

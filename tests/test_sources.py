@@ -118,12 +118,16 @@ def test_a_writer_with_an_outdated_view_cannot_publish(spark, output_dir):
 def test_dated_tables_add_up_or_replace_by_date(spark, output_dir):
     output = Output(spark, output_dir, "job")
     for rows in ([(1, MONDAY), (2, TUESDAY)], [(3, TUESDAY)], []):
-        with output.publish(replace=False) as version:
+        with output.publish("adds") as version:
             version.write_dated("values", spark.createDataFrame(rows, DATED), "day", order=["value"])
     assert_same_rows(output.read_dated("values", DATED), [(1, MONDAY), (2, TUESDAY), (3, TUESDAY)])
-    assert_same_rows(output.read_newest_dated("values", DATED), [(1, MONDAY), (3, TUESDAY)])
     assert_same_rows(output.read_dated("values", DATED, [MONDAY, date(2000, 1, 1)]), [(1, MONDAY)])
     assert_same_rows(output.read_dated("values", DATED, []), [])
+    assert output.parts_per_date("values") == {"2024-07-01": 1, "2024-07-02": 2}
+
+    with output.publish("updates") as version:
+        version.write_dated("values", spark.createDataFrame([(4, TUESDAY)], DATED), "day", order=["value"])
+    assert_same_rows(Output(spark, output_dir, "job").read_dated("values", DATED), [(1, MONDAY), (4, TUESDAY)])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
