@@ -5,7 +5,6 @@ micro-batches, and count a date once however often it occurs. A year of a statio
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokecast.functions.columns import named
 

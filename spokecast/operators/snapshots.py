@@ -56,7 +56,8 @@ def merge_versions(versions: DataFrame, snapshots: DataFrame) -> DataFrame:
     new = dated_rows(snapshots)
     reopened = F.coalesce(F.col("last_listed") >= new.agg(F.min("snapshot_date")).scalar(), F.lit(False))
     relisted = versions.where(reopened).selectExpr("station", "explode(listed_on) AS snapshot_date", *LISTING_VALUES)
-    runs = one_per_date(new.unionByName(relisted)).selectExpr("station", *LISTING_VALUES, "array(snapshot_date) AS listed_on")
+    listings = one_per_date(new.unionByName(relisted))
+    runs = listings.selectExpr("station", *LISTING_VALUES, "array(snapshot_date) AS listed_on")
     runs = runs.unionByName(versions.where(~reopened).select(runs.columns))
 
     in_time = "OVER (PARTITION BY station ORDER BY listed_on[0])"

@@ -13,7 +13,6 @@ from spokecast.operators.history import COMPLETE, History, is_recent_file, obser
 from spokecast.operators.lookup import Lookup
 from spokecast.operators.metrics import count_metrics
 from spokecast.operators.ranking import with_rows_before
-from spokecast.session import side_by_side
 from spokecast.settings import DEFAULTS, TARGETS, Settings
 from spokecast.sources.outputs import Output
 from spokecast.sources.tables import read_table
@@ -36,7 +35,11 @@ def historical_mean_tables(
 
 
 def incremental_mean_update(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, batch_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    batch_days: int = 7,
 ) -> DataFrame:
     """Add new daily files to the stored totals per station and hour of the week, reading only those.
 
@@ -49,18 +52,17 @@ def incremental_mean_update(
     def cell_totals(rows: DataFrame) -> DataFrame:
         return observations(rows, settings).where(COMPLETE).groupBy(*SLOT).agg(*baseline.totals(settings))
 
-    def publish(cells: DataFrame, source: DataFrame) -> DataFrame:
-        with output.publish("adds") as version:
-            return side_by_side(spark, lambda: version.write("cells", cells), lambda: version.record_files(source))[0]
-
     if output.versions():
         is_new = output.is_new_file()
     else:
         is_new = is_recent_file(readings, batch_days)
-        publish(cell_totals(readings.where(~is_new)), readings.where(~is_new))
-    added = materialize(cell_totals(readings.where(is_new)))
+        old = readings.where(~is_new)
+        output.apply_files(old, "cells", cell_totals(old))
+    new = readings.where(is_new)
+    added = materialize(cell_totals(new))
     merged = output.read_latest("cells", added.schema).unionByName(added).groupBy(*SLOT).agg(*baseline.summed_totals())
-    touched = publish(merged, readings.where(is_new)).join(added.select(*SLOT, *named(rows_added="readings")), list(SLOT))
+    stored = output.apply_files(new, "cells", merged)
+    touched = stored.join(added.select(*SLOT, *named(rows_added="readings")), list(SLOT))
     return touched.select(*SLOT, *named(rows_before="readings - rows_added"), "rows_added", *baseline.means())
 
 
@@ -91,7 +93,8 @@ def baseline_holdout_forecast(
 def baseline_count_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the baseline's counts on the held-out weeks: MAE, RMSE and MAE in percent of capacity."""
     forecast = baseline.holdout_forecast(History.read(spark, data_dir, settings))
-    return count_metrics(forecast.select("capacity", per_target(actual="{count}", predicted="mean_{unit}s")), ["target"])
+    outcomes = forecast.select("capacity", per_target(actual="{count}", predicted="mean_{unit}s"))
+    return count_metrics(outcomes, ["target"])
 
 
 def hindsight_error_bound(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -130,10 +133,12 @@ def baseline_without_coverage_filter(spark: SparkSession, data_dir: str, setting
     """Fit the baseline on all stations, and show its errors by coverage and by fallback level."""
     everyone = History.read(spark, data_dir, replace(settings, min_days=1))
     errors = {f"{unit}_error": f"sum(abs({count} - mean_{unit}s))" for count, unit in TARGETS.items()}
-    stations = baseline.holdout_forecast(everyone).groupBy("station", "level").agg(*named(test_rows="count(*)", **errors))
     covered = everyone.coverage.selectExpr("station", f"days >= {settings.min_days} AS covered")
     return (
-        stations.join(covered, "station")
+        baseline.holdout_forecast(everyone)
+        .groupBy("station", "level")
+        .agg(*named(test_rows="count(*)", **errors))
+        .join(covered, "station")
         .groupBy("covered", "level")
         .agg(
             *named(

@@ -24,7 +24,8 @@ def collect_readings(spark: SparkSession, data_dir: str, output_dir: str | None
     snapshot rows, repeats included.
     """
     output = Output(spark, output_dir, "polls")
-    pages = read_table(spark, data_dir, "poll_pages").join(output.read("pages", "page_id BIGINT"), "page_id", "left_anti")
+    handled = output.read("pages", "page_id BIGINT")
+    pages = read_table(spark, data_dir, "poll_pages").join(handled, "page_id", "left_anti")
     parsed, found = materialize_measured(feed.parse_pages(pages, READING_VALUES), pages="count(*)")
     if found["pages"]:
         records = feed.polled_records(parsed)

@@ -18,7 +18,8 @@ SELECT timezone('UTC', fetched_at)::DATE AS snapshot_date, number AS station_num
        (record ->> '$.position.lon')::DOUBLE AS lon, (record ->> '$.position.lat')::DOUBLE AS lat,
        bike_stands AS station_capacities, record ->> 'status' AS status
 FROM records WHERE number IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY snapshot_date, number ORDER BY fetched_at DESC, page_id DESC, place DESC) = 1""",
+QUALIFY row_number() OVER (
+  PARTITION BY snapshot_date, number ORDER BY fetched_at DESC, page_id DESC, place DESC) = 1""",
 )
 
 MERGED_READINGS = with_tables(

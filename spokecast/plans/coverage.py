@@ -7,7 +7,6 @@ from spokecast.functions import clock
 from spokecast.functions.columns import named
 from spokecast.operators import coverage, snapshots
 from spokecast.operators.history import observations, read_observations
-from spokecast.session import side_by_side
 from spokecast.settings import DEFAULTS, Settings
 from spokecast.sources.outputs import Output
 from spokecast.sources.tables import read_table
@@ -46,36 +45,33 @@ def coverage_profile(
 def missing_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the local dates inside the history on which nothing was collected, and the gaps they form."""
     dates = read_table(spark, data_dir, "readings").select(clock.local_date("last_update", settings.zone).alias("date"))
-    calendar = dates.distinct().agg(*named(dates="sort_array(collect_list(date))"))
-    neighbours = calendar.selectExpr("inline(transform(dates, (date, i) -> struct(date, get(dates, i + 1) AS next_date)))")
-    gaps = neighbours.selectExpr("date + 1 AS gap_start", "datediff(next_date, date) - 1 AS gap_days").where("gap_days > 0")
-    return gaps.selectExpr("explode(sequence(gap_start, gap_start + gap_days - 1)) AS missing_date", "gap_start", "gap_days")
+    # The calendar bounds the list of distinct dates.
+    return (
+        dates.distinct()
+        .agg(*named(dates="sort_array(collect_list(date))"))
+        .selectExpr("inline(transform(dates, (date, i) -> struct(date, get(dates, i + 1) AS next_date)))")
+        .selectExpr("date + 1 AS gap_start", "datediff(next_date, date) - 1 AS gap_days")
+        .where("gap_days > 0")
+        .selectExpr("explode(sequence(0, gap_days - 1)) AS offset", "*")
+        .selectExpr("gap_start + offset AS missing_date", "gap_start", "gap_days")
+    )
 
 
 def collection_coverage_by_day(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show per local date which share of the listed stations was caught, and how many the day before too."""
+    """Show per local date which share of the listed stations was caught, and how many the day before too.
+
+    A station is listed on a date if its last listing by then is in the newest snapshot by then.
+    """
     listings = snapshots.dated_rows(read_table(spark, data_dir, "station_snapshots"))
-    listings = listings.selectExpr("station", "snapshot_date AS date", "true AS is_listed")
-    sightings = read_observations(spark, data_dir, settings).selectExpr("station", "date", "false AS is_listed")
-    station_days = (
-        sightings.unionByName(listings)
-        .groupBy("station", "date")
-        .agg(*named(is_observed="bool_or(NOT is_listed)", is_listed="bool_or(is_listed)"))
-        .selectExpr(
-            "*",
-            "max(if(is_listed, date, NULL)) OVER (PARTITION BY station ORDER BY date) AS last_listed",
-            "lag(if(is_observed, date, NULL)) OVER (PARTITION BY station ORDER BY date) AS observed_before",
-        )
-    )
-    by_listing = station_days.groupBy("date", "last_listed").agg(
+    station_days = _station_days(read_observations(spark, data_dir, settings), listings)
+    by_last_listing = station_days.groupBy("date", "last_listed").agg(
         *named(
             listed="count_if(is_listed)",
             observed="count_if(is_observed)",
             also_day_before="count_if(is_observed AND observed_before = date - 1)",
         )
     )
-    # From here on there is one row per date, so the calendar bounds the unpartitioned window.
-    days = by_listing.groupBy("date").agg(
+    days = by_last_listing.groupBy("date").agg(
         *named(
             listed="sum(listed)",
             observed="sum(observed)",
@@ -83,15 +79,16 @@ def collection_coverage_by_day(spark: SparkSession, data_dir: str, settings: Set
             newest="max(struct(last_listed, observed))",
         )
     )
-    days = days.selectExpr("*", "max(if(listed > 0, struct(date, listed), NULL)) OVER (ORDER BY date) AS in_force")
-    listed_observed = "if(newest.last_listed = in_force.date, newest.observed, 0L)"
+    # There is one row per date now, so the calendar bounds the unpartitioned window.
+    days = days.selectExpr("*", "max(if(listed > 0, struct(date, listed), NULL)) OVER (ORDER BY date) AS snapshot")
+    listed_observed = "if(newest.last_listed = snapshot.date, newest.observed, 0L)"
     return days.where("observed > 0").selectExpr(
         "date",
-        "in_force.date AS snapshot_date",
-        "coalesce(in_force.listed, 0) AS listed",
+        "snapshot.date AS snapshot_date",
+        "coalesce(snapshot.listed, 0) AS listed",
         "observed",
         f"{listed_observed} AS listed_observed",
-        f"{listed_observed} / in_force.listed AS caught_share",
+        f"{listed_observed} / snapshot.listed AS caught_share",
         "also_day_before",
     )
 
@@ -109,8 +106,24 @@ def approx_station_coverage(
     blocks = coverage.day_blocks(observations(readings, settings))
     if output.versions():
         blocks = coverage.merge_day_blocks(output.latest().read("day_blocks", coverage.DAY_BLOCKS), blocks)
-    with output.publish("adds") as version:
-        stored, _ = side_by_side(spark, lambda: version.write("day_blocks", blocks), lambda: version.record_files(readings))
+    stored = output.apply_files(readings, "day_blocks", blocks)
     return coverage.days_per_station(stored).selectExpr(
         "station", "readings", "bigint(days) AS approx_days", f"days >= {settings.min_days} AS likely_kept"
     )
+
+
+def _station_days(sightings: DataFrame, listings: DataFrame) -> DataFrame:
+    """One row per station and date on which it ``is_observed`` or ``is_listed``, with what came before."""
+    sightings = sightings.selectExpr("station", "date", "false AS is_listed")
+    listings = listings.selectExpr("station", "snapshot_date AS date", "true AS is_listed")
+    in_time = "OVER (PARTITION BY station ORDER BY date)"
+    return (
+        sightings.unionByName(listings)
+        .groupBy("station", "date")
+        .agg(*named(is_observed="bool_or(NOT is_listed)", is_listed="bool_or(is_listed)"))
+        .selectExpr(
+            "*",
+            f"max(if(is_listed, date, NULL)) {in_time} AS last_listed",
+            f"lag(if(is_observed, date, NULL)) {in_time} AS observed_before",
+        )
+    )

@@ -42,11 +42,13 @@ COLLECTION_COVERAGE = with_tables(
     LISTINGS,
     """
 days AS (SELECT DISTINCT station, date FROM seen),
-in_force AS (SELECT *, (SELECT max(snapshot_date) FROM listings WHERE snapshot_date <= date) AS snapshot_date FROM days)""",
+in_force AS (
+  SELECT *, (SELECT max(snapshot_date) FROM listings WHERE snapshot_date <= date) AS snapshot_date FROM days)""",
     """
 SELECT d.date, d.snapshot_date, (SELECT count(*) FROM listings WHERE snapshot_date = d.snapshot_date) AS listed,
        count(*) AS observed, count(l.station) AS listed_observed,
-       count(l.station) / (SELECT nullif(count(*), 0) FROM listings WHERE snapshot_date = d.snapshot_date) AS caught_share,
+       count(l.station)
+         / (SELECT nullif(count(*), 0) FROM listings WHERE snapshot_date = d.snapshot_date) AS caught_share,
        count(before.station) AS also_day_before
 FROM in_force d
 LEFT JOIN listings l ON l.station = d.station AND l.snapshot_date = d.snapshot_date

@@ -35,7 +35,11 @@ def dataset_summary(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def incremental_dataset_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, batch_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    batch_days: int = 7,
 ) -> DataFrame:
     """Add new daily files to the published ``dataset``, backfilling stations that just became covered.
 

@@ -47,7 +47,9 @@ HOLIDAY_CALENDAR = with_tables(
     COVERED,
     REQUESTS,
     HOLIDAYS,
-    "needed AS (SELECT year(date) AS year FROM (SELECT date FROM dated UNION SELECT date FROM requests) WHERE year >= 1583)",
+    """
+needed AS (
+  SELECT year(date) AS year FROM (SELECT date FROM dated UNION SELECT date FROM requests) WHERE year >= 1583)""",
     """
 SELECT year, holiday, date, (isodow(date) - 1)::INT AS day_of_week, easter FROM holidays
 WHERE year BETWEEN (SELECT min(year) FROM needed) AND (SELECT max(year) FROM needed)""",

@@ -62,8 +62,6 @@ def clean_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = feed.parse_pages(read_table(spark, data_dir, "station_pages"), ["number", "name"])
     names = pages.selectExpr("inline(results) AS (station, raw_name)").dropna().distinct()
-    return names.withColumns(
-        {"legacy_name": text.name_without_prefix("raw_name"), "clean_name": text.clean_name("raw_name")}
-    ).selectExpr(
-        "*", "CASE clean_name WHEN legacy_name THEN 'none' WHEN trim(legacy_name) THEN 'spaces' ELSE 'text' END AS damage"
-    )
+    forms = {"legacy_name": text.name_without_prefix("raw_name"), "clean_name": text.clean_name("raw_name")}
+    damage = "CASE clean_name WHEN legacy_name THEN 'none' WHEN trim(legacy_name) THEN 'spaces' ELSE 'text' END"
+    return names.withColumns(forms).select("*", *named(damage=damage))

@@ -7,7 +7,6 @@ from spokecast.functions.columns import named
 from spokecast.operators import snapshots
 from spokecast.operators.history import read_observations
 from spokecast.operators.snapshots import LISTING, STATION_VERSIONS
-from spokecast.session import side_by_side
 from spokecast.settings import DEFAULTS, Settings
 from spokecast.sources.outputs import Output
 from spokecast.sources.tables import read_table
@@ -29,40 +28,37 @@ def station_history_versions(spark: SparkSession, data_dir: str, output_dir: str
     output = Output(spark, output_dir, "station_versions")
     new = read_table(spark, data_dir, "station_snapshots").where(output.is_new_file())
     merged = snapshots.merge_versions(output.read_latest("versions", STATION_VERSIONS), new)
-    with output.publish("adds") as version:
-        stored, _ = side_by_side(spark, lambda: version.write("versions", merged), lambda: version.record_files(new))
-    return stored.drop("listed_on")
+    return output.apply_files(new, "versions", merged).drop("listed_on")
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each snapshot with the one before it: stations added, removed, changed and closed."""
-    listings = snapshots.one_per_date(snapshots.dated_rows(read_table(spark, data_dir, "station_snapshots")))
-    in_time = "OVER (PARTITION BY station ORDER BY snapshot_date)"
-    steps = listings.selectExpr(
-        "snapshot_date",
-        "status",
-        f"lag(snapshot_date) {in_time} AS listed_before",
-        f"NOT {LISTING} <=> lag({LISTING}) {in_time} AS differs",
-    )
-    by_origin = steps.groupBy("snapshot_date", "listed_before").agg(
-        *named(stations="count(*)", closed="count_if(status = 'CLOSED')", changed="count_if(differs)")
+    rows = snapshots.dated_rows(read_table(spark, data_dir, "station_snapshots"))
+    # With one row per snapshot, the calendar bounds the unpartitioned windows and the broadcast.
+    by_date = "OVER (ORDER BY snapshot_date)"
+    dates = rows.select("snapshot_date").distinct().selectExpr("*", f"lag(snapshot_date) {by_date} AS previous_date")
+    by_station = "OVER (PARTITION BY station ORDER BY snapshot_date)"
+    listings = snapshots.one_per_date(rows).selectExpr(
+        "*",
+        f"lag(snapshot_date) {by_station} AS last_listed",
+        f"NOT {LISTING} <=> lag({LISTING}) {by_station} AS differs",
     )
-    # One row per snapshot: the calendar bounds the unpartitioned window.
-    files = (
-        by_origin.groupBy("snapshot_date")
-        .agg(*named(stations="sum(stations)", closed="sum(closed)", recent="max(struct(listed_before, stations, changed))"))
-        .selectExpr("*", "lag(struct(snapshot_date, stations)) OVER (ORDER BY snapshot_date) AS previous")
-        .withColumn("carried_over", F.expr("int(recent.listed_before <=> previous.snapshot_date)"))
-        .withColumn("carried_over", F.expr("if(previous IS NULL, NULL, carried_over)"))
+    files = listings.join(F.broadcast(dates), "snapshot_date").groupBy("snapshot_date", "previous_date")
+    stayed = "int(nvl2(previous_date, last_listed <=> previous_date, NULL))"
+    counts = named(
+        stations="count(*)",
+        closed="count_if(status = 'CLOSED')",
+        stayed=f"sum({stayed})",
+        changed=f"sum({stayed} * int(differs))",
     )
-    return files.selectExpr(
+    return files.agg(*counts).selectExpr(
         "snapshot_date",
-        "previous.snapshot_date AS previous_date",
+        "previous_date",
         "stations",
         "closed",
-        "stations - carried_over * recent.stations AS added",
-        "previous.stations - carried_over * recent.stations AS removed",
-        "carried_over * recent.changed AS changed",
+        "stations - stayed AS added",
+        f"lag(stations) {by_date} - stayed AS removed",
+        "changed",
     )
 
 
@@ -81,6 +77,7 @@ def readings_against_snapshot(spark: SparkSession, data_dir: str, settings: Sett
         .groupBy("station", "date", "capacity")
         .agg(*named(readings="count(*)", with_bikes="count_if(available_bikes > 0)"))
     )
+    # Listings and days share one window per station. It runs over a range of dates, so it includes a day's own listing.
     matched = days.unionByName(listings, allowMissingColumns=True).selectExpr(
         "*", "last(listing) IGNORE NULLS OVER (PARTITION BY station ORDER BY date) AS in_force"
     )

@@ -121,26 +121,36 @@ def station_profile_clusters(
     Writes ``station_clusters``: each cluster's centre and size. Returns each station's ``profile``,
     its ``cluster`` and its ``distance`` from that cluster's centre.
     """
-    history = History.read(spark, data_dir, settings)
-    workdays = history.complete().where("day_of_week < 5 AND capacity > 0")
-    sizes = workdays.groupBy("station", "hour", "capacity").agg(*named(readings="count(*)", bikes="sum(available_bikes)"))
-    # Decimals add up alike in any order, so reruns see the very same profiles.
-    hours = history.covered_only(sizes).repartition("station").groupBy("station", "hour")
-    hours = hours.agg(*named(readings="sum(readings)", fill="sum(cast(bikes / capacity AS DECIMAL(38, 18)))"))
-    stations = hours.groupBy("station").agg(
-        *named(
-            by_hour="map_from_entries(collect_list(struct(hour, double(fill) / readings)))",
-            overall="double(sum(fill)) / sum(readings)",
-        )
+    profiles = _workday_profiles(History.read(spark, data_dir, settings))
+    members = materialize(cluster_profiles(profiles, clusters, settings.trees.seed))
+    centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(24)))
+    centres = (
+        members.groupBy("label")
+        .agg(*named(first_station="min(station)", stations="count(*)"), centre.alias("centre"))
+        .selectExpr("row_number() OVER (ORDER BY first_station) - 1 AS cluster", "*")
     )
-    profile = "transform(sequence(0, 23), hour -> coalesce(by_hour[hour], overall)) AS profile"
-    members = materialize(cluster_profiles(stations.selectExpr("station", profile), clusters, settings.trees.seed))
-
-    centre = f"array({', '.join(f'avg(profile[{hour}])' for hour in range(24))})"
-    centres = members.groupBy("label").agg(*named(first_station="min(station)", stations="count(*)", centre=centre))
-    centres = centres.selectExpr("row_number() OVER (ORDER BY first_station) - 1 AS cluster", "*")
     centres = Output(spark, output_dir, "station_clusters").replace("centres", centres)
-    squares = "zip_with(profile, centre, (fill, usual) -> pow(fill - usual, 2))"
-    return members.join(F.broadcast(centres), "label").selectExpr(
-        "station", "profile", "cluster", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    squares = F.zip_with("profile", "centre", lambda fill, usual: (fill - usual) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    members = members.join(F.broadcast(centres), "label")
+    return members.select("station", "profile", "cluster", distance.alias("distance"))
+
+
+def _workday_profiles(history: History) -> DataFrame:
+    """Each station's mean fill for the 24 hours of a workday; its overall mean where an hour has no rows."""
+    workdays = history.complete().where("day_of_week < 5 AND capacity > 0").groupBy("station", "hour", "capacity")
+    sizes = history.covered_only(workdays.agg(*named(readings="count(*)", bikes="sum(available_bikes)")))
+    # Decimals add up alike in any order, so reruns see the very same profiles.
+    return (
+        sizes.repartition("station")
+        .groupBy("station", "hour")
+        .agg(*named(readings="sum(readings)", fill="sum(cast(bikes / capacity AS DECIMAL(38, 18)))"))
+        .groupBy("station")
+        .agg(
+            *named(
+                by_hour="map_from_entries(collect_list(struct(hour, double(fill) / readings)))",
+                overall="double(sum(fill)) / sum(readings)",
+            )
+        )
+        .selectExpr("station", "transform(sequence(0, 23), hour -> coalesce(by_hour[hour], overall)) AS profile")
     )

@@ -41,7 +41,8 @@ months AS (
   GROUP BY ALL)""",
     """
 SELECT months.*, before.mean_bikes AS previous_mean_bikes
-FROM months LEFT JOIN months before ON before.station = months.station AND before.month = months.month - INTERVAL 1 MONTH""",
+FROM months LEFT JOIN months before
+  ON before.station = months.station AND before.month = months.month - INTERVAL 1 MONTH""",
 )
 
 SHORTAGE_HOTSPOTS = with_tables(

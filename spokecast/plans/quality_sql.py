@@ -56,7 +56,8 @@ OUT_OF_SERVICE_DOCKS = with_tables(
     COVERED,
     """
 gaps AS (
-  SELECT station, greatest(bike_stands::BIGINT - available_bikes - available_bike_stands, 0) AS missing FROM complete)""",
+  SELECT station, greatest(bike_stands::BIGINT - available_bikes - available_bike_stands, 0) AS missing
+  FROM complete)""",
     """
 SELECT scope, station, count(*) AS readings, count(*) FILTER (missing > 0) AS affected,
        affected / readings AS affected_share, avg(missing) AS mean_missing, max(missing) AS max_missing

@@ -80,15 +80,7 @@ def threshold_recalibration(
     """
     history = History.read(spark, data_dir, settings)
     months = materialize(baseline.slot_totals(history, None, _month_number("date").alias("period")))
-    # A slot's running totals hold from the month after they change until they change again.
-    so_far = f"OVER (PARTITION BY {', '.join(SLOT)} ORDER BY period)"
-    running = months.select(
-        "period",
-        F.coalesce(F.expr(f"lead(period) {so_far}"), _month_number(history.last_date_sql)).alias("until"),
-        *named(**{total: f"sum({total}) {so_far}" for total in ("readings", "bike_shortages", "dock_shortages")}),
-    )
-    train_scores = baseline.own_scores(running.where("period < until"), "period", "until")
-    train_scores = train_scores.withColumn("period", F.expr("explode(sequence(period + 1, until))"))
+    train_scores = _scores_before_each_month(months, _month_number(history.last_date_sql))
     first_day = F.expr("make_date(int(period div 12), period % 12 + 1, 1) AS month")
     thresholds = exact_thresholds(train_scores, ["period", "target"], settings).select(first_day, "target", *THRESHOLDS)
     thresholds = Output(spark, output_dir, "monthly_thresholds").replace("thresholds", thresholds)
@@ -143,5 +135,20 @@ def _test_scores(history: History, fitted: Lookup) -> DataFrame:
     return fitted.onto(history.complete("test")).select("station", outcome)
 
 
+def _scores_before_each_month(months: DataFrame, last_month: Column) -> DataFrame:
+    """For each month as ``period``, the weighted scores of all the readings before it.
+
+    A slot's running totals hold from the month after they change until they change again.
+    """
+    so_far = f"OVER (PARTITION BY {', '.join(SLOT)} ORDER BY period)"
+    running = months.select(
+        "period",
+        F.coalesce(F.expr(f"lead(period) {so_far}"), last_month).alias("until"),
+        *named(**{total: f"sum({total}) {so_far}" for total in ("readings", "bike_shortages", "dock_shortages")}),
+    )
+    scores = baseline.own_scores(running.where("period < until"), "period", "until")
+    return scores.withColumn("period", F.expr("explode(sequence(period + 1, until))"))
+
+
 def _month_number(date: str) -> Column:
     return F.expr(f"12 * year({date}) + month({date}) - 1")

@@ -53,7 +53,8 @@ schemes AS (
   SELECT *, unnest(['safe', 'uncertain', 'high_risk']) AS state, unnest([0, 1, 2]) AS cuts_reached
   FROM (SELECT 'quantile' AS scheme, * FROM thresholds UNION ALL SELECT 'fixed', target, 0.33, 0.66 FROM thresholds)),
 placed AS (
-  SELECT *, (probability >= uncertain_threshold)::INT + (probability >= high_risk_threshold)::INT = cuts_reached AS is_in
+  SELECT *,
+    (probability >= uncertain_threshold)::INT + (probability >= high_risk_threshold)::INT = cuts_reached AS is_in
   FROM tests JOIN schemes USING (target))""",
     """
 SELECT target, scheme, state, count(*) FILTER (is_in) AS test_rows, avg(is_in::INT) AS row_share,
@@ -64,7 +65,8 @@ FROM placed GROUP BY ALL""",
 MONTHLY_THRESHOLDS = with_tables(
     MODEL_ROWS,
     """
-monthly AS (SELECT target, station, day_of_week, hour, shortage, date_trunc('month', date)::DATE AS own_month FROM outcomes),
+monthly AS (
+  SELECT target, station, day_of_week, hour, shortage, date_trunc('month', date)::DATE AS own_month FROM outcomes),
 scored AS (
   SELECT month, own_month, target, shortage,
          coalesce(sum(known) OVER cell / count(known) OVER cell, sum(known) OVER station / count(known) OVER station,

@@ -35,7 +35,8 @@ def request_validation(
 def day_feature_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Expand each requested day of a covered station into the 24 feature rows that the models score."""
     stations = with_station_codes(History.read(spark, data_dir, settings).capacities())
-    wanted = read_table(spark, data_dir, "forecast_requests").select("station", clock.parse_date("date_text").alias("date"))
+    logged = read_table(spark, data_dir, "forecast_requests")
+    wanted = logged.select("station", clock.parse_date("date_text").alias("date"))
     grid = requests.hourly_features(wanted.dropna().distinct().join(stations, "station"))
     return grid.select("station", "date", "hour", "station_code", "day_of_week", "weekend", "holiday", "capacity")
 

@@ -66,7 +66,8 @@ cards AS (
               WHEN probability >= uncertain_threshold THEN ['uncertain', 'Incertain']
               ELSE ['safe', 'Tranquille'] END AS card
   FROM asked
-  LEFT JOIN (SELECT target, station, day_of_week, hour, sum(shortage) / count(*) AS share FROM outcomes GROUP BY ALL) cell
+  LEFT JOIN (SELECT target, station, day_of_week, hour, sum(shortage) / count(*) AS share
+             FROM outcomes GROUP BY ALL) cell
     USING (target, station, day_of_week, hour)
   LEFT JOIN (SELECT target, station, sum(shortage) / count(*) AS share FROM outcomes GROUP BY ALL) own
     USING (target, station)

@@ -31,7 +31,8 @@ def feed_records(pages: str) -> str:
     """Tables ``parsed`` and ``records`` of a table of feed responses."""
     return f"""
 parsed AS (
-  SELECT *, CASE WHEN json_type(document, '$.results') = 'ARRAY' THEN json_extract(document, '$.results[*]') END AS results
+  SELECT *, CASE WHEN json_type(document, '$.results') = 'ARRAY'
+                 THEN json_extract(document, '$.results[*]') END AS results
   FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS document FROM {pages})),
 records AS (
   SELECT page_id, fetched_at, place, record, (record ->> 'number')::BIGINT AS number,

@@ -1,14 +1,12 @@
 """Jobs that follow each station through time: the live signal that calendar features lack."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.functions import clock
 from spokecast.functions.clock import HOUR
-from spokecast.functions.columns import named, per_target
-from spokecast.operators import baseline, timeline
+from spokecast.functions.columns import named
+from spokecast.operators import baseline, markov, timeline
 from spokecast.operators.baseline import SLOT
 from spokecast.operators.history import COMPLETE, History, read_observations
 from spokecast.operators.lookup import Lookup
@@ -25,29 +23,17 @@ def hourly_last_known_grid(
 ) -> DataFrame:
     """Turn each covered station's irregular readings into its last known one at every whole UTC hour.
 
-    Writes ``hourly_series``, partitioned by UTC date. A station is reduced to one reading per hour
-    before it is put in order, so the calendar bounds its window however often it reports.
+    Writes ``hourly_series``, partitioned by UTC date. A reading is carried forward however old it gets,
+    and ``age_seconds`` tells how old that is.
     """
-    history = History.read(spark, data_dir, settings)
-    next_hour = f"-floor(unix_seconds(timestamp_micros(-unix_micros(last_update))) / {HOUR})"
-    latest = history.complete().groupBy("station", *named(first_hour=next_hour)).agg(*named(reading=LATEST_READING))
-    last_hour = (
-        "coalesce(lead(first_hour) OVER (PARTITION BY station ORDER BY first_hour) - 1, "
-        f"floor(unix_seconds(reading.last_update) / {HOUR}))"
-    )
-    grid = (
-        history.covered_only(latest)
-        .selectExpr("*", f"{last_hour} AS last_hour")
-        .where("first_hour <= last_hour")
-        .selectExpr("station", "reading", "explode(sequence(first_hour, last_hour)) AS hour")
-        .selectExpr(
-            "station",
-            f"timestamp_seconds(hour * {HOUR}) AS hour_start",
-            "reading.last_update",
-            "reading.capacity AS bike_stands",
-            *(f"reading.{count}" for count in TARGETS),
-        )
-        .withColumns({"age_seconds": clock.seconds_between("last_update", "hour_start"), "date": clock.utc_date("hour_start")})
+    grid = timeline.hourly_last_known(History.read(spark, data_dir, settings)).select(
+        "station",
+        "hour_start",
+        "reading.last_update",
+        *named(bike_stands="reading.capacity"),
+        *(f"reading.{count}" for count in TARGETS),
+        clock.seconds_between("reading.last_update", "hour_start").alias("age_seconds"),
+        clock.utc_date("hour_start").alias("date"),
     )
     output = Output(spark, output_dir, "hourly_series")
     with output.publish() as version:
@@ -69,13 +55,14 @@ def last_reading_vs_baseline(spark: SparkSession, data_dir: str, settings: Setti
     return (
         timeline.bikes_earlier(tests, recent.where("(last_update < needed_from) IS NOT TRUE"), LEAD_HOURS)
         .where("known_at IS NOT NULL")
+        .selectExpr("*", f"(unix_micros(last_update) - unix_micros(known_at)) / {HOUR}e6 AS age_hours")
         .groupBy("lead_hours")
         .agg(
             *named(
                 test_rows="sum(copies)",
                 carried_mae="sum(copies * abs(double(available_bikes) - last_bikes)) / sum(copies)",
                 baseline_mae="sum(copies * abs(available_bikes - mean_bikes)) / sum(copies)",
-                mean_age_hours=f"sum((unix_micros(last_update) - unix_micros(known_at)) / {HOUR}e6 * copies) / sum(copies)",
+                mean_age_hours="sum(copies * age_hours) / sum(copies)",
             )
         )
     )
@@ -106,30 +93,12 @@ def shortage_outlook(spark: SparkSession, data_dir: str, settings: Settings = DE
         f"CASE WHEN reading.available_bikes <= {settings.shortage_count} THEN 0 "
         f"WHEN reading.available_bike_stands <= {settings.shortage_count} THEN 1 ELSE 2 END"
     )
-    in_time = "OVER (PARTITION BY station ORDER BY hour_number)"
-    steps = (
-        history.covered_only(latest.agg(*named(reading=LATEST_READING)))
-        .selectExpr("station", "hour_number", f"{state} AS state")
-        .selectExpr("*", f"if(lead(hour_number) {in_time} = hour_number + 1, lead(state) {in_time}, NULL) AS next_state")
-    )
-    states = range(len(STATION_STATES))
-    chances = {
-        f"from_{a}_to_{b}": f"coalesce(avg(int(next_state = {b})) FILTER (WHERE state = {a}), {float(a == b)}D)"
-        for a, b in product(states, states)
-    }
-    chains = steps.groupBy("station").agg(*named(last_hour="max(hour_number)", state="max_by(state, hour_number)", **chances))
-
-    start = f"array({', '.join(f'double(state = {a})' for a in states)})"
-    step = ", ".join(" + ".join(f"path[hour - 1][{a}] * from_{a}_to_{b}" for a in states) for b in states)
-    path = f"aggregate(sequence(1, {hours}), array({start}), (path, hour) -> concat(path, array(array({step}))))"
-    return (
-        chains.selectExpr("station", "last_hour", "state", f"posexplode({path}) AS (hours_ahead, chance)")
-        .where("hours_ahead > 0")
-        .selectExpr(
-            "station",
-            "hours_ahead",
-            f"timestamp_seconds(last_hour * {HOUR}) AS from_hour",
-            f"array{STATION_STATES}[state] AS from_state",
-            *(f"chance[{index}] AS p_{name}" for index, name in enumerate(STATION_STATES)),
-        )
+    states = history.covered_only(latest.agg(*named(reading=LATEST_READING))).select("*", *named(state=state))
+    chains = markov.fit_chains(states, len(STATION_STATES))
+    return markov.propagate(chains, len(STATION_STATES), hours).selectExpr(
+        "station",
+        "hours_ahead",
+        f"timestamp_seconds(last_hour * {HOUR}) AS from_hour",
+        f"array{STATION_STATES}[state] AS from_state",
+        *(f"chances[{index}] AS p_{name}" for index, name in enumerate(STATION_STATES)),
     )

@@ -41,13 +41,15 @@ points AS (
   FROM complete GROUP BY station, last_update),
 marked AS (
   SELECT *, lead(last_update) OVER series AS next_update,
-         (lag(short) OVER series AND last_update <= lag(last_update) OVER series + INTERVAL 2 HOUR) IS NOT TRUE AS starts
+         (lag(short) OVER series AND last_update <= lag(last_update) OVER series + INTERVAL 2 HOUR)
+           IS NOT TRUE AS starts
   FROM points WINDOW series AS (PARTITION BY station, target ORDER BY last_update))""",
     """
 SELECT station, target, min(last_update) AS started_at, max(last_update) AS ended_at, count(*) AS points,
        CASE WHEN max(next_update) > ended_at AND max(next_update) <= ended_at + INTERVAL 2 HOUR
             THEN max(next_update) END AS recovered_at
-FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY station, target ORDER BY last_update) AS episode FROM marked WHERE short)
+FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY station, target ORDER BY last_update) AS episode
+      FROM marked WHERE short)
 GROUP BY station, target, episode""",
 )
 
@@ -65,7 +67,8 @@ moves AS (
          count(*) / sum(count(*)) OVER (PARTITION BY a.station, a.state) AS share
   FROM hours a JOIN hours b ON a.station = b.station AND b.hour_start = a.hour_start + INTERVAL 1 HOUR
   GROUP BY a.station, a.state, b.state),
-starts AS (SELECT station, max(hour_start) AS from_hour, arg_max(state, hour_start) AS from_state FROM hours GROUP BY ALL),
+starts AS (
+  SELECT station, max(hour_start) AS from_hour, arg_max(state, hour_start) AS from_state FROM hours GROUP BY ALL),
 walk AS (
   SELECT station, 0 AS hours_ahead, from_state AS state, 1::DOUBLE AS chance FROM starts
   UNION ALL

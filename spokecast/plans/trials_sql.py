@@ -4,7 +4,9 @@ from spokecast.plans.shared_sql import FORECASTS, with_tables
 
 _BIKES = "bikes AS (FROM tests WHERE target = 'available_bikes')"
 
-HOLDOUT = with_tables(FORECASTS, _BIKES, "SELECT station, last_update, available_bikes, predicted AS baseline FROM bikes")
+HOLDOUT = with_tables(
+    FORECASTS, _BIKES, "SELECT station, last_update, available_bikes, predicted AS baseline FROM bikes"
+)
 
 HOLDOUT_WITH_SEASON = with_tables(
     FORECASTS,
@@ -36,7 +38,9 @@ FROM bikes""",
 HOLDOUT_WITH_LAST_READING = with_tables(
     FORECASTS,
     _BIKES,
-    "known AS (SELECT station, last_update AS known_at, min(available_bikes) AS last_bikes FROM model_rows GROUP BY ALL)",
+    """
+known AS (
+  SELECT station, last_update AS known_at, min(available_bikes) AS last_bikes FROM model_rows GROUP BY ALL)""",
     """
 SELECT bikes.station, last_update, available_bikes, last_bikes,
        (epoch_us(last_update) - epoch_us(known_at)) // 1000000 AS age_seconds, predicted AS baseline

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokecast.session import side_by_side
 from spokecast.sources import folders
 from spokecast.sources.workspace import output_folder
 
@@ -116,6 +117,12 @@ class Output:
         """Whether the newest published version was made from these inputs."""
         return any(version.made_from == inputs for version in self.versions()[-1:])
 
+    def apply_files(self, new_rows: DataFrame, table: str, updated: DataFrame) -> DataFrame:
+        """Publish a table that now takes in the dated files of ``new_rows``, and return it as stored."""
+        with self.publish("adds") as version:
+            writes = (lambda: version.write(table, updated), lambda: version.record_files(new_rows))
+            return side_by_side(self.spark, *writes)[0]
+
     def applied_files(self) -> DataFrame:
         """Each ``file_name`` that a version in force has recorded."""
         return self.read("applied_files", "file_name STRING").distinct()

@@ -144,7 +144,8 @@ def _written_time(chance: random.Random, around: datetime) -> str:
 
 def _poll_files(chance: random.Random):
     fields = ["20"] * 12 + ["20.0", "", "-1", "2.5", "many", " 3", "99999999999"]
-    damaged = [HEADER, "", "1,2,3", "1,2,3,4,2023-02-30T10:00:00Z", "1,2,3,4,2023-11-15T10:00:00Z,6", "7,20,19,1,2023-1"]
+    damaged = [HEADER, "", "1,2,3", "1,2,3,4,2023-02-30T10:00:00Z"]
+    damaged += ["1,2,3,4,2023-11-15T10:00:00Z,6", "7,20,19,1,2023-1"]
     for file_id in range(40):
         at = START + timedelta(days=DAYS - 2 if file_id else 100, hours=2 * file_id)
         lines = [f"{chance.choice((1, 2, HUGE, ''))},{chance.choice(fields)},9,{file_id % 3}," for _ in range(8)]
@@ -200,7 +201,8 @@ def _requests(chance: random.Random):
 
 
 def _searches(chance: random.Random):
-    terms = ["", " ", None, "é", "ECLUSE", "march", "#7", "#-3", "%", "_", "(", ".", "\\", "œuvre (NORD) (#-3)", "x" * 300]
+    terms = ["", " ", None, "é", "ECLUSE", "march", "#7", "#-3", "%", "_", "(", ".", "\\"]
+    terms += ["œuvre (NORD) (#-3)", "x" * 300]
     return ((search_id, START, chance.choice(terms)) for search_id in range(120))
 
 

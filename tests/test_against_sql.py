@@ -118,20 +118,21 @@ STATEMENTS = {
     monitoring.stream_forecast_monitor: monitoring_sql.DAILY_SCORES,
     answers.stream_answer_requests: answers_sql.REQUEST_ANSWERS,
 }
+# On the awkward tables, every join takes the path that it takes in a very large network.
+BROADCAST_THRESHOLDS = {"sample_dir": "10MB", "awkward_dir": "-1"}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.fixture(scope="module", params=[("sample_dir", "10MB"), ("awkward_dir", "-1")], ids=["sample", "awkward_unbroadcast"])
+@pytest.fixture(scope="module", params=BROADCAST_THRESHOLDS)
 def results(request, spark, configured):
     """A data folder, and the plan and rows that each job gave for it."""
-    tables, broadcast_threshold = request.param
-    data_dir = request.getfixturevalue(tables)
+    data_dir = request.getfixturevalue(request.param)
 
     def run(job):
         result = job(spark, data_dir)
         return physical_plan(result), result.toArrow()
 
-    with configured("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold):
+    with configured("spark.sql.autoBroadcastJoinThreshold", BROADCAST_THRESHOLDS[request.param]):
         return data_dir, run_together(run, STATEMENTS)
 
 

@@ -11,12 +11,12 @@ from spokecast.plans import dataset_sql, directory, patterns, risk
 from spokecast.plans.shared_sql import FORECASTS, MODEL_ROWS, with_tables
 from spokecast.sources.outputs import Output
 from tests.compare import assert_same_rows, duckdb_over, frame_of, rows_of
-from tests.network import START, add_rows, reading
+from tests.network import START, add_rows, arrow_rows, reading
 
 
 def test_estimated_thresholds_have_the_right_rank(spark, awkward_dir):
     with duckdb_over(awkward_dir) as database:
-        train = database.sql(with_tables(FORECASTS, "SELECT target, probability FROM forecasts WHERE split = 'train'")).df()
+        train = database.sql(with_tables(FORECASTS, "SELECT * FROM forecasts WHERE split = 'train'")).df()
     estimates = rows_of(risk.approx_risk_thresholds(spark, awkward_dir))
     assert len(estimates) == 2
     for target, train_rows, *thresholds in estimates:
@@ -27,9 +27,10 @@ def test_estimated_thresholds_have_the_right_rank(spark, awkward_dir):
 
 
 def test_profile_clusters_have_settled_and_a_rerun_repeats_them(spark, awkward_dir, output_dir, configured):
-    workdays = "SELECT *, available_bikes / bike_stands AS fill FROM model_rows WHERE day_of_week < 5 AND bike_stands > 0"
+    workdays = "SELECT * FROM model_rows WHERE day_of_week < 5 AND bike_stands > 0"
     with duckdb_over(awkward_dir) as database:
         rows = database.sql(with_tables(MODEL_ROWS, workdays)).df()
+    rows["fill"] = rows.available_bikes / rows.bike_stands
     profiles = rows.pivot_table("fill", "hour", "station").fillna(rows.groupby("station").fill.mean()).T.to_numpy()
 
     result = patterns.station_profile_clusters(spark, awkward_dir, output_dir)
@@ -57,9 +58,8 @@ def test_name_lookup_equals_a_search_through_all_names(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     with duckdb_over(data_dir) as database:
         names = sorted(database.sql(f"SELECT station, station_name FROM ({dataset_sql.GEO_REFERENCE})").fetchall())
-        wanted = database.sql("SELECT DISTINCT name_pattern FROM forecast_requests WHERE name_pattern NOTNULL").fetchall()
     expected = []
-    for (pattern,) in wanted:
+    for pattern in set(arrow_rows(data_dir, "forecast_requests")["name_pattern"].to_pylist()) - {None}:
         try:
             compiled = re.compile(pattern, re.IGNORECASE)
         except re.error:

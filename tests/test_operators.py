@@ -27,7 +27,8 @@ def chance() -> random.Random:
 
 def metres(a: tuple, b: tuple) -> float:
     (lon_a, lat_a), (lon_b, lat_b) = (map(math.radians, point) for point in (a, b))
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    haversine = math.sin((lat_b - lat_a) / 2) ** 2
+    haversine += math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
     return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(haversine))
 
 
@@ -60,8 +61,8 @@ def test_a_salted_lookup_spreads_a_busy_station_over_tasks(spark, without_broadc
     rows = spark.range(0, 8000, numPartitions=16).selectExpr("if(id % 2 = 0, 1, id % 500) AS station")
     lookup = Lookup.measured(spark.range(500).selectExpr("id AS station"), ["station"])
     with configured("spark.sql.adaptive.enabled", "false"):
-        tasks = lookup.onto(rows).withColumn("task", F.spark_partition_id()).where("station = 1").groupBy("task").count()
-        assert max(count for _, count in rows_of(tasks)) <= 2000
+        tasks = lookup.onto(rows).withColumn("task", F.spark_partition_id()).where("station = 1").groupBy("task")
+        assert max(count for _, count in rows_of(tasks.count())) <= 2000
 
 
 def test_positions_run_on_across_ranges(spark, configured, chance):
@@ -88,7 +89,9 @@ def test_thresholds_equal_quantiles_of_the_unweighted_rows(spark, chance):
 
 
 def test_estimated_thresholds_keep_their_rank_error(spark):
-    scores = spark.range(300_000).selectExpr("'all' AS name", "pow(rand(1), 3) AS probability", "1 + id % 4 AS readings")
+    scores = spark.range(300_000).selectExpr(
+        "'all' AS name", "pow(rand(1), 3) AS probability", "1 + id % 4 AS readings"
+    )
     table = scores.toArrow()
     values = np.repeat(table["probability"].to_numpy(), table["readings"].to_numpy())
     [(_, readings, *estimates)] = rows_of(quantiles.estimated_thresholds(scores, ["name"], DEFAULTS))
@@ -106,7 +109,8 @@ def test_risk_metrics_equal_their_definitions(spark, chance):
         pairs = [(a > b) + (a == b) / 2 for (a, short), (b, other) in product(own, own) if short and not other]
         brier = np.mean([(p - short) ** 2 for p, short in own])
         log_loss = np.mean([-math.log(p if short else 1 - p) for p, short in own])
-        expected.append((name, len(own), sum(short for _, short in own), brier, log_loss, np.mean(pairs) if pairs else None))
+        auc = np.mean(pairs) if pairs else None
+        expected.append((name, len(own), sum(short for _, short in own), brier, log_loss, auc))
     rows = spark.createDataFrame(scores, "name STRING, probability DOUBLE, shortage BOOLEAN")
     assert_same_rows(metrics.risk_metrics(rows, ["name"], DEFAULTS), expected)
 
@@ -150,7 +154,8 @@ def test_spells_are_stitched_across_slices(spark, chance, slice_seconds):
 
 def test_neighbour_counts_equal_those_of_all_pairs(spark, chance):
     sites = [(*position, site, 1 + site % 3) for site, position in enumerate(scattered_positions(chance, 900))]
-    found = spatial.neighbourhoods(spark.createDataFrame(sites, "lon DOUBLE, lat DOUBLE, site INT, stations INT"), 300.0)
+    table = spark.createDataFrame(sites, "lon DOUBLE, lat DOUBLE, site INT, stations INT")
+    found = spatial.neighbourhoods(table, 300.0)
     expected = [(*a[:2], sum(b[3] for b in sites if metres(a[:2], b[:2]) <= 300)) for a in sites]
     assert_same_rows(found.select("lon", "lat", "stations_near"), expected)
 
@@ -180,9 +185,11 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, chance):
 
 
 def test_name_patterns_match_as_in_python(spark):
-    names = ["GARE DU NORD", "Gare", "ÉCLUSE", "ecluse 12", "PARC (SUD)", "A.B", "AXB", "COULEUR", "COLOR", "", " Q|R", None]
-    patterns = ["gare", "^gare$", "écluse", "[eé]cluse", "a.b", r"a\.b", r"\(sud\)", "(sud)", "nord|sud", "cou?l(eu|o)r"]
-    patterns += ["", ".*", r"\d{2}", r"\bdu\b", "x{0}gare", "(?:zz)*parc", "gar+e du n", r"q\|r", "zz|", "[|]", "(?!g)are"]
+    names = ["GARE DU NORD", "Gare", "ÉCLUSE", "ecluse 12", "PARC (SUD)", "A.B", "AXB"]
+    names += ["COULEUR", "COLOR", "", " Q|R", None]
+    patterns = ["gare", "^gare$", "écluse", "[eé]cluse", "a.b", r"a\.b", r"\(sud\)", "(sud)"]
+    patterns += ["nord|sud", "cou?l(eu|o)r", r"q\|r", "zz|", "[|]", "(?!g)are"]
+    patterns += ["", ".*", r"\d{2}", r"\bdu\b", "x{0}gare", "(?:zz)*parc", "gar+e du n"]
     patterns += ["gare du nord et plus loin", "[^a-z ]", r"\x47are", "(", "[a", "*a", "a{2,1}", "\\"]
     expected = []
     for pattern, (station, name) in product(patterns, enumerate(names)):

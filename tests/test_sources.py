@@ -30,7 +30,8 @@ def test_a_dataset_is_built_straight_from_csv_files(spark, data_dir):
     land(
         data_dir,
         {
-            "readings/13-07-2024.csv": poll_text("1,19,17.0,2,2024-07-13T22:50:00+00:00", "2,9,1,8,2024-07-13T08:00:00Z"),
+            "readings/13-07-2024.csv": poll_text("1,19,17.0,2,2024-07-13T22:50:00+00:00"),
+            "readings/14-07-2024.csv": poll_text("2,9,1,8,2024-07-14T08:00:00Z"),
             "readings/15-07-2024.csv": poll_text("1,19,,3,2024-07-15T06:00:00+00:00"),
             "readings/notes.txt": "not a table",
             "station_snapshots/31-07-2024.csv": header + '1,OLD NAME,,"(1.0, 43.0)",19,OPEN\n',

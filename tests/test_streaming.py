@@ -11,7 +11,16 @@ from spokecast import Settings
 from spokecast.operators.polls import read_history
 from spokecast.plans.collection_sql import MERGED_READINGS
 from spokecast.sources.outputs import Output
-from spokecast.streaming import answers, answers_sql, ingest, ingest_sql, monitoring, monitoring_sql, stations, stations_sql
+from spokecast.streaming import (
+    answers,
+    answers_sql,
+    ingest,
+    ingest_sql,
+    monitoring,
+    monitoring_sql,
+    stations,
+    stations_sql,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.network import BUSY, DAYS, START, add_rows, arrow_rows, poll_text, reading, response, utc
 
@@ -27,10 +36,11 @@ STREAMS = [
 ]
 
 
-@pytest.mark.parametrize(("job", "table", "output", "statement"), STREAMS, ids=[case[2] for case in STREAMS])
+@pytest.mark.parametrize("stream", STREAMS, ids=[case[2] for case in STREAMS])
 def test_restarts_and_late_rows_lose_and_double_nothing(
-    spark, awkward_dir, data_dir, output_dir, stop_before_publishing, stop_after_publishing, job, table, output, statement
+    spark, awkward_dir, data_dir, output_dir, stop_before_publishing, stop_after_publishing, stream
 ):
+    job, table, output, statement = stream
     if table == "forecast_requests":
         add_rows(data_dir, "readings", arrow_rows(awkward_dir, "readings"))
     rows = arrow_rows(awkward_dir, table)
@@ -63,7 +73,7 @@ def test_late_readings_split_and_remove_gaps(spark, data_dir, output_dir):
     assert gap_hours_after(-2000, 2100) == [2000, 2000]
 
 
-def test_the_monitor_keeps_its_baseline_frozen_and_scores_late_rows_on_their_date(spark, awkward_dir, data_dir, output_dir):
+def test_the_monitor_scores_late_rows_on_their_date_with_a_frozen_baseline(spark, awkward_dir, data_dir, output_dir):
     def readings_per_date() -> dict:
         scores = monitoring.stream_forecast_monitor(spark, data_dir, output_dir)
         return dict(rows_of(scores.where("target = 'available_bikes'").select("date", "readings")))
@@ -98,8 +108,9 @@ def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, data_dir, out
             time.sleep(0.2)
 
     add_rows(data_dir, "poll_files", [])
+    continuous = Settings(stream_interval="1 second")
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(ingest.stream_ingest_polls, spark, data_dir, output_dir, Settings(stream_interval="1 second"))
+        running = pool.submit(ingest.stream_ingest_polls, spark, data_dir, output_dir, continuous)
         try:
             land_and_wait(1)
             land_and_wait(2)

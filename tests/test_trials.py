@@ -17,7 +17,10 @@ TRIALS = {
         trials_sql.HOLDOUT_WITH_WEATHER,
         {f"predicted_{name}": 1.3 for name in ("base", "temperature", "precipitation", "rain")},
     ),
-    trials.school_break_feature_trial: (trials_sql.HOLDOUT_WITH_BREAKS, {"predicted_base": 1.2, "predicted_school": 1.2}),
+    trials.school_break_feature_trial: (
+        trials_sql.HOLDOUT_WITH_BREAKS,
+        {"predicted_base": 1.2, "predicted_school": 1.2},
+    ),
     trials.mean_feature_trial: (trials_sql.HOLDOUT, {"predicted": 1.1}),
     trials.random_forest_trial: (trials_sql.HOLDOUT, {"predicted": 1.25}),
     trials.last_reading_model: (trials_sql.HOLDOUT_WITH_LAST_READING, {"predicted": 1.1}),
