@@ -2,12 +2,15 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from spokecast.jobs import JOBS
+from spokecast.models.forecaster import Forecaster, RequestRefused
 from spokecast.session import build_session
-from spokecast.settings import DEFAULTS
+from spokecast.settings import DEFAULTS, Settings
+from spokecast.sources.outputs import Output
 
 _FOLDERS = {
     "output_dir": "folder to write to; by default a new one in spark.checkpoint.dir",
@@ -31,17 +34,61 @@ _TREE_SETTINGS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show the start of its result or save all of it."""
-    parser = _parser()
-    options = vars(parser.parse_args(arguments))
-    job = JOBS[options["job"]]
+    """Run one job, or ask the published models for one forecast."""
+    parser = argparse.ArgumentParser("spokecast", description="Bike-share availability analytics on Spark.")
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+    _define_forecast(commands.add_parser("forecast", help="Show the forecast for one station and date."))
+    for name, job in JOBS.items():
+        description = inspect.getdoc(job)
+        _define_job(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+    options = parser.parse_args(arguments)
+    options.run(vars(options))
+
+
+def _define_forecast(command: argparse.ArgumentParser) -> None:
+    command.add_argument("model_dir", help="output folder that holds published models")
+    station = command.add_mutually_exclusive_group(required=True)
+    station.add_argument("--station", type=int, help="the station's number")
+    station.add_argument("--name", help="a regular expression found in the name of exactly one station")
+    command.add_argument("--date", required=True, help="the local date, written yyyy-MM-dd")
+    command.add_argument("--hour", type=int, help="the local hour; by default all 24")
+    command.set_defaults(run=_run_forecast)
+
+
+def _run_forecast(options: dict) -> None:
+    forecaster = Forecaster.load(Output(build_session(), options["model_dir"], "models"))
+    try:
+        forecast = forecaster.ask(options["date"], options["station"], options["name"], options["hour"])
+    except RequestRefused as refusal:
+        if refusal.outcome == "ambiguous_name":
+            refusal.candidates.show(truncate=False)
+        raise SystemExit(f"cannot answer: {refusal.outcome}") from refusal
+    forecast.show(24, truncate=False)
+
+
+def _define_job(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.add_argument("data_dir", help="folder of the input tables")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+    command.add_argument("--save", metavar="DIR", help="write the whole result as Parquet instead")
+    parameters = inspect.signature(job).parameters
+    for folder in filter(parameters.get, _FOLDERS):
+        command.add_argument(_flag(folder), metavar="DIR", help=_FOLDERS[folder])
+    if "settings" in parameters:
+        for defaults, fields in ((DEFAULTS, _SETTINGS), (DEFAULTS.trees, _TREE_SETTINGS)):
+            for field, (kind, meaning) in fields.items():
+                default = getattr(defaults, field)
+                meaning += "" if default is None else f"; by default {default}"
+                command.add_argument(_flag(field), type=kind, default=default, help=meaning)
+    command.set_defaults(run=partial(_run_job, command, job))
+
+
+def _run_job(command: argparse.ArgumentParser, job: Callable, options: dict) -> None:
     keywords = {name: options[name] for name in _FOLDERS if name in options}
-    if "zone" in options:
+    if "settings" in inspect.signature(job).parameters:
         try:
-            trees = replace(DEFAULTS.trees, **{name: options[name] for name in _TREE_SETTINGS})
-            keywords["settings"] = replace(DEFAULTS, trees=trees, **{name: options[name] for name in _SETTINGS})
+            keywords["settings"] = _settings(options)
         except ValueError as problem:
-            parser.error(str(problem))
+            command.error(str(problem))
     result = job(build_session(), options["data_dir"], **keywords)
     if options["save"]:
         result.write.parquet(options["save"])
@@ -49,24 +96,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options["show"], truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("spokecast", description="Bike-share availability analytics on Spark.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="folder of the input tables")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
-        command.add_argument("--save", metavar="DIR", help="write the whole result as Parquet instead")
-        parameters = inspect.signature(job).parameters
-        for folder in filter(parameters.get, _FOLDERS):
-            command.add_argument(_flag(folder), help=_FOLDERS[folder])
-        if "settings" in parameters:
-            for defaults, fields in ((DEFAULTS, _SETTINGS), (DEFAULTS.trees, _TREE_SETTINGS)):
-                for field, (kind, meaning) in fields.items():
-                    default = getattr(defaults, field)
-                    command.add_argument(_flag(field), type=kind, default=default, help=f"{meaning} ({default})")
-    return parser
+def _settings(options: dict) -> Settings:
+    trees = replace(DEFAULTS.trees, **{name: options[name] for name in _TREE_SETTINGS})
+    return replace(DEFAULTS, trees=trees, **{name: options[name] for name in _SETTINGS})
 
 
 def _flag(name: str) -> str:

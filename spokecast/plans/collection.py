@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spokecast.functions import clock
 from spokecast.functions.columns import named
 from spokecast.operators import feed, polls
+from spokecast.operators.arrivals import not_yet_handled
 from spokecast.session import side_by_side
 from spokecast.sources.landed import CSV_DIALECT, CSV_WRITING
 from spokecast.sources.outputs import Output
@@ -24,8 +25,7 @@ def collect_readings(spark: SparkSession, data_dir: str, output_dir: str | None
     snapshot rows, repeats included.
     """
     output = Output(spark, output_dir, "polls")
-    handled = output.read("pages", "page_id BIGINT")
-    pages = read_table(spark, data_dir, "poll_pages").join(handled, "page_id", "left_anti")
+    pages = not_yet_handled(read_table(spark, data_dir, "poll_pages"), ["page_id"], output, "pages")
     parsed, found = materialize_measured(feed.parse_pages(pages, READING_VALUES), pages="count(*)")
     if found["pages"]:
         records = feed.polled_records(parsed)

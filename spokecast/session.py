@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 _DEFAULT_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs share many stages, whose generated code then stays compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column operation doubles the time to build a plan.

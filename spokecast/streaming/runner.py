@@ -45,10 +45,13 @@ def keep_upserted(
     ``finish`` can add columns that depend on the whole table.
     """
 
+    def stored() -> DataFrame:
+        return output.read_latest("current", aggregate.schema)
+
     def upsert(changed: DataFrame) -> None:
         changed = materialize(changed)
-        unchanged = output.read_latest("current", aggregate.schema).join(changed, list(keys), "left_anti")
+        unchanged = stored().join(changed, list(keys), "left_anti")
         output.replace("current", finish(changed.unionByName(unchanged)))
 
     run_stream(aggregate, output, upsert, settings)
-    return output.read_latest("current", finish(output.read_latest("current", aggregate.schema)).schema)
+    return output.latest().read("current") if output.versions() else finish(stored())
