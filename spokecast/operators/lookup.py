@@ -25,8 +25,8 @@ class Lookup:
 
     Attributes:
         size: Upper bound on the table's bytes.
-        loads: The number of ``readings`` per value of the first key. Without it,
-            the rows to be joined are counted when the need arises.
+        loads: The number of ``readings`` per value of the first key. Without it, the rows to be
+            joined are counted when the need arises.
     """
 
     table: DataFrame
@@ -67,13 +67,12 @@ class Lookup:
         loads = rows.groupBy(key).agg(*named(readings="count(*)")) if self.loads is None else self.loads
         busy = F.broadcast(_busy_keys(loads, key))
         # Salting by input partition is repeatable after a lost executor and also splits exact copies.
-        salted = rows.join(busy, key, "left").withColumn(
-            "_salt", F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
-        )
-        copies = self.table.join(busy, key, "left").withColumn(
-            "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-        )
-        return salted.drop("_salts").join(copies.drop("_salts"), [*self.keys, "_salt"], how).drop("_salt")
+        # Rows with a null key match nothing, so any salt will do for them.
+        salt = F.expr(f"if({key} IS NULL, spark_partition_id(), pmod(spark_partition_id(), coalesce(_salts, 1)))")
+        every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+        salted = rows.join(busy, key, "left").withColumn("_salt", salt).drop("_salts")
+        copies = self.table.join(busy, key, "left").withColumn("_salt", every_salt).drop("_salts")
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
     def onto_summary(self, summary: DataFrame, how: str = "inner") -> DataFrame:
         """Join onto an aggregate with few rows per station, which needs no salt."""

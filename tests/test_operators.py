@@ -57,12 +57,14 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, configured):
         assert not lookup.fits_broadcast
 
 
-def test_a_salted_lookup_spreads_a_busy_station_over_tasks(spark, without_broadcasts, configured):
-    rows = spark.range(0, 8000, numPartitions=16).selectExpr("if(id % 2 = 0, 1, id % 500) AS station")
+@pytest.mark.parametrize("busy", ["1", "NULL"])
+def test_a_salted_lookup_spreads_a_busy_key_over_tasks(spark, without_broadcasts, configured, busy):
+    rows = spark.range(0, 8000, numPartitions=16).selectExpr(f"if(id % 2 = 0, {busy}, id % 500) AS station")
     lookup = Lookup.measured(spark.range(500).selectExpr("id AS station"), ["station"])
     with configured("spark.sql.adaptive.enabled", "false"):
-        tasks = lookup.onto(rows).withColumn("task", F.spark_partition_id()).where("station = 1").groupBy("task")
-        assert max(count for _, count in rows_of(tasks.count())) <= 2000
+        joined = lookup.onto(rows, "left").withColumn("task", F.spark_partition_id())
+        tasks = joined.where(f"station <=> {busy}").groupBy("task").count()
+        assert max(count for _, count in rows_of(tasks)) <= 2000
 
 
 def test_positions_run_on_across_ranges(spark, configured, chance):
