@@ -35,7 +35,9 @@ def holiday_flag(date: str) -> Column:
     """1 on a public holiday, else 0."""
     month_days = ", ".join(str(100 * month + day) for month, day in FIXED_HOLIDAYS.values())
     fixed = F.expr(f"100 * month({date}) + day({date}) IN ({month_days})")
-    moving = F.datediff(date, easter_sunday(f"year({date})")).isin(*EASTER_HOLIDAYS.values())
+    after_easter = F.datediff(date, easter_sunday(f"year({date})"))
+    # The moving holidays fall between March and June, so other dates can skip the search for Easter.
+    moving = F.month(date).between(3, 6) & after_easter.isin(*EASTER_HOLIDAYS.values())
     return (fixed | moving).cast("int")
 
 
