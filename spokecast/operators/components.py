@@ -1,13 +1,15 @@
 """Connected components by alternating star contractions.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
-grows with the logarithm of a chain's length, and no node's neighbours are ever gathered in a list.
+grows with the logarithm of a chain's length. No node's neighbours are ever gathered in a list, and
+the links of a hub are spread over tasks.
 """
 
 from pyspark.sql import DataFrame
 
 from spokecast.functions.columns import named
-from spokecast.sources.workspace import materialize
+from spokecast.operators.lookup import Lookup
+from spokecast.sources.workspace import materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,31 +17,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves, and so nodes without any neighbour, have no row.
     """
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
-    links = materialize(links)
-    while not _all_stars(links):
-        links = materialize(_join_smaller_neighbours(_join_larger_neighbours(links)))
-    return links
+    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    while True:
+        links, measures = materialize_measured(links.distinct(), links="count(*)")
+        if _all_stars(links):
+            return links
+        links = _contract(links, measures["links"])
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(*named(least="min(root)"))
-
+def _contract(links: DataFrame, count: int) -> DataFrame:
+    """Point each node's larger neighbours at the least node around it, then its smaller ones and itself."""
+    around = _least_neighbours(links)
+    as_root = Lookup.counted(around.selectExpr("node AS root", "least"), ["root"], count)
+    lowered = as_root.onto(links, "left").selectExpr("node", "coalesce(least, root) AS root")
+    as_node = Lookup.counted(_least_neighbours(lowered).drop("readings"), ["node"], count, loads=around)
+    return as_node.onto(lowered).selectExpr("if(root = least, node, root) AS node", "least AS root")
 
-def _join_larger_neighbours(links: DataFrame) -> DataFrame:
-    """Point every node's larger neighbours at the least node around it."""
-    least = _least_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
-
-def _join_smaller_neighbours(links: DataFrame) -> DataFrame:
-    """Point every node, and its smaller neighbours, at the least of them."""
-    joined = links.join(_least_neighbours(links), "node")
-    return joined.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(*named(least="min(root)", readings="count(*)"))
 
 
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node either has exactly one root or is one."""
     ends = links.selectExpr("stack(2, node, false, root, true) AS (id, is_root)")
     degrees = ends.groupBy("id").agg(*named(roots="count_if(NOT is_root)", is_root="bool_or(is_root)"))
-    return degrees.where("roots + int(is_root) > 1").isEmpty()
+    return degrees.where("roots + int(is_root) > 1").count() == 0

@@ -1,12 +1,12 @@
-"""Joining a per-station table onto rows of which one station may hold a large share."""
+"""Joining a keyed table onto rows of which one key, such as a station, may hold a large share."""
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from spokecast.functions.columns import named
 from spokecast.sources.workspace import materialize, materialize_measured
@@ -18,7 +18,7 @@ _SLICES_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that is unique on ``keys`` and whose size is known.
+    """A table with one row, or a few, per value of ``keys``, and whose size is known.
 
     It is broadcast only while that size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
     it, the join shuffles, and rows with a busy first key, usually a station, are salted over many tasks.
@@ -50,6 +50,10 @@ class Lookup:
         """For a table of fixed-width columns that is known to have at most ``rows`` rows."""
         return cls(table, keys, rows * _row_bytes(table), loads)
 
+    def weighed(self, by: str = "load") -> "Lookup":
+        """For a table with a column that tells how many rows will be joined to each of its own."""
+        return replace(self, loads=self.table.select(self.keys[0], F.col(by).alias("readings")))
+
     @property
     def fits_broadcast(self) -> bool:
         return self.size <= _broadcast_limit(self.table.sparkSession)
@@ -60,7 +64,7 @@ class Lookup:
         return F.broadcast(self.table) if self.fits_broadcast else self.table
 
     def onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join onto raw rows; ``how`` is "inner", "left" or "left_semi"."""
+        """Join onto raw rows; ``how`` is "inner", "left", "left_semi" or "left_anti"."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         key = self.keys[0]
@@ -91,17 +95,23 @@ def _row_bytes(table: DataFrame) -> int:
 
 
 def _total_bytes(table: DataFrame) -> str:
-    """An aggregate for the size of a table of numbers, texts and arrays of numeric records."""
-    row_bytes = [f"{_row_bytes(table)}L"]
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes.append(f"coalesce(octet_length({field.name}), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            record_bytes = _FIELD_BYTES * (len(field.dataType.elementType) + 2)
-            row_bytes.append(f"coalesce(array_size({field.name}), 0) * {record_bytes}")
+    """An aggregate for the size of a table."""
+    row_bytes = [f"{_FIELD_BYTES}L", *(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)]
     return f"coalesce(sum({' + '.join(row_bytes)}), 0)"
 
 
+def _value_bytes(value: str, kind: DataType) -> str:
+    parts = [f"{_FIELD_BYTES}L"]
+    if isinstance(kind, StringType | BinaryType):
+        parts.append(f"coalesce(octet_length({value}), 0)")
+    elif isinstance(kind, StructType):
+        parts.extend(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        item_bytes = f"{_FIELD_BYTES} + {_value_bytes('item', kind.elementType)}"
+        parts.append(f"coalesce(aggregate({value}, 0L, (total, item) -> total + {item_bytes}), 0)")
+    return " + ".join(parts)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

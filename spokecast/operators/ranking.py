@@ -1,4 +1,8 @@
-"""Positions in a global order, without bringing all rows into one task."""
+"""Positions and running totals in a global order, without bringing all rows into one task.
+
+Rows are cut into ranges that are added up separately. A checkpoint pins the sampled range bounds,
+so a retried task cannot see different ones.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -8,22 +12,45 @@ from pyspark.sql import functions as F
 
 from spokecast.sources.workspace import materialize
 
+Order = Sequence[Column | str]
+
 
-def with_rows_before(rows: DataFrame, order: Sequence[Column | str], name: str, weight: str = "1") -> DataFrame:
-    """Add the int column ``name``: the total ``weight`` of the rows that sort before each row.
+def with_total_before(rows: DataFrame, order: Order, name: str, weight: str = "1") -> DataFrame:
+    """Add the long column ``name``: the total ``weight`` of the rows that sort before each row.
 
-    ``order`` must tell all rows apart. The rows are cut into ranges that are numbered separately,
-    and only one total per range reaches the application. The checkpoint pins the sampled range
-    bounds, so a retried task cannot see different ones.
+    ``order`` must tell all rows apart. Only one total per range reaches the application.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = _ranges(rows, order)
     sizes = dict(ranges.groupBy("_range").agg(F.expr(f"sum({weight})")).collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = F.expr(f"array({', '.join(map(str, starts))})[_range] - {weight}")
     within = F.expr(f"sum({weight})").over(Window.partitionBy("_range").orderBy(*order))
-    return ranges.withColumn(name, (start + within).cast("int")).drop("_range")
+    return ranges.withColumn(name, start + within).drop("_range")
+
+
+def with_total_before_in_group(rows: DataFrame, group: str, order: Order, name: str, weight: str = "1") -> DataFrame:
+    """Like ``with_total_before``, starting anew in each group. A large group is spread over many tasks."""
+    ranges = _ranges(rows, [group, *order])
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("_range", F.col(group).alias("_group")).agg(F.expr(f"sum({weight}) AS _total"))
+    earlier = F.sum("_total").over(before.partitionBy("_group").orderBy("_range"))
+    # Only the first group of a range can have begun in an earlier one, so this has at most a row per range.
+    carried = totals.select("_range", "_group", earlier.alias("_carried")).where("_carried IS NOT NULL")
+    start = F.when(F.col(group).eqNullSafe(F.col("_group")), F.col("_carried"))
+    within = F.expr(f"sum({weight})").over(before.partitionBy("_range", group).orderBy(*order))
+    joined = ranges.join(F.broadcast(carried), "_range", "left")
+    return joined.select(*rows.columns, (F.coalesce(start, F.lit(0)) + F.coalesce(within, F.lit(0))).alias(name))
+
+
+def with_rows_before(rows: DataFrame, order: Order, name: str, weight: str = "1") -> DataFrame:
+    """Like ``with_total_before``, for totals that fit an int."""
+    return with_total_before(rows, order, name, weight).withColumn(name, F.col(name).cast("int"))
 
 
 def with_station_codes(stations: DataFrame) -> DataFrame:
     """Add ``station_code``: each station's position in ascending order, from 0 without gaps."""
     return with_rows_before(stations, ["station"], "station_code")
+
+
+def _ranges(rows: DataFrame, order: Order) -> DataFrame:
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))

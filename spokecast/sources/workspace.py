@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import functools
-import tempfile
+import os
+import threading
 import uuid
 from typing import Any
 
@@ -10,23 +10,25 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from spokecast.functions.columns import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Names the folder for a local session that was started without that setting.
+WORK_DIR_VARIABLE = "SPOKECAST_WORK_DIR"
 
-
-@functools.cache
-def _local_scratch() -> tempfile.TemporaryDirectory:
-    """A folder of this process's own making, which goes away when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="spokecast-", ignore_cleanup_errors=True)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_cleanup = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then uses ``$SPOKECAST_WORK_DIR``, or else its warehouse.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = _local_scratch().name
+        folder = os.environ.get(WORK_DIR_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/spokecast"
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -43,8 +45,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and return the named aggregates of the rows from the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *named(**aggregates)))
     return stored, observation.get
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and have Spark free the shuffles behind the rows now, not at a later garbage collection."""
+    settings = rows.sparkSession.conf
+    # A DataFrame takes this setting when it is created.
+    with _changing_cleanup:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            releasing = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+    return materialize(releasing)
