@@ -42,3 +42,16 @@ def parse_integer(text: str, sql_type: str) -> Column:
     """A whole number written like ``17``, ``-3`` or ``17.0``; null for other text or on overflow."""
     digits = f"substring_index({text}, '.', 1)"
     return F.expr(rf"if({text} RLIKE r'^-?\d+(?:\.0)?\z', try_cast({digits} AS {sql_type}), NULL)")
+
+
+def parse_json(text: str, sql_type: str = "VARIANT") -> Column:
+    """The value of a text that is one JSON value from its first character to its last; null for any other.
+
+    Spark's readers stop after the first value. So the text is set in an object whose next field must
+    be read as well. That field holds a hash of the text, which the text cannot have written itself.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal, F.lit("}"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.array(F.from_json(sealed, f"value {sql_type}, seal BIGINT", strict))
+    return F.get(F.filter(parsed, lambda one: one["seal"] == seal), 0)["value"]

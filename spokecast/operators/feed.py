@@ -9,8 +9,6 @@ from spokecast.functions import clock, text
 from spokecast.functions.columns import named
 from spokecast.sources.schemas import FEED_RECORD, READING_VALUES
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 LISTING_FIELDS = ("number", "name", "address", "position", "bike_stands", "status")
 
 
@@ -21,9 +19,7 @@ def parse_pages(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     array. Only unreadable pages keep their ``body``.
     """
     record = ", ".join(f"{field}: {FEED_RECORD[field]}" for field in fields)
-    # The JSON reader stops at the end of the first value, so it would overlook text after it.
-    whole_object = F.expr(r"if(endswith(trim(TRAILING ' \t\r\n' FROM body), '}'), body, NULL)")
-    page = F.from_json(whole_object, f"total_count BIGINT, results ARRAY<STRUCT<{record}>>", _STRICT_JSON)
+    page = text.parse_json("body", f"STRUCT<total_count: BIGINT, results: ARRAY<STRUCT<{record}>>>")
     # As a generator's output, the parse is not repeated for each filter on its result.
     parsed = pages.select("*", F.inline_outer(F.array(page)))
     return parsed.withColumn("body", F.expr("if(results IS NULL, body, NULL)"))

@@ -13,6 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Names the folder for a local session that was started without that setting.
 WORK_DIR_VARIABLE = "SPOKECAST_WORK_DIR"
 
+_UNKNOWN_SIZE = 2**63
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _changing_cleanup = threading.Lock()
 
@@ -41,8 +42,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, which also cuts their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    execution = stored._jdf.queryExecution()
+    if execution.logical().stats().sizeInBytes() < _UNKNOWN_SIZE:
+        return stored
+    # A checkpoint keeps its plan's size estimate, and joins multiply estimates. In a loop their
+    # digits grow exponentially until planning stalls, so a meaningless one is dropped.
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False), spark)
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -8,16 +8,20 @@ import pytest
 
 from spokecast.session import build_session
 from spokecast.sources import folders
+from spokecast.sources.workspace import CHECKPOINT_SETTING
 from tests.network import write_awkward_network
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session whose zone is neither UTC nor the network's, as no result may depend on it."""
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # The tables are tiny, so the time goes into planning. The quick compiler alone suits that best.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
@@ -27,7 +31,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The smallest set of sample tables."""
+    """The smallest set of sample tables. Tests that need them are skipped if nobody says where they are."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
