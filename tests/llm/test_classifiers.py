@@ -54,7 +54,7 @@ def test_toxic_texts_that_nobody_confirmed_are_found(spark):
         texts[doc_id] += f" {' '.join(draw.sample(INSULTS, 2))}!"
     confirmed = table(spark, [(doc_id,) for doc_id in [*sorted(toxic)[:100], 0, None, -7]], "doc_id LONG")
     docs = documents(spark, [*texts.items(), (0, texts[0]), (None, "grunk"), (5000, None)])
-    model = fit_toxicity(docs, confirmed, prior=0.2, learning=Learning(max_confirmed=80, max_unlabelled=1500))
+    model = fit_toxicity(docs, confirmed, prior=0.2, learning=Learning(max_confirmed=80))
     texts |= dict(enumerate(ODD_TEXTS[:5], 3000)) | {4000: f"{ODD_TEXTS[5]} GRUNK, Flarb."}
     scores = dict(rows_of(documents(spark, texts.items()).select("doc_id", model.score())))
     assert {doc_id for doc_id, score in scores.items() if score >= 0.3} == toxic | {4000}
