@@ -14,6 +14,7 @@ from spokecast.sources.outputs import Output
 
 _FOLDERS = {
     "output_dir": "folder to write to; by default a new one in spark.checkpoint.dir",
+    "history_dir": "output folder that holds a published history; by default the readings of the data folder are used",
     "dataset_dir": "output folder that holds a published dataset; by default one is built first",
     "means_dir": "output folder that holds published historical means; by default they are fitted first",
     "model_dir": "output folder that holds published models; by default they are trained first",
@@ -27,9 +28,9 @@ _SETTINGS = {
     "files_per_batch": (int, "most files per micro-batch of a stream"),
 }
 _TREE_SETTINGS = {
-    "rounds": (int, "trees per model"),
+    "rounds": (int, "most trees per model"),
     "depth": (int, "levels per tree"),
-    "risk_loss": (str, "loss of the shortage models: squared or logistic"),
+    "validation_days": (int, "last training days that tell when to stop boosting, or 0 to grow all trees"),
 }
 
 

@@ -15,8 +15,8 @@ def cluster_profiles(
 ) -> DataFrame:
     """Add a cluster ``label`` to rows that have an array ``profile``.
 
-    The passes go on until no row changes its cluster or ``max_passes`` is reached. A start that leaves
-    a cluster empty although there are enough distinct profiles is made again with the next seed.
+    The passes go on until no row changes its cluster. A start that has not settled after ``max_passes``,
+    or leaves a cluster empty, is made again with the next seed. If no start succeeds, that is an error.
     """
     stations = materialize(stations)
     distinct = stations.groupBy("profile").agg(*named(weight="count(*)"))
@@ -29,6 +29,6 @@ def cluster_profiles(
     learner = KMeans(k=clusters, weightCol="weight", predictionCol="label", tol=0.0, maxIter=max_passes)
     for start in range(starts):
         model = learner.setSeed(seed + start).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model.transform(stations.withColumn("features", features)).drop("features")
+        if model.summary.numIter < max_passes and sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            return model.transform(stations.withColumn("features", features)).drop("features")
+    raise RuntimeError(f"{clusters} clusters did not settle in {starts} starts of {max_passes} passes")

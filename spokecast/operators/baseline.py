@@ -58,6 +58,11 @@ def describe_splits(history: History) -> DataFrame:
     stations = stations.agg(
         *totals(history.settings), *named(first_date="min(date)", last_date="max(date)", sum_capacity="sum(capacity)")
     )
+    return summarise_splits(history.covered_only(stations))
+
+
+def summarise_splits(parts: DataFrame) -> DataFrame:
+    """The same from totals, dates and ``sum_capacity`` by ``station`` and ``split``, or by finer groups."""
     figures = named(
         row_count="sum(readings)",
         stations="count(DISTINCT station)",
@@ -67,7 +72,7 @@ def describe_splits(history: History) -> DataFrame:
         bike_shortage_rate="sum(bike_shortages) / sum(readings)",
         dock_shortage_rate="sum(dock_shortages) / sum(readings)",
     )
-    return history.covered_only(stations).rollup("split").agg(*figures).fillna({"split": "all"})
+    return parts.rollup("split").agg(*figures).fillna({"split": "all"})
 
 
 def fit_baseline(history: History, split: str | None = "train") -> Lookup:

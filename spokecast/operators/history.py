@@ -47,11 +47,11 @@ def stream_observations(spark: SparkSession, data_dir: str, settings: Settings)
     return observations(stream_table(spark, data_dir, "readings", settings.files_per_batch), settings)
 
 
-def is_recent_file(readings: DataFrame, days: int) -> Column:
-    """A scan filter for rows of the daily files in the ``days`` days that end on the newest one."""
-    newest = readings.select("file_name").distinct().agg(F.max(clock.file_date("file_name"))).first()[0]
+def recent_files(files: DataFrame, days: int) -> list[str]:
+    """The names of the daily files for the ``days`` days that end on the newest ``file_name``."""
+    newest = files.agg(F.max(clock.file_date("file_name"))).first()[0]
     dates = [newest - datetime.timedelta(days=back) for back in range(days)] if newest else []
-    return F.col("file_name").isin([f"{date:%d-%m-%Y}.csv" for date in dates])
+    return [f"{date:%d-%m-%Y}.csv" for date in dates]
 
 
 def with_day_flags(rows: DataFrame) -> DataFrame:

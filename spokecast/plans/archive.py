@@ -9,13 +9,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spokecast.functions import clock, text
-from spokecast.operators import feed
-from spokecast.sources import landed
+from spokecast.functions.columns import named
+from spokecast.operators import feed, polls
+from spokecast.sources import folders, landed
+from spokecast.sources.intake import REJECTED_LINES, Intake
 from spokecast.sources.outputs import Output
-from spokecast.sources.schemas import LISTING_VALUES
+from spokecast.sources.schemas import LISTING_VALUES, READING_VALUES
 from spokecast.sources.tables import read_table
 
 
+def import_daily_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of daily CSV files, or its subfolder ``readings``, into the stored history.
+
+    Writes ``history``, with the damaged lines set aside unaltered, and ``archive_import`` with the
+    numbers of files and lines. A rerun reads only new and rewritten files, and a rewritten one
+    replaces its own rows. Returns each line's ``outcome``: "loaded", with its values as stored, or
+    the reason why it was rejected.
+    """
+    folder = f"{data_dir}/readings" if folders.exists(spark, f"{data_dir}/readings") else data_dir
+    history = Output(spark, output_dir, "history")
+    intake = Intake.of_archive(spark, folder, history)
+    polls.merge_daily_files(history, intake)
+    loaded = history.read_dated("readings", polls.STORED).where("file_name IS NOT NULL")
+    rejected = history.read("rejected_lines", REJECTED_LINES).selectExpr("file_name", "reason AS outcome")
+    lines = loaded.selectExpr("file_name", "'loaded' AS outcome", *READING_VALUES)
+    lines = lines.unionByName(rejected, allowMissingColumns=True)
+    counts = lines.agg(*named(loaded="count_if(outcome = 'loaded')", rejected="count_if(outcome != 'loaded')"))
+    files = intake.file_names.groupBy().count().scalar().alias("files")
+    Output(spark, output_dir, "archive_import").replace("summary", counts.select(files, "*"))
+    return lines
+
+
 def export_daily_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the readings as daily CSV files ordered by station, and return them as read back.
 

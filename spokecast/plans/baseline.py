@@ -9,11 +9,12 @@ from spokecast.functions.columns import named, per_target
 from spokecast.functions.risk import clip_probability
 from spokecast.operators import baseline
 from spokecast.operators.baseline import MEANS, SLOT, TOTALS
-from spokecast.operators.history import COMPLETE, History, is_recent_file, observations
+from spokecast.operators.history import COMPLETE, History, observations, recent_files
 from spokecast.operators.lookup import Lookup
 from spokecast.operators.metrics import count_metrics
 from spokecast.operators.ranking import with_rows_before
 from spokecast.settings import DEFAULTS, TARGETS, Settings
+from spokecast.sources.intake import Intake
 from spokecast.sources.outputs import Output
 from spokecast.sources.tables import read_table
 from spokecast.sources.workspace import materialize
@@ -43,25 +44,22 @@ def incremental_mean_update(
 ) -> DataFrame:
     """Add new daily files to the stored totals per station and hour of the week, reading only those.
 
-    Writes ``running_means``. Without stored totals, they are first taken from all but the last
-    ``batch_days`` of files. Returns the updated means of the cells that the new files touch.
+    Writes ``running_means``. Without stored totals, or if a file was rewritten, they are first taken
+    from all but the last ``batch_days`` of files. Returns the updated means of the cells that the new
+    files touch.
     """
     output = Output(spark, output_dir, "running_means")
-    readings = read_table(spark, data_dir, "readings")
+    intake = Intake.of(spark, data_dir, "readings", output).for_summary()
 
     def cell_totals(rows: DataFrame) -> DataFrame:
         return observations(rows, settings).where(COMPLETE).groupBy(*SLOT).agg(*baseline.totals(settings))
 
-    if output.versions():
-        is_new = output.is_new_file()
-    else:
-        is_new = is_recent_file(readings, batch_days)
-        old = readings.where(~is_new)
-        output.apply_files(old, "cells", cell_totals(old))
-    new = readings.where(is_new)
-    added = materialize(cell_totals(new))
+    if intake.starts_over:
+        old, intake = intake.split(recent_files(intake.file_names, batch_days))
+        old.publish(output, "cells", cell_totals(old.new_rows))
+    added = materialize(cell_totals(intake.new_rows))
     merged = output.read_latest("cells", added.schema).unionByName(added).groupBy(*SLOT).agg(*baseline.summed_totals())
-    stored = output.apply_files(new, "cells", merged)
+    stored = intake.publish(output, "cells", merged)
     touched = stored.join(added.select(*SLOT, *named(rows_added="readings")), list(SLOT))
     return touched.select(*SLOT, *named(rows_before="readings - rows_added"), "rows_added", *baseline.means())
 

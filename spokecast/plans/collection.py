@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from spokecast.functions import clock
 from spokecast.functions.columns import named
 from spokecast.operators import feed, polls
-from spokecast.operators.arrivals import not_yet_handled
+from spokecast.operators.arrivals import not_yet_handled, record_handled
 from spokecast.session import side_by_side
+from spokecast.sources.intake import Intake
 from spokecast.sources.landed import CSV_DIALECT, CSV_WRITING
 from spokecast.sources.outputs import Output
 from spokecast.sources.schemas import READING, READING_VALUES
@@ -25,13 +26,14 @@ def collect_readings(spark: SparkSession, data_dir: str, output_dir: str | None
     snapshot rows, repeats included.
     """
     output = Output(spark, output_dir, "polls")
-    pages = not_yet_handled(read_table(spark, data_dir, "poll_pages"), ["page_id"], output, "pages")
+    poll_date = clock.utc_date("fetched_at")
+    pages = not_yet_handled(read_table(spark, data_dir, "poll_pages"), ["page_id"], poll_date, output, "pages")
     parsed, found = materialize_measured(feed.parse_pages(pages, READING_VALUES), pages="count(*)")
     if found["pages"]:
         records = feed.polled_records(parsed)
         snapshots = (
             feed.same_day_readings(records)
-            .withColumn("poll_date", clock.utc_date("fetched_at"))
+            .withColumn("poll_date", poll_date)
             .sortWithinPartitions("poll_date", "fetched_at", "page_id", "number")
             .write.partitionBy("poll_date")
             .options(**CSV_WRITING)
@@ -43,7 +45,7 @@ def collect_readings(spark: SparkSession, data_dir: str, output_dir: str | None
                 lambda: snapshots.csv(version.path("snapshots")),
                 lambda: version.write("unreadable_pages", feed.unreadable_pages(parsed)),
                 lambda: version.write("bad_times", bad_times),
-                lambda: version.write("pages", parsed.select("page_id")),
+                lambda: record_handled(parsed, ["page_id"], poll_date, version, "pages"),
             )
     return output.read("snapshots", POLL_SNAPSHOTS, "csv", **CSV_DIALECT).drop("poll_date")
 
@@ -81,13 +83,13 @@ def daily_merge(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new poll files into the stored history, which starts from the existing readings.
+    """Merge new poll files into the stored history, after any daily files of ``readings`` that it lacks.
 
     Writes ``history``. Returns, for each UTC date that the new files speak of, the rows stored before
     and after, and how many distinct lines were already known or were added.
     """
     history = Output(spark, output_dir, "history")
-    polls.seed_history(history, read_table(spark, data_dir, "readings"))
+    polls.merge_daily_files(history, Intake.of(spark, data_dir, "readings", history))
     offered, stored = polls.merge_polls(history, read_table(spark, data_dir, "poll_files"))
     both = stored.withColumn("is_stored", F.lit(True)).unionByName(offered.withColumn("is_stored", F.lit(False)))
     return (
@@ -108,11 +110,17 @@ def history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 def compact_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored history up to date, and gather the small files that frequent merges leave behind.
 
-    Writes ``history``, of which only the days with several parts are rewritten. Returns the number of
-    ``readings`` on each of those days.
+    Writes ``history``, of which only the days with several parts are rewritten, and ``retention``:
+    the superseded folders of the history and the merged poll files, both of which are safe to remove.
+    Returns the number of ``readings`` on each rewritten day.
     """
     history = Output(spark, output_dir, "history")
-    polls.seed_history(history, read_table(spark, data_dir, "readings"))
+    polls.merge_daily_files(history, Intake.of(spark, data_dir, "readings", history))
     polls.merge_polls(history, read_table(spark, data_dir, "poll_files"))
     compacted = history.read_dated("readings", polls.HISTORY, polls.compact(history))
+    superseded = "\n".join(f"{history.folder}/{part}" for part in history.superseded())
+    paths = spark.range(1).select(F.explode(F.split(F.lit(superseded), "\n")).alias("path")).where("path != ''")
+    with Output(spark, output_dir, "retention").publish() as version:
+        version.write("superseded_folders", paths)
+        version.write("merged_files", history.read_dated("merged_files", polls.MERGED_FILES))
     return compacted.groupBy("reading_date").agg(*named(readings="count(*)"))

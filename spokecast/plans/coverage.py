@@ -8,6 +8,7 @@ from spokecast.functions.columns import named
 from spokecast.operators import coverage, snapshots
 from spokecast.operators.history import observations, read_observations
 from spokecast.settings import DEFAULTS, Settings
+from spokecast.sources.intake import Intake
 from spokecast.sources.outputs import Output
 from spokecast.sources.tables import read_table
 
@@ -102,11 +103,11 @@ def approx_station_coverage(
     they are smaller than a distinct-count sketch, merge as easily, and have no error.
     """
     output = Output(spark, output_dir, "coverage_summaries")
-    readings = read_table(spark, data_dir, "readings").where(output.is_new_file())
-    blocks = coverage.day_blocks(observations(readings, settings))
-    if output.versions():
+    intake = Intake.of(spark, data_dir, "readings", output).for_summary()
+    blocks = coverage.day_blocks(observations(intake.new_rows, settings))
+    if not intake.starts_over:
         blocks = coverage.merge_day_blocks(output.latest().read("day_blocks", coverage.DAY_BLOCKS), blocks)
-    stored = output.apply_files(readings, "day_blocks", blocks)
+    stored = intake.publish(output, "day_blocks", blocks)
     return coverage.days_per_station(stored).selectExpr(
         "station", "readings", "bigint(days) AS approx_days", f"days >= {settings.min_days} AS likely_kept"
     )

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from spokecast.functions import clock, holidays
 from spokecast.functions.columns import named
-from spokecast.operators import baseline, coverage, dataset
-from spokecast.operators.history import History, is_recent_file, observations
+from spokecast.operators import baseline, coverage, dataset, polls
+from spokecast.operators.history import History, observations, recent_files
 from spokecast.operators.lookup import Lookup
 from spokecast.operators.ranking import with_station_codes
 from spokecast.settings import DEFAULTS, TARGETS, Settings
+from spokecast.sources.intake import Intake
 from spokecast.sources.outputs import Output
 from spokecast.sources.tables import read_table
 from spokecast.sources.workspace import output_folder
@@ -18,14 +19,24 @@ FIRST_GREGORIAN_YEAR = 1583
 
 
 def build_training_dataset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Build the training dataset: every reading of a covered station, with calendar features and name.
 
-    Writes ``dataset``: the rows ordered by date, hour and station, the geographic reference and a
-    summary. They replace those of an earlier run together.
+    The readings are those of the history published in ``history_dir``, or else of the data folder.
+    Writes ``dataset``: the rows ordered by date, hour and station, the geographic reference, a summary
+    and any damaged lines of raw files. They replace those of an earlier run together.
     """
-    return dataset.read_dataset(dataset.open_dataset(spark, data_dir, output_dir, None, settings)).drop("last_update")
+    if history_dir is None:
+        output = dataset.open_dataset(spark, data_dir, output_dir, None, settings)
+    else:
+        output, readings = Output(spark, output_dir, "dataset"), polls.as_readings(Output(spark, history_dir, "history"))
+        dataset.write_dataset(output, readings, read_table(spark, data_dir, "station_snapshots"), settings)
+    return dataset.read_dataset(output).drop("last_update")
 
 
 def dataset_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,14 +54,15 @@ def incremental_dataset_refresh(
 ) -> DataFrame:
     """Add new daily files to the published ``dataset``, backfilling stations that just became covered.
 
-    Without a published dataset, one is first built from all but the last ``batch_days`` of files.
-    Returns each covered station's days and rows before and after.
+    Without a published dataset, or if a file was rewritten, one is first built from all but the last
+    ``batch_days`` of files. Returns each covered station's days and rows before and after.
     """
-    output = Output(spark, output_dir, "dataset")
-    readings, snapshots = (read_table(spark, data_dir, name) for name in ("readings", "station_snapshots"))
-    if not output.versions():
-        dataset.write_dataset(output, readings.where(~is_recent_file(readings, batch_days)), snapshots, settings)
-    return dataset.refresh_dataset(output, readings, snapshots, settings)
+    output, snapshots = Output(spark, output_dir, "dataset"), read_table(spark, data_dir, "station_snapshots")
+    intake = Intake.of(spark, data_dir, "readings", output).for_summary()
+    if intake.starts_over:
+        old, intake = intake.split(recent_files(intake.file_names, batch_days))
+        dataset.write_dataset(output, old, snapshots, settings)
+    return dataset.refresh_dataset(output, intake, snapshots, settings)
 
 
 def build_geo_reference(

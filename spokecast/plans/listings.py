@@ -8,6 +8,7 @@ from spokecast.operators import snapshots
 from spokecast.operators.history import read_observations
 from spokecast.operators.snapshots import LISTING, STATION_VERSIONS
 from spokecast.settings import DEFAULTS, Settings
+from spokecast.sources.intake import Intake
 from spokecast.sources.outputs import Output
 from spokecast.sources.tables import read_table
 
@@ -23,12 +24,13 @@ def current_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_history_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the dated snapshots into versions of each station, valid from one date until the next.
 
-    Writes ``station_versions``. Later runs merge only the snapshots that are new, whatever their date.
+    Writes ``station_versions``. Later runs merge only the snapshots that are new or have gained rows,
+    whatever their date. A rewritten snapshot leads to a rebuild.
     """
     output = Output(spark, output_dir, "station_versions")
-    new = read_table(spark, data_dir, "station_snapshots").where(output.is_new_file())
-    merged = snapshots.merge_versions(output.read_latest("versions", STATION_VERSIONS), new)
-    return output.apply_files(new, "versions", merged).drop("listed_on")
+    intake = Intake.of(spark, data_dir, "station_snapshots", output).for_summary()
+    stored = output.read_latest("versions", STATION_VERSIONS).where(F.lit(not intake.starts_over))
+    return intake.publish(output, "versions", snapshots.merge_versions(stored, intake.new_rows)).drop("listed_on")
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

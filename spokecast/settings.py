@@ -12,28 +12,29 @@ class TreeSettings:
     """Size and pace of the tree ensembles.
 
     Attributes:
-        rounds: Number of trees.
+        rounds: Most trees of a boosted model.
         depth: Levels per tree; 7 allows 128 leaves.
         leaf_readings: Fewest readings behind a leaf.
         rate: Learning rate of boosting.
         seed: Seed of every random choice.
-        station_groups: Most categories of the station feature. Up to this many stations each is
-            its own category; in a larger network, stations that behave alike share one.
-        risk_loss: Loss of the shortage models, "squared" or "logistic". Squared loss reaches
-            calibrated probabilities in far fewer rounds.
+        validation_days: Boosting ends once a tree gains too little on these last days of the
+            training split, which are never more than the held-out days. With 0, all trees are grown.
+        count_gain: The least share by which a tree must lower a count model's squared error there.
+        risk_gain: The same for a shortage classifier's log loss.
     """
 
-    rounds: int = 20
+    rounds: int = 300
     depth: int = 7
     leaf_readings: int = 20
     rate: float = 0.08
     seed: int = 42
-    station_groups: int = 255
-    risk_loss: str = "squared"
+    validation_days: int = 28
+    count_gain: float = 0.0001
+    risk_gain: float = 0.001
 
     def __post_init__(self) -> None:
-        if self.risk_loss not in ("squared", "logistic"):
-            raise ValueError(f"risk_loss must be 'squared' or 'logistic', not {self.risk_loss!r}")
+        if self.rounds < 1 or self.validation_days < 0:
+            raise ValueError("rounds must be at least 1, and validation_days at least 0")
 
 
 @dataclass(frozen=True)

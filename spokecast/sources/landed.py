@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from spokecast.functions import text
 from spokecast.functions.columns import named
 from spokecast.sources import schemas
 
@@ -25,14 +26,41 @@ _CSV = CSV_DIALECT | {"mode": "FAILFAST", "pathGlobFilter": "*.csv", "recursiveF
 _ALLOW_COLONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 # A dated file may also be a folder of parts whose name ends that way.
 _DATED_NAME = r"regexp_extract(_metadata.file_path, r'(\d{2}-\d{2}-\d{4}\.csv)(?:/[^/]*)?$') AS file_name"
+# A time in a daily file may have a fraction of a second, and is in UTC if it has no offset.
+_DAILY_TIME = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:\d{2})?$"
 
 
 def daily_files(reader: Reader, folder: str) -> DataFrame:
-    """``readings`` from files ``DD-MM-YYYY.csv``. Whole numbers may be written like ``17.0``."""
-    whole_numbers = ", ".join(f"{name} DECIMAL(19, 0)" for name in ("number", *schemas.COUNTS))
-    lines = reader.schema(f"{whole_numbers}, last_update TIMESTAMP").options(**_CSV).csv(folder)
-    counts = [f"int({name}) AS {name}" for name in schemas.COUNTS]
-    return lines.selectExpr("bigint(number) AS number", *counts, "last_update", _DATED_NAME)
+    """``readings`` from the sound lines of files ``DD-MM-YYYY.csv``."""
+    return sound_lines(daily_lines(reader, folder))
+
+
+def daily_lines(reader: Reader, folder: str) -> DataFrame:
+    """Each ``line`` of those files but headers and empty ones, with its values and any ``reason`` to reject it.
+
+    Whole numbers may be written like ``17.0``. Nothing is rounded or padded: a line is a "short_line"
+    or "long_line" without five fields, and else has a "bad_count" or a "bad_time" if one does not parse.
+    """
+    lines = reader.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    lines = lines.selectExpr(_DATED_NAME, "value AS line", """split(replace(value, '"'), ',') AS fields""")
+    lines = lines.where(~F.expr("""replace(line, '"')""").isin("", ",".join(schemas.READING_VALUES)))
+    kinds = {"number": "bigint"} | dict.fromkeys(schemas.COUNTS, "int")
+    values = [text.parse_integer(f"get(fields, {at})", kind).alias(name) for at, (name, kind) in enumerate(kinds.items())]
+    wall_clock, offset = (F.regexp_extract(F.get("fields", 4), _DAILY_TIME, group) for group in (1, 2))
+    instant = F.concat(wall_clock, F.when(offset == "", "Z").otherwise(offset)).try_cast("timestamp_ltz")
+    bad_count = " OR ".join(f"({name} IS NULL AND fields[{at}] != '')" for at, name in enumerate(kinds))
+    reason = f"""CASE WHEN size(fields) < 5 THEN 'short_line'
+                      WHEN size(fields) > 5 THEN 'long_line'
+                      WHEN {bad_count} THEN 'bad_count'
+                      WHEN last_update IS NULL THEN 'bad_time' END AS reason"""
+    # As a generator's output, the values are not parsed again for each filter on them.
+    parsed = lines.select("*", F.inline_outer(F.array(F.struct(*values, instant.alias("last_update")))))
+    return parsed.selectExpr(*schemas.READING_VALUES, "file_name", "line", reason)
+
+
+def sound_lines(lines: DataFrame) -> DataFrame:
+    """The rows of ``readings`` among ``daily_lines``."""
+    return lines.where("reason IS NULL").drop("line", "reason")
 
 
 def snapshot_files(reader: Reader, folder: str) -> DataFrame:

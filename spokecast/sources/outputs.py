@@ -1,11 +1,13 @@
 """Output folders in which a job's tables appear together or not at all.
 
 A run writes ordinary Parquet to ``<table>/version=N``, or to ``<table>/<date column>=D/version=N``
-for a dated table, and then leaves one marker in ``_versions``. Readers only take marked versions,
-so a stopped run is invisible and earlier results stay usable. Nothing is overwritten or deleted.
+for a dated table, and then leaves one marker in ``_versions/N``. Readers only take marked versions,
+so a stopped run is invisible and earlier results stay usable. Nothing is overwritten or deleted;
+``Output.superseded`` tells what a retention policy may remove.
 """
 
 import datetime
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -13,11 +15,10 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokecast.session import side_by_side
 from spokecast.sources import folders
 from spokecast.sources.workspace import output_folder
 
@@ -40,6 +41,7 @@ class Version:
     Attributes:
         effect: Whether it "replaces" all that came before, "updates" just the tables and dates that
             it writes, or "adds" rows to them.
+        since: The number of the oldest version that is in force together with it.
         made_from: The run's own word for its inputs, by which a restart recognises finished work.
     """
 
@@ -47,6 +49,7 @@ class Version:
     folder: str
     number: int
     effect: Effect
+    since: int
     made_from: str
 
     def path(self, table: str) -> str:
@@ -67,29 +70,37 @@ class Version:
         writer = arranged.sortWithinPartitions(date, "version", *order).write.partitionBy(date, "version")
         writer.mode("append").parquet(f"{self.folder}/{table}")
 
-    def record_files(self, rows: DataFrame) -> None:
-        """Note that the dated files from which the rows came are applied by this version."""
-        self.write("applied_files", rows.select("file_name").distinct())
+    def clear_unwritten(self, table: str, date: str, dates: Collection[str]) -> None:
+        """Make an update also replace those of some dates for which it wrote no row."""
+        written = folders.matching(self.spark, f"{self.folder}/{table}", f"{date}=*/version={self.number}")
+        for part in {f"{date}={day}/version={self.number}" for day in dates}.difference(written):
+            folders.create_marker(self.spark, f"{self.folder}/{table}/{part}/_EMPTY")
 
 
 class Output:
     """The folder ``name`` inside a job's output folder, with the versions published there.
 
     An instance sees the versions that existed when it first looked, and those it publishes itself.
-    Its reads are therefore consistent, and it cannot publish once another writer has started.
+    Its reads are therefore consistent, and it cannot publish once another writer has started. It looks
+    up only the markers it needs, so a long line of earlier versions costs next to nothing.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, name: str):
         self.spark = spark
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
+        self._looked_up: dict[int, Version | None] = {}
 
     @contextmanager
     def publish(self, effect: Effect = "replaces", made_from: str = "") -> Iterator[Version]:
         """A new version to write tables to. It becomes visible if the block ends without error."""
-        number = max((number for number, _, _ in self._markers), default=0) + 1
+        number, newest = self._last_started + 1, self.newest()
+        since = newest.since if newest and effect != "replaces" else number
         self._mark(number, _STARTED)
-        yield Version(self.spark, self.folder, number, effect, made_from)
-        self._mark(number, effect, made_from)
+        self._last_started = number
+        version = Version(self.spark, self.folder, number, effect, since, made_from)
+        yield version
+        self._mark(number, f"{effect}.{since}.{made_from}".rstrip("."))
+        self._looked_up[number] = version
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish a version that holds one table, and return the table as stored."""
@@ -98,48 +109,34 @@ class Output:
 
     def versions(self) -> list[Version]:
         """The versions in force, oldest first: the last that replaces, and those published since."""
-        current = []
-        for number, effect, made_from in self._markers:
-            if effect == "replaces":
-                current.clear()
-            if effect != _STARTED:
-                current.append(Version(self.spark, self.folder, number, effect, made_from))
-        return current
+        newest = self.newest()
+        return list(filter(None, map(self._version, range(newest.since, newest.number + 1)))) if newest else []
+
+    def newest(self) -> Version | None:
+        """The newest published version, if there is one."""
+        return next(filter(None, map(self._version, range(self._last_started, 0, -1))), None)
 
     def latest(self) -> Version:
-        """The newest published version."""
-        versions = self.versions()
-        if not versions:
+        """The newest published version, which must be there."""
+        if not self.newest():
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
-        return versions[-1]
+        return self.newest()
 
     def is_made_from(self, inputs: str) -> bool:
         """Whether the newest published version was made from these inputs."""
-        return any(version.made_from == inputs for version in self.versions()[-1:])
-
-    def apply_files(self, new_rows: DataFrame, table: str, updated: DataFrame) -> DataFrame:
-        """Publish a table that now takes in the dated files of ``new_rows``, and return it as stored."""
-        with self.publish("adds") as version:
-            writes = (lambda: version.write(table, updated), lambda: version.record_files(new_rows))
-            return side_by_side(self.spark, *writes)[0]
-
-    def applied_files(self) -> DataFrame:
-        """Each ``file_name`` that a version in force has recorded."""
-        return self.read("applied_files", "file_name STRING").distinct()
+        return self.newest() is not None and self.newest().made_from == inputs
 
-    def is_new_file(self) -> Column:
-        """A scan filter for rows whose ``file_name`` no version has applied. There is one name per day."""
-        if not self.versions():
-            return F.lit(True)
-        return ~F.col("file_name").isin([row.file_name for row in self.applied_files().collect()])
+    def holds(self, table: str) -> bool:
+        """Whether a version in force wrote the table."""
+        return bool(self._last_part(table))
 
     def read(self, table: str, schema: Schema, file_format: str = "parquet", **options: str) -> DataFrame:
         """A table's rows from the versions in force; none before the first is published."""
         return self._load(table, schema, self._parts(table, "version=*").get("", []), file_format, **options)
 
     def read_latest(self, table: str, schema: Schema) -> DataFrame:
-        """A table as the newest version wrote it; no rows before the first is published."""
-        return self._load(table, schema, [f"version={version.number}" for version in self.versions()[-1:]])
+        """A table as it was last written; no rows before that."""
+        return self._load(table, schema, self._last_part(table))
 
     def read_dated(self, table: str, schema: Schema, dates: Collection[datetime.date | str] | None = None) -> DataFrame:
         """A dated table's rows from the versions in force. Only the given dates' folders are listed."""
@@ -151,14 +148,28 @@ class Output:
         """The dates of a dated table, as ISO text, and over how many versions each one's rows are spread."""
         return {name.partition("=")[2]: len(parts) for name, parts in self._parts(table, "*=*/version=*").items()}
 
+    def superseded(self) -> list[str]:
+        """The version folders, relative to this one, that no new reader will open: replaced ones and stopped runs'."""
+        newest = self.newest()
+        patterns = ("*/version=*", "*/*=*/version=*") if newest else ()
+        written = {part for pattern in patterns for part in folders.matching(self.spark, self.folder, pattern)}
+        in_force = {part for parts in self._in_force(written).values() for part in parts}
+        return sorted(part for part in written - in_force if _number_of(part) < newest.number)
+
+    def _last_part(self, table: str) -> list[str]:
+        newest = self.newest()
+        if newest and folders.exists(self.spark, newest.path(table)):
+            return [f"version={newest.number}"]
+        return self._parts(table, "version=*").get("", [])[-1:]
+
     def _parts(self, table: str, pattern: str) -> dict[str, list[str]]:
         """The matching version folders that are in force, by the date folder they lie in, if any."""
-        written = defaultdict(list)
-        for part in folders.matching(self.spark, f"{self.folder}/{table}", pattern):
-            written[int(part.rpartition("=")[2])].append(part)
-        in_force = defaultdict(list)
-        for version in self.versions():
-            for part in written[version.number]:
+        return self._in_force(folders.matching(self.spark, f"{self.folder}/{table}", pattern))
+
+    def _in_force(self, parts: Collection[str]) -> dict[str, list[str]]:
+        newest, in_force = self.newest(), defaultdict(list)
+        for part in sorted(parts, key=_number_of) if newest else ():
+            if newest.since <= _number_of(part) <= newest.number and (version := self._version(_number_of(part))):
                 siblings = in_force[part.rpartition("/")[0]]
                 if version.effect == "updates":
                     siblings.clear()
@@ -175,10 +186,29 @@ class Output:
         return reader.load([f"{root}/{part}" for part in parts], file_format, basePath=root).drop("version")
 
     @cached_property
-    def _markers(self) -> list[tuple[int, str, str]]:
-        names = (name.split(".") for name in folders.matching(self.spark, f"{self.folder}/_versions", "[0-9]*.*"))
-        return sorted((int(number), effect, ".".join(made_from)) for number, effect, *made_from in names)
+    def _last_started(self) -> int:
+        """Versions are numbered without gaps, so the last is found by doubling and halving."""
+
+        def is_free(number: int) -> bool:
+            return not folders.exists(self.spark, f"{self.folder}/_versions/{number}")
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1
+
+    def _version(self, number: int) -> Version | None:
+        if number not in self._looked_up:
+            found = None
+            for marker in folders.matching(self.spark, f"{self.folder}/_versions/{number}", f"{number}.*.*"):
+                _, effect, since, *made_from = marker.split(".")
+                found = Version(self.spark, self.folder, number, effect, int(since), ".".join(made_from))
+            self._looked_up[number] = found
+        return self._looked_up[number]
+
+    def _mark(self, number: int, state: str) -> None:
+        folders.create_marker(self.spark, f"{self.folder}/_versions/{number}/{number}.{state}")
+
 
-    def _mark(self, number: int, effect: str, made_from: str = "") -> None:
-        folders.create_marker(self.spark, f"{self.folder}/_versions/{number}.{effect}.{made_from}".rstrip("."))
-        self._markers.append((number, effect, made_from))
+def _number_of(part: str) -> int:
+    return int(part.rpartition("=")[2])

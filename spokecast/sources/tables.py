@@ -27,6 +27,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return _scan(spark, reader, data_dir, name)
 
 
+def location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table is: its Parquet form if there is one, else its folder of raw files."""
+    parquet = f"{data_dir}/{name}.parquet"
+    return parquet if folders.exists(spark, parquet) else f"{data_dir}/{name}"
+
+
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, which has no rows if the data folder lacks it."""
+    if folders.exists(spark, location(spark, data_dir, name)):
+        return read_table(spark, data_dir, name)
+    return spark.read.schema(schemas.TABLES[name]).parquet().limit(0)
+
+
 def _scan(spark: SparkSession, reader: landed.Reader, data_dir: str, name: str) -> DataFrame:
     schema = schemas.TABLES[name]
     if folders.exists(spark, f"{data_dir}/{name}.parquet"):

@@ -30,7 +30,7 @@ def stream_answer_requests(
     """
     output_dir = output_folder(spark, output_dir)
     stored, output = Output(spark, output_dir, "served_means"), Output(spark, output_dir, "answers")
-    if not stored.versions():
+    if not stored.newest():
         stored.replace("weekdays", baseline.served_weekdays(History.read(spark, data_dir, settings)))
     weekdays = Lookup.stored(stored.latest().read("weekdays"), ["station", "day_of_week"])
 

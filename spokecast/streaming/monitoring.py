@@ -100,7 +100,7 @@ def stream_forecast_monitor(
 
 def _frozen_baseline(output: Output, data_dir: str, settings: Settings) -> tuple[Lookup, datetime.date]:
     """The stored baseline, which is fitted first if there is none, and the first date after its training."""
-    if not output.versions():
+    if not output.newest():
         history = History.read(output.spark, data_dir, settings)
         fitted = baseline.fit_baseline(history).table
         output.replace("slots", fitted.selectExpr("*", f"DATE'{history.first_test_date}' AS valid_from"))

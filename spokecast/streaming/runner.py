@@ -11,10 +11,12 @@ tables, of which a batch reads only the dates it touches.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokecast.settings import Settings
 from spokecast.sources.outputs import Output
-from spokecast.sources.workspace import materialize
+
+_BATCHES_PER_COMPACTION = 24
 
 
 def run_stream(rows: DataFrame, output: Output, merge: Callable[[DataFrame], None], settings: Settings) -> None:
@@ -40,18 +42,22 @@ def keep_upserted(
     settings: Settings,
     finish: Callable[[DataFrame], DataFrame] = lambda table: table,
 ) -> DataFrame:
-    """Keep a streaming aggregate in the stored table ``current``, and return that table.
+    """Keep a streaming aggregate in the stored table ``changes``, and return its current rows.
 
-    ``finish`` can add columns that depend on the whole table.
+    A batch adds only the rows it changed, with its ``revision``, and a key's row is that of its highest
+    revision. Now and then a batch replaces them all by those. ``finish`` derives what is returned.
     """
+    schema = aggregate.withColumn("revision", F.lit(0)).schema
 
-    def stored() -> DataFrame:
-        return output.read_latest("current", aggregate.schema)
+    def current(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), "revision").alias("row")).select("row.*")
 
     def upsert(changed: DataFrame) -> None:
-        changed = materialize(changed)
-        unchanged = stored().join(changed, list(keys), "left_anti")
-        output.replace("current", finish(changed.unionByName(unchanged)))
+        newest = output.newest()
+        compacts = newest is not None and newest.number - newest.since + 1 >= _BATCHES_PER_COMPACTION
+        with output.publish("replaces" if compacts else "adds") as version:
+            rows = changed.withColumn("revision", F.lit(version.number))
+            version.write("changes", current(rows.unionByName(output.read("changes", schema))) if compacts else rows)
 
     run_stream(aggregate, output, upsert, settings)
-    return output.latest().read("current") if output.versions() else finish(stored())
+    return finish(current(output.read("changes", schema)).drop("revision"))

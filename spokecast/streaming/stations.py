@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokecast.functions.columns import named
-from spokecast.operators import snapshots
+from spokecast.operators import coverage, snapshots
 from spokecast.operators.history import COMPLETE, stream_observations
 from spokecast.operators.timeline import LATEST_READING
 from spokecast.settings import DEFAULTS, TARGETS, Settings
@@ -61,15 +61,18 @@ def stream_coverage_milestones(
 ) -> DataFrame:
     """Keep each station's days of history, and the date by which it had enough to be trained on.
 
-    Writes ``coverage_milestones``. A station's state is its set of dates, which the calendar bounds.
+    Writes ``coverage_milestones``. A station's state is its day bitmaps, of which a batch touches few.
     """
-    rows = stream_observations(spark, data_dir, settings)
-    stations = rows.groupBy("station").agg(*named(dates="sort_array(collect_set(date))"))
-    milestones = stations.selectExpr(
-        "station",
-        "size(dates) AS days",
-        f"try_element_at(dates, {settings.min_days}) AS covered_on",
-        f"greatest({settings.min_days} - size(dates), 0) AS days_missing",
-        "array_max(dates) AS last_date",
-    )
-    return keep_upserted(milestones, ["station"], Output(spark, output_dir, "coverage_milestones"), settings)
+
+    def milestones(blocks: DataFrame) -> DataFrame:
+        return coverage.dates_per_station(blocks).selectExpr(
+            "station",
+            "size(dates) AS days",
+            f"try_element_at(dates, {settings.min_days}) AS covered_on",
+            f"greatest({settings.min_days} - size(dates), 0) AS days_missing",
+            "array_max(dates) AS last_date",
+        )
+
+    seen = coverage.day_blocks(stream_observations(spark, data_dir, settings))
+    output = Output(spark, output_dir, "coverage_milestones")
+    return keep_upserted(seen, ["station", "block"], output, settings, milestones)

@@ -2,15 +2,16 @@
 
 import contextlib
 import datetime
-import io
 import math
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from spokecast.sources.schemas import TABLES
 
@@ -68,9 +69,29 @@ def run_together(run, jobs) -> dict[object, Future]:
 
 def physical_plan(result: DataFrame) -> str:
     """The text that ``explain`` prints."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextlib.contextmanager
+def recorded_plans():
+    """Gives a list that gains the plan of everything that is checkpointed or written, in any thread."""
+    plans = []
+
+    def recording(owner, name: str, rows_in):
+        original = getattr(owner, name)
+
+        def record(self, *arguments, **options):
+            plans.append(physical_plan(rows_in(self)))
+            return original(self, *arguments, **options)
+
+        return mock.patch.object(owner, name, record)
+
+    with (
+        recording(ClassicDataFrame, "checkpoint", lambda rows: rows),
+        recording(DataFrameWriter, "parquet", lambda writer: writer._df),
+        recording(DataFrameWriter, "csv", lambda writer: writer._df),
+    ):
+        yield plans
 
 
 def _plain(value):

@@ -19,8 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        # The tables are tiny, so the time goes into planning. The quick compiler alone suits that best.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", options)

@@ -1,6 +1,7 @@
 """Jobs that keep stored tables: what they set aside, and what a later or repeated run does to them."""
 
 import csv
+import os
 from datetime import date
 from pathlib import Path
 
@@ -25,6 +26,7 @@ from spokecast.plans import (
     quality,
     serving,
 )
+from spokecast.sources import folders
 from spokecast.sources.outputs import Output
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.network import JUST_COVERED, add_rows, arrow_rows, poll_text, reading, response, utc
@@ -102,6 +104,9 @@ def test_compaction_keeps_the_rows_and_what_was_merged(spark, data_dir, output_d
     history = Output(spark, output_dir, "history")
     assert history.parts_per_date("readings") == {"2024-07-01": 1, "2024-07-02": 1}
     assert history.read("quarantine", polls.QUARANTINE).count() == 1
+    listed = rows_of(published(spark, output_dir, "retention", "superseded_folders"))
+    tables = ("merged_files/date=1970-01-01", "quarantine", "readings/reading_date=2024-07-01")
+    assert sorted(listed) == [(f"{history.folder}/{table}/version={number}",) for table in tables for number in (1, 2)]
 
 
 def test_times_at_the_ends_of_the_calendar_do_not_block_the_merge(spark, data_dir, output_dir):
@@ -189,6 +194,83 @@ def test_means_are_updated_without_the_old_files_and_count_none_twice(spark, tmp
 def test_files_merged_late_or_twice_equal_a_rebuild(spark, awkward_dir, data_dir, output_dir, job, table, statement):
     rows = arrow_rows(awkward_dir, table)
     is_late = pc.starts_with(rows["file_name"], "3")
-    for batch in (rows.filter(pc.invert(is_late)), rows.filter(is_late), rows.slice(0, 0)):
+    late = rows.filter(is_late)
+    for batch in (rows.filter(pc.invert(is_late)), late.slice(3), late.slice(0, 3), rows.slice(0, 0)):
         add_rows(data_dir, table, batch)
         assert_matches_sql(job(spark, data_dir, output_dir), statement, data_dir)
+
+
+@pytest.mark.parametrize("job", [collection.history_upsert, collection.compact_history])
+def test_daily_files_reach_a_history_that_polls_began(spark, data_dir, output_dir, job):
+    def stored() -> list:
+        return sorted(rows_of(polls.read_history(Output(spark, output_dir, "history")).select("number")))
+
+    also_polled = reading(1, utc("2024-07-01T10:00"))
+    add_rows(data_dir, "readings", [also_polled, also_polled, reading(3, utc("2024-07-20T10:00"))])
+    add_rows(data_dir, "poll_files", [(1, "21-07-2024_00:05.csv", poll_text(FIRST, SECOND))])
+    collection.daily_merge(spark, data_dir, output_dir)
+    job(spark, data_dir, output_dir)
+    assert stored() == [(1,), (1,), (2,), (3,)]
+    add_rows(data_dir, "readings", [also_polled, reading(2, utc("2024-07-01T11:00"), docks=None)])
+    job(spark, data_dir, output_dir)
+    assert stored() == [(1,), (1,), (1,), (2,), (3,)]
+
+
+def test_a_merge_looks_at_no_more_folders_after_many_earlier_ones(spark, tmp_path, output_dir, monkeypatch):
+    listed, matching = [], folders.matching
+    monkeypatch.setattr(folders, "matching", lambda *given: listed.extend(found := matching(*given)) or found)
+
+    def entries_listed_to_merge(day: int) -> int:
+        lines = poll_text(f"1,10,5,5,2024-07-0{day}T10:00:00Z")
+        add_rows(tmp_path / str(day), "poll_files", [(day, f"0{day}-07-2024_10:05.csv", lines)])
+        listed.clear()
+        polls.merge_polls(Output(spark, output_dir, "history"), spark.read.parquet(f"{tmp_path}/{day}/*"))
+        return len(listed)
+
+    _, second, *_, fifth = map(entries_listed_to_merge, range(1, 6))
+    assert fifth == second
+
+
+def readings_counted_by(job, spark, data_dir: str, output_dir: str) -> int:
+    job(spark, data_dir, output_dir, Settings(min_days=1))
+    if job is dataset.incremental_dataset_refresh:
+        return read_dataset(Output(spark, output_dir, "dataset")).count()
+    is_means = job is baseline.incremental_mean_update
+    stored = ("running_means", "cells") if is_means else ("coverage_summaries", "day_blocks")
+    return published(spark, output_dir, *stored).groupBy().sum("readings").first()[0]
+
+
+@pytest.mark.parametrize(
+    "job", [baseline.incremental_mean_update, coverage.approx_station_coverage, dataset.incremental_dataset_refresh]
+)
+def test_late_rows_and_rewritten_files_count_and_old_files_are_not_opened(spark, data_dir, output_dir, job):
+    early, late = (reading(1, utc(f"2024-07-{day}T10:00")) for day in ("01", "20"))
+    add_rows(data_dir, "readings", [early, late, late])
+    assert readings_counted_by(job, spark, data_dir, output_dir) == 3
+
+    [file] = Path(data_dir, "readings.parquet").iterdir()
+    rows, as_it_was = pq.read_table(file), file.stat()
+    # The file is corrupted on purpose, with its size and time kept, so that any attempt to read it fails.
+    file.write_bytes(bytes(as_it_was.st_size))
+    os.utime(file, ns=(as_it_was.st_atime_ns, as_it_was.st_mtime_ns))
+    add_rows(data_dir, "readings", [early])
+    assert readings_counted_by(job, spark, data_dir, output_dir) == 4
+
+    pq.write_table(rows.slice(2), file)
+    assert readings_counted_by(job, spark, data_dir, output_dir) == 2
+
+
+def test_a_rebuild_that_would_lose_files_is_refused(spark, tmp_path, output_dir):
+    first, second = (reading(1, utc(f"2024-07-0{day}T10:00")) for day in (1, 2))
+    add_rows(tmp_path / "before", "readings", [first, second])
+    add_rows(tmp_path / "after", "readings", [second])
+    coverage.approx_station_coverage(spark, str(tmp_path / "before"), output_dir)
+    with pytest.raises(ValueError, match="01-07-2024.csv is not there"):
+        coverage.approx_station_coverage(spark, str(tmp_path / "after"), output_dir)
+
+
+def test_a_stop_between_the_old_files_and_the_batch_loses_nothing(spark, data_dir, output_dir, stop_after_publishing):
+    add_rows(data_dir, "readings", [reading(1, utc(f"2024-07-{day}T10:00")) for day in ("01", "20")])
+    with stop_after_publishing("running_means"):
+        baseline.incremental_mean_update(spark, data_dir, output_dir)
+    assert readings_counted_by(baseline.incremental_mean_update, spark, data_dir, output_dir) == 2

@@ -18,6 +18,7 @@ from spokecast.streaming import (
     ingest_sql,
     monitoring,
     monitoring_sql,
+    runner,
     stations,
     stations_sql,
 )
@@ -86,6 +87,28 @@ def test_the_monitor_scores_late_rows_on_their_date_with_a_frozen_baseline(spark
     assert Output(spark, output_dir, "frozen_baseline").latest().number == 1
 
 
+def test_the_monitor_counts_each_reading_once_across_stops(
+    spark, awkward_dir, output_dir, stop_before_publishing, stop_after_publishing
+):
+    in_batches = Settings(files_per_batch=2)
+    for stop in (stop_before_publishing, stop_after_publishing):
+        with stop("forecast_monitor"):
+            monitoring.stream_forecast_monitor(spark, awkward_dir, output_dir, in_batches)
+    scores = monitoring.stream_forecast_monitor(spark, awkward_dir, output_dir, in_batches)
+    assert_matches_sql(scores, monitoring_sql.DAILY_SCORES, awkward_dir, at_least=1)
+
+
+def test_a_batch_writes_only_the_stations_it_changes_until_one_compacts(spark, data_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(runner, "_BATCHES_PER_COMPACTION", 2)
+    written = []
+    for hour, changed in enumerate([range(10), [3], [4]]):
+        add_rows(data_dir, "readings", [reading(station, START + timedelta(hours=hour), hour) for station in changed])
+        board = stations.stream_latest_station_state(spark, data_dir, output_dir)
+        written.append([version.read("changes").count() for version in Output(spark, output_dir, "live_board").versions()])
+    assert written == [[10], [10, 1], [10]]
+    assert dict(rows_of(board.select("station", "available_bikes"))) == dict.fromkeys(range(10), 0) | {3: 1, 4: 2}
+
+
 def test_the_collecting_stream_reports_what_it_dropped(spark, data_dir, output_dir):
     at = utc("2024-07-02T00:10")
     # The bad time and the error page are made up for the test.

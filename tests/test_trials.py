@@ -68,7 +68,7 @@ def test_the_size_search_reports_what_a_shorter_run_would_have_given(spark, awkw
     search = search.set_index(["depth", "rounds"])
     assert len(search) == 4 and search.model_rmse[5, 4] < search.model_rmse[2, 2]
 
-    shorter = Settings(trees=TreeSettings(depth=5, rounds=2))
+    shorter = Settings(trees=TreeSettings(depth=5, rounds=2, validation_days=0))
     rows = frame_of(trials.school_break_feature_trial(spark, awkward_dir, settings=shorter))
     errors = rows[["predicted_base", "baseline"]].sub(rows.available_bikes, axis=0)
     found = search.loc[(5, 2), ["model_mae", "baseline_mae", "model_rmse", "baseline_rmse", "test_rows"]]
