@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from spokecast.plans import (
     archive,
+    audit,
     baseline,
     collection,
     coverage,
@@ -30,7 +31,7 @@ from spokecast.streaming import answers, ingest, monitoring, stations
 _MODULES = (
     *(collection, archive, feed_checks, quality, coverage, listings),
     *(dataset, baseline, risk, training, trials),
-    *(directory, serving, prediction, nightly),
+    *(directory, serving, prediction, nightly, audit),
     *(patterns, timeline, geography),
     *(ingest, stations, monitoring, answers),
 )

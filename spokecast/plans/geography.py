@@ -7,6 +7,7 @@ from spokecast.operators import baseline, spatial
 from spokecast.operators.baseline import SLOT
 from spokecast.operators.components import connected_components
 from spokecast.operators.history import History
+from spokecast.operators.lookup import Lookup
 from spokecast.operators.snapshots import current_listing
 from spokecast.plans.risk import FIXED_THRESHOLDS
 from spokecast.session import side_by_side
@@ -58,9 +59,10 @@ def station_walk_groups(
 
     sites, history = side_by_side(spark, grouped_sites, lambda: History.read(spark, data_dir, settings))
     covered = history.stations.table.selectExpr("station", "true AS is_covered")
-    members = materialize(stations.join(covered, "station", "left").join(sites, _POSITION))
+    members = materialize(Lookup.measured(sites, _POSITION).onto(stations).join(covered, "station", "left"))
     groups = members.groupBy("group_id").agg(*named(group_size="count(*)", group_covered="count(is_covered)"))
-    return members.join(groups, "group_id").select("station", "neighbours", "group_id", "group_size", "group_covered")
+    grouped = Lookup.measured(groups, ["group_id"]).weighed("group_size").onto(members)
+    return grouped.select("station", "neighbours", "group_id", "group_size", "group_covered")
 
 
 def _placed_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def daily_file_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
     # A reading that is in two files is misdated by at least one. Only such readings need comparing.
     misdated = Lookup.measured(rows.where("utc_date != file_date").select("values_hash").distinct(), ["values_hash"])
     repeats = (
-        rows.join(misdated.join_side, "values_hash", "left_semi")
+        misdated.onto(rows, "left_semi")
         .groupBy(*READING_VALUES, "file_date")
         .agg(*named(copies="count(*)"))
         .selectExpr("*", f"min(file_date) OVER (PARTITION BY {', '.join(READING_VALUES)}) AS first_filed")
@@ -72,7 +72,7 @@ def reading_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
     conflicts = Lookup.measured(instants.where("in_conflict"), instant)
     broken = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in READING_RULES.items())
     flagged = (
-        readings.join(conflicts.join_side, instant, "left")
+        conflicts.onto(readings, "left")
         .where(" OR ".join(READING_RULES.values()))
         .selectExpr(*readings.columns, f"array_compact(array({broken})) AS reasons")
     )

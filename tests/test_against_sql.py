@@ -5,6 +5,8 @@ import pytest
 from spokecast.plans import (
     archive,
     archive_sql,
+    audit,
+    audit_sql,
     baseline,
     baseline_sql,
     collection,
@@ -42,7 +44,7 @@ from spokecast.streaming import (
     stations,
     stations_sql,
 )
-from tests.compare import assert_matches_sql, physical_plan, run_together
+from tests.compare import assert_matches_sql, physical_plan, recorded_plans, run_together
 
 STATEMENTS = {
     collection.collect_readings: collection_sql.SAME_DAY_READINGS,
@@ -97,6 +99,7 @@ STATEMENTS = {
     serving.day_feature_grid: serving_sql.DAY_FEATURES,
     serving.day_chart_series: serving_sql.CHART_SERIES,
     serving.risk_cards: serving_sql.RISK_CARDS,
+    audit.served_forecast_audit: audit_sql.AUDITED_REQUESTS,
     patterns.rain_effect: patterns_sql.RAIN_EFFECT,
     patterns.calendar_effect_profile: patterns_sql.CALENDAR_EFFECT,
     patterns.monthly_drift: patterns_sql.MONTHLY_DRIFT,
@@ -125,20 +128,27 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 @pytest.fixture(scope="module", params=BROADCAST_THRESHOLDS)
 def results(request, spark, configured):
-    """A data folder, and the plan and rows that each job gave for it."""
+    """A data folder, the plan and rows that each job gave for it, and the plans of all that the jobs stored."""
     data_dir = request.getfixturevalue(request.param)
 
     def run(job):
         result = job(spark, data_dir)
         return physical_plan(result), result.toArrow()
 
-    with configured("spark.sql.autoBroadcastJoinThreshold", BROADCAST_THRESHOLDS[request.param]):
-        return data_dir, run_together(run, STATEMENTS)
+    threshold = BROADCAST_THRESHOLDS[request.param]
+    with configured("spark.sql.autoBroadcastJoinThreshold", threshold), recorded_plans() as stored:
+        return data_dir, run_together(run, STATEMENTS), stored
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job(results, job):
-    data_dir, outcomes = results
+    data_dir, outcomes, _ = results
     plan, rows = outcomes[job].result()
     assert_matches_sql(rows, STATEMENTS[job], data_dir, at_least=1)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+def test_the_stages_before_each_write_and_checkpoint_scale_too(results):
+    _, _, plans = results
+    assert len(plans) > len(STATEMENTS)
+    assert not [plan for plan in plans if any(operator in plan for operator in UNSCALABLE_OPERATORS)]
