@@ -47,11 +47,12 @@ def parse_integer(text: str, sql_type: str) -> Column:
 def parse_json(text: str, sql_type: str = "VARIANT") -> Column:
     """The value of a text that is one JSON value from its first character to its last; null for any other.
 
-    Spark's readers stop after the first value. So the text is set in an object whose next field must
-    be read as well. That field holds a hash of the text, which the text cannot have written itself.
+    Spark's readers stop after the first value. So the text is set in a list, and the field after that
+    list must be read as well. It holds a hash of the text, which the text cannot have written itself.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal, F.lit("}"))
+    sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.array(F.from_json(sealed, f"value {sql_type}, seal BIGINT", strict))
-    return F.get(F.filter(parsed, lambda one: one["seal"] == seal), 0)["value"]
+    parsed = F.array(F.from_json(sealed, f"values ARRAY<{sql_type}>, seal BIGINT", strict))
+    whole = F.filter(parsed, lambda one: (one["seal"] == seal) & (F.size(one["values"]) == 1))
+    return F.get(F.get(whole, 0)["values"], 0)
