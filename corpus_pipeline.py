@@ -24,9 +24,11 @@ from spokecast.sources.workspace import output_folder
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in any of the languages that the corpus's ``lang`` labels teach.
 
-    Null and empty texts go, like others without letters. A document needs no label of its own.
+    Null and empty texts go, like others without letters. A document needs no label of its own. If
+    none has one, there is nothing to learn from, and all stay.
     """
-    return keep_languages(docs, fit_text_model(docs))
+    model = fit_text_model(docs)
+    return keep_languages(docs, model) if model.languages else docs.where("doc_id IS NOT NULL")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

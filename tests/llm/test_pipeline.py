@@ -63,3 +63,7 @@ def test_the_leak_report_has_every_document(spark, corpus_dir):
     report = benchmark_leaks(spark, corpus_dir).collect()
     assert len(report) == len(CLEAN + NO_LANGUAGE + COPIES + LEAKED)
     assert [(row.doc_id, row.item_id, row.score) for row in report if row.contaminated] == [(120, 7, 1.0)]
+
+
+def test_a_corpus_without_language_labels_is_not_thrown_away(spark, corpus_dir):
+    assert corpus_pipeline.identify(spark, documents(spark, [row[:2] for row in CLEAN]), corpus_dir).count() == 90
