@@ -111,7 +111,8 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         _digest("bundle, rest, size", in_prefix).alias("group"),
         _digest("bundle, size, if(shared = size, NULL, doc_id)", "true").alias("identity"),
     )
-    sets = materialize_and_release(sets.selectExpr("*", "held.bundle AS bundles", "held.weight AS weights").drop("held"))
+    sets = sets.selectExpr("* EXCEPT (held)", "held.bundle AS bundles", "held.weight AS weights")
+    sets = materialize_and_release(sets)
     alike = [F.any_value(name).alias(name) for name in ("size", "bundles", "weights", "prefix", "rarity", "group")]
     members = materialize(sets.groupBy("identity").agg(*named(doc_id="min(doc_id)", load="count(*)"), *alike))
     originals = Lookup.measured(members.where("load > 1").selectExpr("identity", "doc_id AS b", "load"), ["identity"])

@@ -89,7 +89,7 @@ def _postings(texts: DataFrame, shingle_words: int, buckets: int, crowding: Broa
             bucket = (mix(sets.values + is_crowding * doc_ids) % buckets).astype(np.min_scalar_type(buckets))
             order = np.argsort(bucket, kind="stable")
             used, sizes = _runs(bucket[order])
-            shingles, holders = (Lists(column[order], bounds_of(sizes)).to_binary() for column in (sets.values, doc_ids))
+            shingles, holders = (Lists(side[order], bounds_of(sizes)).to_binary() for side in (sets.values, doc_ids))
             yield pa.record_batch({"bucket": used.astype(np.int64), "shingles": shingles, "doc_ids": holders})
 
     return texts.mapInArrow(deal, "bucket LONG, shingles BINARY, doc_ids BINARY")

@@ -33,7 +33,12 @@ CASES = {
     ),
     2: ([], [(0, name, "any", "{}", needs) for name, needs in NEEDS.items()], [(name, "") for name in NEEDS], []),
     3: ([(turn, "user", str(turn)) for turn in range(250)], [], [], []),
-    4: ([(0, "user", ODD_TEXTS[5])], [(0, "a", "any", "1"), (2, "b", "any", "2", ["a", None])], [("a", ""), ("b", "")], []),
+    4: (
+        [(0, "user", ODD_TEXTS[5])],
+        [(0, "a", "any", "1"), (2, "b", "any", "2", ["a", None])],
+        [("a", ""), ("b", "")],
+        [],
+    ),
     5: ([], [(0, "a", "add", '{"a": "1"}')], [("a", "x"), ("a", "y")], ["conflicting_results", "invalid_arguments"]),
     6: ([], [(0, "a", "add", '{"a": ')], [("b", "")], ["malformed_arguments", "orphan_result", "unanswered_call"]),
     7: ([], [(0, "a", None, "{}"), (1, "a", "any", "{}")], [("a", "")], ["repeated_call_id", "unknown_tool"]),
@@ -61,10 +66,8 @@ CASES = {
 
 
 def formatted(spark, cases) -> list:
-    tables = (
-        with_clashing_columns(table(spark, [(conv_id, *row) for conv_id, case in cases.items() for row in case[at]], schema))
-        for at, schema in enumerate(SCHEMAS)
-    )
+    rows = ([(conv_id, *row) for conv_id, case in cases.items() for row in case[at]] for at in range(len(SCHEMAS)))
+    tables = (with_clashing_columns(table(spark, *given)) for given in zip(rows, SCHEMAS))
     return format_chats(*tables, TOOLS, part_messages=100).collect()
 
 
@@ -107,7 +110,8 @@ def test_calls_come_in_waves_after_the_results_they_need(chats):
         return max((wave(needed) + 1 for needed in NEEDS[name]), default=0)
 
     expected = sorted((wave(name), is_result, name) for name in NEEDS for is_result in (False, True))
-    assert [(message["role"] == "tool", message["id"]) for message in messages(chats, 2)] == [row[1:] for row in expected]
+    written = [(message["role"] == "tool", message["id"]) for message in messages(chats, 2)]
+    assert written == [row[1:] for row in expected]
     assert [message["id"] for message in messages(chats, 8)] == list("zzabcabc")
 
 
@@ -139,7 +143,8 @@ def test_arguments_are_held_to_nested_schemas(spark):
             "place": {"type": "object", "required": ["open"], "properties": {"open": {"type": "boolean"}}},
         },
     }
-    good = [{"n": 1}, {"n": None}, {"n": 4.0, "unit": {"a": 2, "b": 1}, "tags": ["#a"], "place": {"open": False, "x": 1}}]
+    good = [{"n": 1}, {"n": None}]
+    good += [{"n": 4.0, "unit": {"a": 2, "b": 1}, "tags": ["#a"], "place": {"open": False, "x": 1}}]
     bad = [[], "n", {}, {"n": "1"}, {"n": 1.5}, {"n": 0}, {"n": 5}, {"n": True}]
     extras = {"other": [1], "unit": ["2", None], "place": [{}, {"open": "true"}]}
     extras["tags"] = ["#a", ["#"], ["ab"], [12], [None], ["#a"] * 3]

@@ -35,15 +35,15 @@ def scored(spark, sample_dir, tmp_path_factory):
     return labels, {job: [done[job, folder].result() for folder in (data_dir, flipped_dir)] for job in FOLDS}
 
 
-@pytest.mark.parametrize("job, least_auc, least_accuracy", [(toxicity_scores, 0.85, 0.93), (quality_scores, 0.97, 0.97)])
-def test_held_out_documents_are_told_apart_without_their_labels(scored, job, least_auc, least_accuracy):
+@pytest.mark.parametrize("job, least_auc, least_right", [(toxicity_scores, 0.85, 0.93), (quality_scores, 0.97, 0.97)])
+def test_held_out_documents_are_told_apart_without_their_labels(scored, job, least_auc, least_right):
     (name, fold, of), (result, with_flipped_labels) = FOLDS[job], scored[1][job]
     pd.testing.assert_frame_equal(result, with_flipped_labels)
     assert result.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % of == fold for doc_id in result.doc_id]
     assert result.score.between(0, 1).all() and (result.predicted == (result.score >= 0.3)).all()
     held_out = result[result.held_out].merge(scored[0])
     assert area_under_curve(held_out.score, held_out[name]) >= least_auc
-    assert (held_out.predicted == held_out[name]).mean() >= least_accuracy
+    assert (held_out.predicted == held_out[name]).mean() >= least_right
 
 
 def test_toxic_texts_that_nobody_confirmed_are_found(spark):

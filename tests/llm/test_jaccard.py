@@ -47,7 +47,8 @@ def texts() -> dict:
         copy = list(original)
         for _ in range(edits):
             at = draw.randrange(len(copy))
-            copy[at : at + draw.randint(0, 1)] = draw.choices(["one", "two", f"new{draw.random()}"], k=draw.randint(0, 1))
+            put_in = draw.choices(["one", "two", f"new{draw.random()}"], k=draw.randint(0, 1))
+            copy[at : at + draw.randint(0, 1)] = put_in
         return copy
 
     for family, size in enumerate((70, 70, 12, 5, 2)):

@@ -54,7 +54,7 @@ def expected(spark, rows):
     return mixed_in_sequence(rows, dict(rows_of(documents(spark, rows).select("doc_id", uniform_draw(MIX.seed)))))
 
 
-def test_the_plan_equals_a_sequential_one_when_sources_span_tasks(spark, rows, expected, configured, without_broadcasts):
+def test_the_plan_equals_a_sequential_one_across_tasks(spark, rows, expected, configured, without_broadcasts):
     docs = documents(spark, [*rows, *rows[:30], (None, "no id", "good", "a")])
     with configured("spark.sql.adaptive.coalescePartitions.enabled", "false"):
         plan = plan_mix(docs, repeating_weights(docs, (3, 1, 2)), MIX)

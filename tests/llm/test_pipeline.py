@@ -13,7 +13,7 @@ from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, table
 
 ITEM = prose(30, "item")
 CLEAN = [(doc_id, prose(60, doc_id), "en", ("a", "b", None)[doc_id % 3]) for doc_id in range(90)]
-NO_LANGUAGE = [(100, None, "en", "a"), (101, "", None, None), (102, "12 34 56", "en", "b"), (None, prose(9, 0), "en", "a")]
+NO_LANGUAGE = [(100, None, "en", "a"), (101, "", None, None), (102, "12 34 56", "en", "b"), (None, ITEM, "en")]
 COPIES = [(110, CLEAN[4][1].upper(), "en", "a"), (111, f"{CLEAN[5][1]} Thing.", None, "b"), CLEAN[6]]
 LEAKED = [(120, f"{prose(60, 120)} {ITEM}", "en", "a")]
 

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stated_in_sql, words
 
 ARTICLE = prose(120, "article")
-CLUTTER = ["Home | News | Sport | Contact", "Sign in", "", "We use cookies.", "© 2031 Nobody", "BUY!! NOW!! $$$", "tags a b"]
+CLUTTER = ["Home | News | Contact", "Sign in", "", "We use cookies.", "© 2031 Nobody", "BUY!! NOW!! $$$", "tags a b"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -47,7 +47,8 @@ def test_failing_lines_go_first_and_then_documents_that_lost_too_much(spark):
     assert judged[1].loss == 0 < judged[2].loss < 0.3 < judged[3].loss and not judged[3].base_failed
     cleaned = clean_documents(docs)
     assert cleaned.columns == docs.columns
-    assert_same_rows(cleaned.select("doc_id", "text", "kept"), [(1, ARTICLE, "untouched"), (2, f"Hello.\n{ARTICLE}", "untouched")])
+    expected = [(1, ARTICLE, "untouched"), (2, f"Hello.\n{ARTICLE}", "untouched")]
+    assert_same_rows(cleaned.select("doc_id", "text", "kept"), expected)
 
 
 def test_a_caller_can_bring_rules(spark):

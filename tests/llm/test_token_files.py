@@ -41,7 +41,7 @@ def test_a_round_trip_over_many_blocks_and_files(spark, configured, output_dir,
     tokenizer = Tokenizer.from_file(encoding.tokenizer_file)
     lists = [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for _, text in rows]
     starts = accumulate(map(len, lists), initial=0)
-    expected = [(row[0], start, len(ids), np.array(ids, "<u4").tobytes()) for row, start, ids in zip(rows, starts, lists)]
+    expected = [(row[0], at, len(ids), np.array(ids, "<u4").tobytes()) for row, at, ids in zip(rows, starts, lists)]
     assert sorted(rows_of(read_token_files(spark, output_dir))) == expected
 
     files = sorted(Path(output_dir).glob("part-*"))
