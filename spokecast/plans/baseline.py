@@ -16,7 +16,6 @@ from spokecast.operators.ranking import with_rows_before
 from spokecast.settings import DEFAULTS, TARGETS, Settings
 from spokecast.sources.intake import Intake
 from spokecast.sources.outputs import Output
-from spokecast.sources.tables import read_table
 from spokecast.sources.workspace import materialize
 
 

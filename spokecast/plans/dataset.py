@@ -34,7 +34,8 @@ def build_training_dataset(
     if history_dir is None:
         output = dataset.open_dataset(spark, data_dir, output_dir, None, settings)
     else:
-        output, readings = Output(spark, output_dir, "dataset"), polls.as_readings(Output(spark, history_dir, "history"))
+        output = Output(spark, output_dir, "dataset")
+        readings = polls.as_readings(Output(spark, history_dir, "history"))
         dataset.write_dataset(output, readings, read_table(spark, data_dir, "station_snapshots"), settings)
     return dataset.read_dataset(output).drop("last_update")
 

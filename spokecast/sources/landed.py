@@ -45,7 +45,7 @@ def daily_lines(reader: Reader, folder: str) -> DataFrame:
     lines = lines.selectExpr(_DATED_NAME, "value AS line", """split(replace(value, '"'), ',') AS fields""")
     lines = lines.where(~F.expr("""replace(line, '"')""").isin("", ",".join(schemas.READING_VALUES)))
     kinds = {"number": "bigint"} | dict.fromkeys(schemas.COUNTS, "int")
-    values = [text.parse_integer(f"get(fields, {at})", kind).alias(name) for at, (name, kind) in enumerate(kinds.items())]
+    values = [text.parse_integer(f"get(fields, {at})", kinds[name]).alias(name) for at, name in enumerate(kinds)]
     wall_clock, offset = (F.regexp_extract(F.get("fields", 4), _DAILY_TIME, group) for group in (1, 2))
     instant = F.concat(wall_clock, F.when(offset == "", "Z").otherwise(offset)).try_cast("timestamp_ltz")
     bad_count = " OR ".join(f"({name} IS NULL AND fields[{at}] != '')" for at, name in enumerate(kinds))

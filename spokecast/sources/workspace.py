@@ -50,7 +50,8 @@ def materialize(rows: DataFrame) -> DataFrame:
         return stored
     # A checkpoint keeps its plan's size estimate, and joins multiply estimates. In a loop their
     # digits grow exponentially until planning stalls, so a meaningless one is dropped.
-    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False), spark)
+    unestimated = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(unestimated, spark)
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -55,7 +55,10 @@ def test_a_request_knows_only_the_files_of_earlier_days(spark, data_dir, output_
     mondays_and_a_tuesday(data_dir)
     add_rows(data_dir, "readings", [reading(1, utc("2024-01-15T08:00"), 9, filed=utc("2024-03-01T00:00"))])
     asked = {1: ("01-08", 1, 8), 2: ("02-05", 1, 8), 3: ("02-05", 1, 12), 4: ("02-05", 2, 8), 5: ("02-05", 1, 24)}
-    requests = [(n, utc(f"2024-{day}T07:00"), station, None, "2024-02-05", hour) for n, (day, station, hour) in asked.items()]
+    requests = [
+        (request_id, utc(f"2024-{day}T07:00"), station, None, "2024-02-05", hour)
+        for request_id, (day, station, hour) in asked.items()
+    ]
     add_rows(data_dir, "forecast_requests", requests * 2)
     audited = audit.served_forecast_audit(spark, data_dir, output_dir, Settings(zone="UTC", min_days=2))
     assert_same_rows(

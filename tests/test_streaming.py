@@ -104,7 +104,8 @@ def test_a_batch_writes_only_the_stations_it_changes_until_one_compacts(spark, d
     for hour, changed in enumerate([range(10), [3], [4]]):
         add_rows(data_dir, "readings", [reading(station, START + timedelta(hours=hour), hour) for station in changed])
         board = stations.stream_latest_station_state(spark, data_dir, output_dir)
-        written.append([version.read("changes").count() for version in Output(spark, output_dir, "live_board").versions()])
+        in_force = Output(spark, output_dir, "live_board").versions()
+        written.append([version.read("changes").count() for version in in_force])
     assert written == [[10], [10, 1], [10]]
     assert dict(rows_of(board.select("station", "available_bikes"))) == dict.fromkeys(range(10), 0) | {3: 1, 4: 2}
 
