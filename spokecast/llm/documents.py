@@ -8,6 +8,10 @@ from spokecast.operators.lookup import Lookup
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The filter of rejected ids has at most this many cells of 64 bits. These bits of a hash choose its marks in a cell.
+_MOST_CELLS = 1 << 20
+_MARKS = " | ".join(f"shiftleft(1L, int(shiftright(id_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a data folder."""
@@ -37,9 +41,25 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows, with all their columns, that have a ``doc_id`` which is not among the rejected."""
+    """The rows, with all their columns, that have a ``doc_id`` which is not among the rejected.
+
+    If those are too many to broadcast, a Bloom filter of bounded size first lets through the rows
+    that are certainly not among them. Only the others' texts are shuffled, for the exact join.
+    """
     packed = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    return Lookup.measured(rejected.select("doc_id").distinct(), ["doc_id"]).onto(packed, "left_anti").select("row.*")
+    ids = Lookup.measured(rejected.select("doc_id").distinct(), ["doc_id"])
+    if ids.fits_broadcast:
+        return ids.onto(packed, "left_anti").select("row.*")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        hashed = rows.selectExpr("*", "xxhash64(bigint(doc_id)) AS id_hash")
+        return hashed.withColumn("cell", F.pmod("id_hash", F.lit(min(ids.size // 64 + 1, _MOST_CELLS))))
+
+    bloom = placed(ids.table).groupBy("cell").agg(F.expr(f"bit_or({_MARKS}) AS marks"))
+    tested = placed(packed).join(F.broadcast(bloom), "cell", "left")
+    is_suspect = F.expr(f"({_MARKS}) & ~coalesce(marks, 0) = 0")
+    cleared = ids.onto(tested.where(is_suspect).select(packed.columns), "left_anti")
+    return tested.where(~is_suspect).select("row").union(cleared.select("row")).select("row.*")
 
 
 def bounded_sample(rows: DataFrame, most: int, seed: int) -> DataFrame:
