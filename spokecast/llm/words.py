@@ -3,6 +3,8 @@
 Different words or n-grams get the same hash with a chance of 2**-64, which the operators neglect.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -46,8 +48,16 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of rows, with about ``CHUNK_BYTES`` in their column ``text``."""
-    return (batch[start:end] for batch in batches for start, end in _chunk_ranges(batch["text"]))
+    """Consecutive slices of a task's rows, with about ``CHUNK_BYTES`` in their column ``text``."""
+    yield from (batch[start:end] for batch in batches for start, end in _chunk_ranges(batch["text"]))
+    _return_freed_memory()
+
+
+def _return_freed_memory() -> None:
+    """A worker outlives its task, and its allocators would keep their peak while later stages need the memory."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _chunk_ranges(texts: pa.Array) -> Iterable[tuple[int, int]]:
