@@ -25,7 +25,7 @@ from spokecast.functions.text import parse_json
 from spokecast.llm.json_schema import Schema, conforms
 from spokecast.operators.lookup import Lookup
 from spokecast.operators.ranking import with_total_before_in_group
-from spokecast.sources.workspace import materialize, materialize_and_release, materialize_measured
+from spokecast.sources.workspace import materialize_and_release, materialize_measured
 
 ROLES = ("system", "user", "assistant")
 
@@ -33,6 +33,7 @@ _NO_TURN = 2**63 - 2
 _NO_CALL = _NO_TURN + 1
 _AFTER_ALL_WAVES = 2**31 - 1
 _CALL = "struct(conv_id, string({}) AS call_id) AS call"
+_MESSAGE_ORDER = ("turn", "wave", "kind", "label", "json")
 
 
 def format_chats(
@@ -44,7 +45,7 @@ def format_chats(
     those messages, and ``valid`` if there are none. A conversation of more than ``part_messages``
     messages goes on in further parts, so no row and no task has to hold it whole.
     """
-    calls = materialize(_distinct_calls(calls))
+    calls = materialize_and_release(_distinct_calls(calls))
     issued = Lookup.measured(calls.groupBy("call").agg(*named(turn="min(own_turn)", calls="count(*)")), ["call"])
     results = results.selectExpr(_CALL.format("call_id"), "string(content) AS content")
     results = materialize_and_release(results.distinct())
@@ -52,9 +53,9 @@ def format_chats(
     of_calls = _call_messages(links.weighed("calls").onto(calls), tools)
     of_results = _result_messages(links.weighed("results").onto(results))
     messages = materialize_and_release(_turn_messages(turns).unionByName(of_calls).unionByName(of_results))
-    placed = with_total_before_in_group(messages, "conv_id", ["turn", "wave", "kind", "label", "json"], "position")
-    in_order = "array_join(sort_array(collect_list(struct(position, json))).json, ',')"
-    parts = placed.groupBy("conv_id", F.expr(f"position div {part_messages} AS part")).agg(
+    in_order = f"array_join(sort_array(collect_list(struct({', '.join(_MESSAGE_ORDER)}))).json, ',')"
+    placed = _with_parts(messages, part_messages)
+    parts = placed.groupBy("conv_id", "part").agg(
         *named(
             json=f"""concat('{{"messages":[', {in_order}, ']}}')""",
             n_messages="count(*)",
@@ -65,6 +66,16 @@ def format_chats(
     return parts.withColumn("valid", F.size("problems") == 0)
 
 
+def _with_parts(messages: DataFrame, part_messages: int) -> DataFrame:
+    """Add each message's ``part``. Only conversations that need several are ranked, each over many tasks."""
+    messages = messages.withColumn("chat", F.struct("conv_id"))
+    lengths = messages.groupBy("chat").agg(*named(load="count(*)"))
+    long_chats = Lookup.measured(lengths.where(F.col("load") > part_messages), ["chat"]).weighed()
+    whole = long_chats.onto(messages, "left_anti").withColumn("position", F.lit(0).cast("long"))
+    ranked = with_total_before_in_group(long_chats.onto(messages, "left_semi"), "conv_id", _MESSAGE_ORDER, "position")
+    return whole.unionByName(ranked).withColumn("part", F.expr(f"position div {part_messages}"))
+
+
 def _distinct_calls(calls: DataFrame) -> DataFrame:
     return calls.selectExpr(
         _CALL.format("call_id"),

@@ -120,6 +120,14 @@ def test_a_long_conversation_goes_on_in_parts(chats):
     assert contents == [str(turn) for turn in range(250)] and len(chats) == len(CASES) + 2
 
 
+def test_a_second_part_begins_one_message_past_the_limit_also_without_an_id(spark):
+    lengths = {1: 100, 2: 101, None: 101}
+    cases = {key: ([(turn, "user", str(turn)) for turn in range(length)], [], []) for key, length in lengths.items()}
+    chats = {(row.conv_id, row.part): row for row in formatted(spark, cases)}
+    contents = {key: [int(message["content"]) for message in messages(chats, *key)] for key in chats}
+    assert contents == {(key, 0): list(range(100)) for key in lengths} | {(2, 1): [100], (None, 1): [100]}
+
+
 def test_problems_are_named_and_nothing_is_dropped(chats):
     assert {conv_id: chats[conv_id, 0].problems for conv_id in CASES} == {key: case[3] for key, case in CASES.items()}
     assert all(row.valid == (not row.problems) for row in chats.values())
