@@ -9,13 +9,17 @@ Three tables go in:
 A turn's calls come before its text, in waves: first those that need no other call of the turn, then
 their results, then the calls that waited for those. All of it is built from DataFrame functions.
 
+Links, order and conflicts are worked out on identifiers and 64-bit hashes alone. The tables are read
+again for their texts, which move only to meet their link and to be gathered in their conversation.
+
 Nothing malformed is dropped or fatal; it is written in a fixed place and named in ``problems``.
-Repeated rows count once, and different rows in one place are ordered by their JSON. A null
-``conv_id`` is a conversation of its own. Null turn numbers, and then results without a call, come
-last. Null fields are left out of the JSON, and other columns are ignored.
+Rows that give the same message in the same place count once, and different ones are ordered by their
+JSON. A null ``conv_id`` is a conversation of its own. Null turn numbers, and then results without a
+call, come last. Null fields are left out of the JSON, and other columns are ignored.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +29,16 @@ from spokecast.functions.text import parse_json
 from spokecast.llm.json_schema import Schema, conforms
 from spokecast.operators.lookup import Lookup
 from spokecast.operators.ranking import with_total_before_in_group
-from spokecast.sources.workspace import materialize_and_release, materialize_measured
+from spokecast.sources.workspace import materialize_and_release
 
 ROLES = ("system", "user", "assistant")
 
 _NO_TURN = 2**63 - 2
 _NO_CALL = _NO_TURN + 1
 _AFTER_ALL_WAVES = 2**31 - 1
+_WAVES_PER_CHECKPOINT = 8
 _CALL = "struct(conv_id, string({}) AS call_id) AS call"
+_CHAT = "struct(conv_id) AS chat"
 _MESSAGE_ORDER = ("turn", "wave", "kind", "label", "json")
 
 
@@ -45,89 +51,123 @@ def format_chats(
     those messages, and ``valid`` if there are none. A conversation of more than ``part_messages``
     messages goes on in further parts, so no row and no task has to hold it whole.
     """
-    calls = materialize_and_release(_distinct_calls(calls))
-    issued = Lookup.measured(calls.groupBy("call").agg(*named(turn="min(own_turn)", calls="count(*)")), ["call"])
-    results = results.selectExpr(_CALL.format("call_id"), "string(content) AS content")
-    results = materialize_and_release(results.distinct())
-    links = Lookup.measured(_links(issued, _ordering(calls, issued), results), ["call"])
-    of_calls = _call_messages(links.weighed("calls").onto(calls), tools)
-    of_results = _result_messages(links.weighed("results").onto(results))
-    messages = materialize_and_release(_turn_messages(turns).unionByName(of_calls).unionByName(of_results))
-    in_order = f"array_join(sort_array(collect_list(struct({', '.join(_MESSAGE_ORDER)}))).json, ',')"
-    placed = _with_parts(messages, part_messages)
-    parts = placed.groupBy("conv_id", "part").agg(
-        *named(
-            json=f"""concat('{{"messages":[', {in_order}, ']}}')""",
-            n_messages="count(*)",
-            n_calls="count_if(kind = 'call')",
-            problems="sort_array(array_distinct(flatten(collect_set(problems))))",
-        )
+    turns, calls = _typed_turns(turns), _typed_calls(calls)
+    results = results.selectExpr(_CHAT, _CALL.format("call_id"), "string(content) AS content")
+    places = turns.groupBy("place").agg(*named(load="count(*)", turns_differ=_differ("role", "text")))
+    places, links = materialize_and_release(places), _links(calls, results)
+    contested = Lookup.stored(places.where("turns_differ"), ["place"]).weighed()
+    long_chats = _long_chats(places, links.table, part_messages)
+
+    def messages(how: str, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        said, asked, answered = (long_chats.onto(rows, how).drop("chat") for rows in (turns, calls, results))
+        of_tools = _call_messages(linked(asked), tools).unionByName(_result_messages(linked(answered)))
+        return _turn_messages(contested.onto(said, "left")).unionByName(of_tools)
+
+    # A short conversation has no busy identifier and is one part. Only the long ones are salted and ranked.
+    placed = messages("left_anti", links.onto_summary).withColumn("position", F.lit(0).cast("long"))
+    if long_chats.size:
+        long_links = _by_call(long_chats.onto(links.table, "left_semi")).weighed()
+        of_long_chats = messages("left_semi", long_links.onto).distinct()
+        placed = placed.unionByName(with_total_before_in_group(of_long_chats, "conv_id", _MESSAGE_ORDER, "position"))
+    return _serialised(placed.withColumn("part", F.expr(f"position div {part_messages}")))
+
+
+def _typed_turns(turns: DataFrame) -> DataFrame:
+    return turns.selectExpr(
+        _CHAT,
+        f"struct(conv_id, coalesce(bigint(turn), {_NO_TURN}) AS turn) AS place",
+        "lower(trim(string(role))) AS role",
+        "string(text) AS text",
     )
-    return parts.withColumn("valid", F.size("problems") == 0)
 
 
-def _with_parts(messages: DataFrame, part_messages: int) -> DataFrame:
-    """Add each message's ``part``. Only conversations that need several are ranked, each over many tasks."""
-    messages = messages.withColumn("chat", F.struct("conv_id"))
-    lengths = messages.groupBy("chat").agg(*named(load="count(*)"))
-    long_chats = Lookup.measured(lengths.where(F.col("load") > part_messages), ["chat"]).weighed()
-    whole = long_chats.onto(messages, "left_anti").withColumn("position", F.lit(0).cast("long"))
-    ranked = with_total_before_in_group(long_chats.onto(messages, "left_semi"), "conv_id", _MESSAGE_ORDER, "position")
-    return whole.unionByName(ranked).withColumn("part", F.expr(f"position div {part_messages}"))
-
-
-def _distinct_calls(calls: DataFrame) -> DataFrame:
+def _typed_calls(calls: DataFrame) -> DataFrame:
     return calls.selectExpr(
+        _CHAT,
         _CALL.format("call_id"),
         f"coalesce(bigint(turn), {_NO_TURN}) AS own_turn",
         "string(name) AS name",
         "string(arguments) AS arguments",
         "sort_array(array_distinct(array_compact(coalesce(CAST(depends_on AS ARRAY<STRING>), array())))) AS depends_on",
-    ).distinct()
+    )
+
+
+def _differ(*columns: str) -> str:
+    """An aggregate that tells whether a group's rows differ in these columns."""
+    values = ", ".join(f"{name} IS NULL, {name}" for name in columns)
+    return f"min(xxhash64({values})) != max(xxhash64({values}))"
+
+
+def _by_call(table: DataFrame) -> Lookup:
+    return Lookup.stored(materialize_and_release(table), ["call"])
+
+
+def _links(calls: DataFrame, results: DataFrame) -> Lookup:
+    """Each identifier with its place and its ``load`` of calls and results. Both sides have one row per identifier."""
+    calls_differ = _differ("own_turn", "name", "arguments", "depends_on")
+    issued = calls.groupBy("call").agg(*named(turn="min(own_turn)", calls="count(*)", calls_differ=calls_differ))
+    issued = _by_call(issued)
+    answers = results.groupBy("call").agg(*named(results="count(*)", results_differ=_differ("content")))
+    ordered = issued.table.join(_ordering(calls, issued), "call", "left")
+    linked = ordered.join(answers.hint("shuffle_hash"), "call", "full").selectExpr(
+        "call",
+        "struct(call.conv_id) AS chat",
+        "turn",
+        "coalesce(wave, 0) AS wave",
+        "coalesce(faults, array()) AS faults",
+        "coalesce(calls, 0) + coalesce(results, 0) AS load",
+        "calls_differ",
+        "results_differ",
+        "call.call_id IS NOT NULL AND calls + results IS NOT NULL AS linked",
+    )
+    return _by_call(linked)
 
 
 def _ordering(calls: DataFrame, issued: Lookup) -> DataFrame:
     """For each ``call`` with dependencies: its ``wave`` within its turn, and the ``faults`` among them.
 
     This is Kahn's algorithm on all turns at once. Each pass frees the calls that wait only for free
-    ones, so there are as many passes as the longest chain in one turn. What is never freed lies on
-    or behind a cycle, and comes last in its turn.
+    ones and goes on with the edges that remain, so a long chain in one turn does not make the others
+    be read again. What is never freed lies on or behind a cycle, and comes last in its turn.
     """
     edges = calls.selectExpr("call AS waiting", "own_turn", "call.conv_id", "explode(depends_on) AS needed")
     edges = issued.onto(edges.selectExpr("waiting", "own_turn", _CALL.format("needed")), "left")
     fault = "CASE WHEN turn IS NULL THEN 'unknown_dependency' WHEN turn > own_turn THEN 'later_dependency' END"
-    edges = edges.selectExpr("waiting", "call", "0 AS wave", f"{fault} AS fault", "(turn = own_turn) IS TRUE AS open")
-    open_before = None
-    while True:
-        edges = edges.withColumn("wave", F.expr("wave + int(open)"))
-        edges, counts = materialize_measured(edges, open="count_if(open)")
-        if counts["open"] in (0, open_before):
+    edges = edges.where("(turn < own_turn) IS NOT TRUE").selectExpr("waiting", "call", f"{fault} AS fault")
+    edges = materialize_and_release(edges)
+    findings = edges.where("fault IS NOT NULL").selectExpr("waiting AS call", "fault", "0 AS wave")
+    edges, size_before = edges.where("fault IS NULL").drop("fault"), None
+    for wave in count(1):
+        blocked = _by_call(edges.selectExpr("waiting AS call").distinct())
+        if blocked.size in (0, size_before):
             break
-        open_before = counts["open"]
-        blocked = edges.where("open").selectExpr("waiting AS call", "true AS blocked").distinct()
-        edges = Lookup.measured(blocked, ["call"]).onto(edges, "left")
-        edges = edges.withColumn("open", F.expr("open AND blocked IS TRUE")).drop("blocked")
-    return edges.groupBy(F.col("waiting").alias("call")).agg(
-        *named(
-            wave=f"max(if(open, {_AFTER_ALL_WAVES - 1}, wave))",
-            faults="collect_set(if(open, 'cyclic_dependency', fault))",
-        )
-    )
-
-
-def _links(issued: Lookup, ordering: DataFrame, results: DataFrame) -> DataFrame:
-    """Each identifier with its place and its numbers of calls and results. Both sides have one row per identifier."""
-    answers = results.groupBy("call").agg(*named(results="count(*)"))
-    linked = issued.table.join(ordering, "call", "left").join(answers.hint("shuffle_hash"), "call", "full")
-    return linked.selectExpr(
-        "call",
-        "turn",
-        "coalesce(wave, 0) AS wave",
-        "coalesce(faults, array()) AS faults",
-        "coalesce(calls, 1) AS calls",
-        "coalesce(results, 1) AS results",
-        "call.call_id IS NOT NULL AND calls + results IS NOT NULL AS linked",
+        findings = findings.union(blocked.table.selectExpr("call", "NULL", str(wave)))
+        if wave % _WAVES_PER_CHECKPOINT == 0:
+            findings = materialize_and_release(findings.groupBy("call", "fault").agg(*named(wave="max(wave)")))
+        edges, size_before = materialize_and_release(blocked.onto(edges, "left_semi")), blocked.size
+    findings = findings.union(blocked.table.selectExpr("call", "'cyclic_dependency'", str(_AFTER_ALL_WAVES - 1)))
+    return findings.groupBy("call").agg(*named(wave="max(wave)", faults="sort_array(collect_set(fault))"))
+
+
+def _long_chats(places: DataFrame, links: DataFrame, part_messages: int) -> Lookup:
+    """Each ``chat`` whose rows, repeats included, may be more than one part holds."""
+    loads = places.selectExpr("struct(place.conv_id) AS chat", "load")
+    loads = loads.union(links.select("chat", "load")).groupBy("chat").agg(*named(load="sum(load)"))
+    return Lookup.measured(loads.where(F.col("load") > part_messages), ["chat"]).weighed()
+
+
+def _serialised(messages: DataFrame) -> DataFrame:
+    """Each ``part`` of a conversation as one JSON text."""
+    in_order = F.sort_array(F.collect_set(F.struct(*_MESSAGE_ORDER, "problems")))
+    # Parts are bounded and gathering shrinks nothing, so it is done once, after the shuffle.
+    parts = messages.repartition("conv_id", "part").groupBy("conv_id", "part").agg(in_order.alias("messages"))
+    written = named(
+        json="""concat('{"messages":[', array_join(messages.json, ','), ']}')""",
+        n_messages="bigint(size(messages))",
+        n_calls="bigint(size(filter(messages.kind, kind -> kind = 'call')))",
+        problems="sort_array(array_distinct(flatten(messages.problems)))",
     )
+    return parts.select("conv_id", "part", *written).withColumn("valid", F.size("problems") == 0)
 
 
 def _message(kind: str, fields: Mapping[str, Column], problems: Mapping[str, Column]) -> list[Column]:
@@ -138,17 +178,9 @@ def _message(kind: str, fields: Mapping[str, Column], problems: Mapping[str, Col
 
 
 def _turn_messages(turns: DataFrame) -> DataFrame:
-    turns = turns.selectExpr(
-        f"struct(conv_id, coalesce(bigint(turn), {_NO_TURN}) AS turn) AS place",
-        "lower(trim(string(role))) AS role",
-        "string(text) AS text",
-    )
-    turns = materialize_and_release(turns.distinct())
-    crowded = turns.groupBy("place").agg(*named(rivals="count(*)")).where("rivals > 1")
-    turns = Lookup.measured(crowded, ["place"]).weighed("rivals").onto(turns, "left")
     problems = {
         "missing_turn": F.col("place.turn") == _NO_TURN,
-        "conflicting_turns": F.col("rivals").isNotNull() & (F.col("place.turn") != _NO_TURN),
+        "conflicting_turns": F.col("turns_differ") & (F.col("place.turn") != _NO_TURN),
         "unknown_role": F.col("role").isNull() | ~F.col("role").isin(*ROLES),
         "missing_text": F.col("text").isNull(),
     }
@@ -172,7 +204,7 @@ def _call_messages(calls: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     problems = {
         "missing_turn": F.col("own_turn") == _NO_TURN,
         "missing_call_id": call_id.isNull(),
-        "repeated_call_id": call_id.isNotNull() & (F.col("calls") > 1),
+        "repeated_call_id": call_id.isNotNull() & F.col("calls_differ"),
         "unanswered_call": ~F.col("linked"),
         "unknown_tool": F.col("fits").isNull(),
         "malformed_arguments": parsed.isNull(),
@@ -185,6 +217,6 @@ def _call_messages(calls: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
 
 def _result_messages(results: DataFrame) -> DataFrame:
     fields = {"content": F.col("content"), "id": F.col("call.call_id"), "role": F.lit("tool")}
-    problems = {"orphan_result": ~F.col("linked"), "conflicting_results": F.expr("linked AND results > 1")}
+    problems = {"orphan_result": ~F.col("linked"), "conflicting_results": F.expr("linked AND results_differ")}
     place = named(conv_id="call.conv_id", turn=f"if(linked, turn, {_NO_CALL})", wave="wave", label="call.call_id")
     return results.select(*place, *_message("result", fields, problems))

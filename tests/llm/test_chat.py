@@ -56,6 +56,7 @@ CASES = {
     ),
     10: ([], [(0, None, "any", "{}")], [(None, "")], ["missing_call_id", "orphan_result", "unanswered_call"]),
     11: ([], [(0, "a", "any", '{"a": 1} {"a": 2}')], [("a", "")], ["malformed_arguments"]),
+    12: ([(0, "user", None), (0, None, "user")], [], [], ["conflicting_turns", "missing_text", "unknown_role"]),
     None: (
         [(None, "user", "last"), (0, None, "b"), (0, "user", None)],
         [],
@@ -128,11 +129,23 @@ def test_a_second_part_begins_one_message_past_the_limit_also_without_an_id(spar
     assert contents == {(key, 0): list(range(100)) for key in lengths} | {(2, 1): [100], (None, 1): [100]}
 
 
+def test_rows_that_repeat_more_often_than_a_part_is_long_count_once(spark, chats):
+    repeated = {1: tuple(rows * 150 for rows in CASES[1][:3])}
+    assert formatted(spark, repeated) == [chats[1, 0]]
+
+
+def test_a_long_chain_is_ordered_against_its_identifiers(spark):
+    names = "kjihgfedcba"
+    calls = [(0, name, "any", "{}", list(names[:at][-1:])) for at, name in enumerate(names)]
+    (chat,) = formatted(spark, {1: ([], calls, [(name, "") for name in names])})
+    assert [message["id"] for message in json.loads(chat.json)["messages"]][::2] == list(names) and chat.valid
+
+
 def test_problems_are_named_and_nothing_is_dropped(chats):
     assert {conv_id: chats[conv_id, 0].problems for conv_id in CASES} == {key: case[3] for key, case in CASES.items()}
     assert all(row.valid == (not row.problems) for row in chats.values())
     assert messages(chats, 6)[0]["arguments"] == '{"a": ' and messages(chats, None)[-1]["content"] == "last"
-    assert all(chats[conv_id, 0].n_messages == sum(map(len, CASES[conv_id][:3])) for conv_id in [*range(4, 12), None])
+    assert all(chats[conv_id, 0].n_messages == sum(map(len, CASES[conv_id][:3])) for conv_id in [*range(4, 13), None])
 
 
 def test_no_rows_give_no_conversations(spark):
