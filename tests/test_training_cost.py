@@ -2,14 +2,17 @@
 
 from datetime import timedelta
 from itertools import product
+from unittest import mock
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from spokecast import Settings, TreeSettings
 from spokecast.models import partitioning
 from spokecast.models.examples import Cells, Examples
+from spokecast.models.trees import fit_boosted
 from spokecast.operators.history import History, read_observations, with_day_flags
-from tests.compare import assert_same_rows, recorded_plans
+from tests.compare import assert_same_rows, physical_plan, recorded_plans
 from tests.network import START, add_rows, reading
 
 SETTINGS = Settings(zone="UTC", min_days=10, test_days=7, trees=TreeSettings(rounds=1, depth=2, leaf_readings=1))
@@ -49,3 +52,12 @@ def test_many_examples_are_merged_without_changing_their_totals(cells, monkeypat
     for before, after in zip(separate, merged):
         assert (after.readings, after.validated) == (before.readings, before.validated)
         assert_same_rows(totals_by_features(after, "bike_shortages"), totals_by_features(before, "bike_shortages"))
+
+
+def test_a_learner_gets_the_assemblers_vectors_without_running_it(cells):
+    with mock.patch.object(GBTRegressor, "fit", autospec=True, side_effect=GBTRegressor.fit) as fit:
+        model = fit_boosted("bikes", "sum_bikes", cells.validated_examples(), SETTINGS.trees)
+    given = fit.call_args.args[1]
+    assert "UDF(struct(" not in physical_plan(given)
+    rows = model.fitted.stages[0].transform(given.withColumnRenamed("features", "given")).collect()
+    assert rows and all(list(row.given.toArray()) == list(row.features.toArray()) for row in rows)
