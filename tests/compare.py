@@ -3,6 +3,7 @@
 import contextlib
 import datetime
 import math
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
@@ -72,6 +73,11 @@ def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def steps_of(plan: str) -> list[str]:
+    """The names of a plan's operators, each after its inputs."""
+    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+
+
 @contextlib.contextmanager
 def recorded_plans():
     """Gives a list that gains the plan of everything that is checkpointed or written, in any thread."""

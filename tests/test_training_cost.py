@@ -11,8 +11,9 @@ from spokecast import Settings, TreeSettings
 from spokecast.models import partitioning
 from spokecast.models.examples import Cells, Examples
 from spokecast.models.trees import fit_boosted
+from spokecast.operators import grouping
 from spokecast.operators.history import History, read_observations, with_day_flags
-from tests.compare import assert_same_rows, physical_plan, recorded_plans
+from tests.compare import assert_same_rows, physical_plan, recorded_plans, steps_of
 from tests.network import START, add_rows, reading
 
 SETTINGS = Settings(zone="UTC", min_days=10, test_days=7, trees=TreeSettings(rounds=1, depth=2, leaf_readings=1))
@@ -61,3 +62,13 @@ def test_a_learner_gets_the_assemblers_vectors_without_running_it(cells):
     assert "UDF(struct(" not in physical_plan(given)
     rows = model.fitted.stages[0].transform(given.withColumnRenamed("features", "given")).collect()
     assert rows and all(list(row.given.toArray()) == list(row.features.toArray()) for row in rows)
+
+
+def test_readings_are_totalled_in_tasks_of_bounded_size(cells, monkeypatch):
+    monkeypatch.setattr(grouping, "_MOST_ROWS_PER_TASK", 40)
+    with recorded_plans() as plans:
+        again = Cells.of(cells.history.observations, cells.history)
+    steps = steps_of(plans[0])
+    assert steps.index("Exchange") < steps.index("HashAggregate")
+    assert again.table.rdd.getNumPartitions() == 10
+    assert_same_rows(again.table, cells.table)
