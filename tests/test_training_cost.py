@@ -10,7 +10,8 @@ from pyspark.ml.regression import GBTRegressor
 from spokecast import Settings, TreeSettings
 from spokecast.models import partitioning
 from spokecast.models.examples import Cells, Examples
-from spokecast.models.trees import fit_boosted
+from spokecast.models.training import Training
+from spokecast.models.trees import RISK_MODELS, fit_boosted
 from spokecast.operators import grouping
 from spokecast.operators.history import History, read_observations, with_day_flags
 from tests.compare import assert_same_rows, physical_plan, recorded_plans, steps_of
@@ -72,3 +73,9 @@ def test_readings_are_totalled_in_tasks_of_bounded_size(cells, monkeypatch):
     assert steps.index("Exchange") < steps.index("HashAggregate")
     assert again.table.rdd.getNumPartitions() == 10
     assert_same_rows(again.table, cells.table)
+
+
+def test_readings_get_their_probabilities_without_being_sorted(cells, without_broadcasts):
+    scored = Training.run(cells.history, RISK_MODELS).shortage_scores()
+    assert "Sort" not in steps_of(physical_plan(scored))
+    assert scored.count() == 2 * cells.history.model_rows().count()
