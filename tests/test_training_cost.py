@@ -79,3 +79,14 @@ def test_readings_get_their_probabilities_without_being_sorted(cells, without_br
     scored = Training.run(cells.history, RISK_MODELS).shortage_scores()
     assert "Sort" not in steps_of(physical_plan(scored))
     assert scored.count() == 2 * cells.history.model_rows().count()
+
+
+def test_a_fine_feature_stores_only_the_examples_of_its_own_model(cells, monkeypatch):
+    rows = cells.history.complete().selectExpr("*", "nullif(day(date) % 4, 0) / 2 AS temperature")
+    expected, levels = Cells.of(rows, cells.history, ["temperature"]).validated_examples(), cells.validation_levels()
+    monkeypatch.setattr(partitioning, "_FEWEST_ROWS_PER_TASK", 1)
+    with recorded_plans() as plans:
+        examples = cells.refined(rows, ["temperature"]).validated_examples(levels)
+    assert len(plans) == 1 and not [name for name in examples.table.columns if "dock" in name]
+    assert examples.readings == expected.readings
+    assert_same_rows(totals_by_features(examples, "sum_bikes"), totals_by_features(expected, "sum_bikes"))
