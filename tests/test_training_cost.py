@@ -14,6 +14,7 @@ from spokecast.models.training import Training
 from spokecast.models.trees import RISK_MODELS, fit_boosted
 from spokecast.operators import grouping
 from spokecast.operators.history import History, read_observations, with_day_flags
+from spokecast.plans import trials
 from tests.compare import assert_same_rows, physical_plan, recorded_plans, steps_of
 from tests.network import START, add_rows, reading
 
@@ -90,3 +91,12 @@ def test_a_fine_feature_stores_only_the_examples_of_its_own_model(cells, monkeyp
     assert len(plans) == 1 and not [name for name in examples.table.columns if "dock" in name]
     assert examples.readings == expected.readings
     assert_same_rows(totals_by_features(examples, "sum_bikes"), totals_by_features(expected, "sum_bikes"))
+
+
+def test_a_busy_stations_last_readings_are_not_copied_for_the_join(spark, network_dir, without_broadcasts):
+    with recorded_plans() as plans:
+        predictions = trials.last_reading_model(spark, network_dir, settings=SETTINGS)
+    shuffles = [line for plan in plans for line in plan.splitlines() if "hashpartitioning(" in line]
+    by_instant = [line for line in shuffles if "last_update" in line.partition("hashpartitioning(")[2]]
+    assert by_instant and not [line for line in by_instant if "_salt" in line]
+    assert predictions.where("last_bikes IS NOT NULL").count() == 3 * 3 * SETTINGS.test_days
