@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spokecast.functions import clock
 from spokecast.functions.columns import all_alike, named
+from spokecast.operators.grouping import join_in_bounded_tasks
 from spokecast.operators.history import COMPLETE, read_observations
 from spokecast.operators.lookup import Lookup
 from spokecast.settings import DEFAULTS, Settings
@@ -47,9 +48,12 @@ def daily_file_audit(spark: SparkSession, data_dir: str, settings: Settings = DE
     )
     # A reading that is in two files is misdated by at least one. Only such readings need comparing.
     misdated = Lookup.measured(rows.where("utc_date != file_date").select("values_hash").distinct(), ["values_hash"])
+    if misdated.fits_broadcast:
+        suspects = misdated.onto(rows, "left_semi")
+    else:
+        suspects = join_in_bounded_tasks(rows, misdated.table, misdated.keys, rows.count(), "left_semi")
     repeats = (
-        misdated.onto(rows, "left_semi")
-        .groupBy(*READING_VALUES, "file_date")
+        suspects.groupBy(*READING_VALUES, "file_date")
         .agg(*named(copies="count(*)"))
         .selectExpr("*", f"min(file_date) OVER (PARTITION BY {', '.join(READING_VALUES)}) AS first_filed")
         .where("first_filed < file_date")
