@@ -4,9 +4,9 @@ from datetime import timedelta
 
 import pytest
 
-from spokecast.plans import quality, quality_sql
+from spokecast.plans import archive, quality, quality_sql
 from tests.compare import assert_matches_sql, physical_plan, recorded_plans, steps_of
-from tests.network import START, add_rows, reading
+from tests.network import START, add_rows, poll_text, reading
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +28,15 @@ def test_the_file_audit_does_not_count_or_sort_all_readings_by_their_values(spar
         files = quality.daily_file_audit(spark, network_dir)
     assert len(plans) == 1 and "ShuffledHashJoin" in steps_of(physical_plan(files))
     assert_matches_sql(files, quality_sql.DAILY_FILE_AUDIT, network_dir, at_least=1)
+
+
+def test_an_import_parses_each_line_once(spark, tmp_path, output_dir):
+    folder = tmp_path / "archive"
+    folder.mkdir()
+    # Made up for the test; the last two lines are damaged on purpose.
+    text = poll_text("1,10,5,5.0,2023-03-01T08:00:00Z", "1,10,5,5.5,2023-03-01T09:00:00Z", "1,10,5")
+    (folder / "01-03-2023.csv").write_text(text)
+    with recorded_plans() as plans:
+        lines = archive.import_daily_archive(spark, str(folder), output_dir)
+    assert sum("split(" in plan for plan in plans) == 1
+    assert sorted(line.outcome for line in lines.collect()) == ["bad_count", "loaded", "short_line"]
