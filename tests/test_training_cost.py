@@ -2,8 +2,10 @@
 
 from datetime import timedelta
 from itertools import product
+from pathlib import Path
 from unittest import mock
 
+import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
@@ -14,7 +16,7 @@ from spokecast.models.training import Training
 from spokecast.models.trees import RISK_MODELS, fit_boosted
 from spokecast.operators import grouping
 from spokecast.operators.history import History, read_observations, with_day_flags
-from spokecast.plans import trials
+from spokecast.plans import dataset, trials
 from tests.compare import assert_same_rows, physical_plan, recorded_plans, steps_of
 from tests.network import START, add_rows, reading
 
@@ -100,3 +102,16 @@ def test_a_busy_stations_last_readings_are_not_copied_for_the_join(spark, networ
     by_instant = [line for line in shuffles if "last_update" in line.partition("hashpartitioning(")[2]]
     assert by_instant and not [line for line in by_instant if "_salt" in line]
     assert predictions.where("last_bikes IS NOT NULL").count() == 3 * 3 * SETTINGS.test_days
+
+
+def test_the_dataset_is_sorted_by_one_number_and_in_order_for_any_station(spark, data_dir, output_dir):
+    stations = (2**40, 7, -1, 2**31, -(2**40), 0, 2**31 - 1)
+    instants = [START + timedelta(days=day, hours=hour) for day in (1, -30_000, 0) for hour in (9, 8)]
+    add_rows(data_dir, "readings", [reading(station, at) for at in instants for station in stations])
+    add_rows(data_dir, "station_snapshots", [])
+    with recorded_plans() as plans:
+        dataset.build_training_dataset(spark, data_dir, output_dir, Settings(min_days=1))
+    assert any("rangepartitioning((shiftleft(" in plan for plan in plans)
+    rows = pd.concat(map(pd.read_parquet, sorted(Path(output_dir, "dataset", "rows").rglob("*.parquet"))))
+    places = list(zip(rows.date, rows.hour, rows.station))
+    assert places == sorted(places) and len(places) == len(stations) * len(instants)
