@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokecast.functions import clock
 from spokecast.functions.columns import all_alike, named
-from spokecast.operators.grouping import join_in_bounded_tasks
+from spokecast.operators.grouping import in_bounded_tasks, join_in_bounded_tasks
 from spokecast.operators.history import COMPLETE, read_observations
 from spokecast.operators.lookup import Lookup
 from spokecast.settings import DEFAULTS, Settings
@@ -106,9 +106,10 @@ def double_reading_hours(spark: SparkSession, data_dir: str, settings: Settings
 
     ``repeat_only_hours`` are those that dropping exact repeats would reduce to one reading.
     """
+    hour, row_count = ["station", "date", "hour"], read_table(spark, data_dir, "readings").count()
     hours = (
-        read_observations(spark, data_dir, settings)
-        .groupBy("station", "date", "hour")
+        in_bounded_tasks(read_observations(spark, data_dir, settings), hour, row_count)
+        .groupBy(hour)
         .agg(
             *named(is_multiple="count(*) > 1"),
             all_alike("last_update", "capacity", "available_bikes", "available_bike_stands").alias("all_alike"),

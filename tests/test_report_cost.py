@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from spokecast.operators import grouping
 from spokecast.plans import archive, quality, quality_sql
 from tests.compare import assert_matches_sql, physical_plan, recorded_plans, steps_of
 from tests.network import START, add_rows, poll_text, reading
@@ -40,3 +41,12 @@ def test_an_import_parses_each_line_once(spark, tmp_path, output_dir):
         lines = archive.import_daily_archive(spark, str(folder), output_dir)
     assert sum("split(" in plan for plan in plans) == 1
     assert sorted(line.outcome for line in lines.collect()) == ["bad_count", "loaded", "short_line"]
+
+
+def test_station_hours_are_grouped_in_tasks_of_bounded_size(spark, network_dir, monkeypatch):
+    monkeypatch.setattr(grouping, "_MOST_ROWS_PER_TASK", 10)
+    hours = quality.double_reading_hours(spark, network_dir)
+    plan = physical_plan(hours)
+    assert ", 11), REPARTITION_BY_NUM" in plan
+    assert steps_of(plan).index("Exchange") < steps_of(plan).index("HashAggregate")
+    assert_matches_sql(hours, quality_sql.DOUBLE_READING_HOURS, network_dir, at_least=1)
