@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from spokecast.functions import clock
 from spokecast.functions.columns import named, per_target
 from spokecast.operators.baseline import SLOT
+from spokecast.operators.grouping import join_in_bounded_tasks
 from spokecast.operators.history import COMPLETE, read_observations
 from spokecast.operators.lookup import Lookup
 from spokecast.operators.requests import VALID_HOUR, distinct_requests
 from spokecast.settings import DEFAULTS, TARGETS, Settings
 from spokecast.sources.outputs import Output
 from spokecast.sources.tables import read_table
-from spokecast.sources.workspace import materialize
+from spokecast.sources.workspace import materialize_measured
 
 _QUESTION = ["station", "date", "hour", "known_on"]
 _TOTALS = {"readings": "1"} | {f"{unit}s": count for count, unit in TARGETS.items()}
@@ -27,24 +28,28 @@ def served_forecast_audit(
 
     The prediction is the historical mean as it stood then, and null if the station was not yet
     covered. Writes ``forecast_audit``: the requests, and the errors of those with both a prediction
-    and an outcome. Running totals make this one pass over the readings for any number of request days.
+    and an outcome. Running totals make this two passes over the readings for any number of request days.
     """
     requests = distinct_requests(read_table(spark, data_dir, "forecast_requests"))
     requests = requests.where(f"station IS NOT NULL AND date IS NOT NULL AND {VALID_HOUR}")
     known_on = clock.local_date("requested_at", settings.zone).alias("known_on")
-    requests = materialize(requests.select("request_id", "station", "date", *named(hour="request_hour"), known_on))
+    requests = requests.select("request_id", "station", "date", *named(hour="request_hour"), known_on)
+    requests, asked = materialize_measured(requests, rows="count(*)")
     questions = requests.select(_QUESTION).distinct().withColumn("day_of_week", F.weekday("date"))
 
-    rows = read_observations(spark, data_dir, settings).groupBy(*SLOT, "date", "file_name")
-    hours = rows.agg(*named(**{name: f"sum(if({COMPLETE}, {value}, NULL))" for name, value in _TOTALS.items()}))
-    hours = materialize(hours.withColumn("known_on", clock.file_date("file_name") + 1).drop("file_name"))
-    days = hours.groupBy("station", "date").agg(*named(known_on="min(known_on)", days="1"))
-    shown = hours.groupBy("station", "date", "hour").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    values = named(**{name: f"if({COMPLETE}, {value}, NULL)" for name, value in _TOTALS.items()})
+    rows = read_observations(spark, data_dir, settings).select(*SLOT, "date", "file_name", *values)
+    after_merge = clock.file_date("file_name") + 1
+    filed = rows.groupBy("station", "date", "file_name")
+    filed = filed.agg(*named(row_count="count(*)"), *(F.sum(name).alias(name) for name in _TOTALS))
+    filed, read = materialize_measured(
+        filed.withColumn("known_on", after_merge).drop("file_name"), rows="coalesce(sum(row_count), 0)"
+    )
+    days = filed.groupBy("station", "date").agg(*named(known_on="min(known_on)", days="1"))
     answers = (
-        questions.join(_known_by(questions, hours, SLOT, _TOTALS, "slot"), [*SLOT, "known_on"])
-        .join(_known_by(questions, hours, ["station"], _TOTALS, "station"), ["station", "known_on"])
+        _with_slot_totals(questions, rows.withColumn("known_on", after_merge), read["rows"] + asked["rows"])
+        .join(_known_by(questions, filed, ["station"], _TOTALS, "station"), ["station", "known_on"])
         .join(_known_by(questions, days, ["station"], ["days"], "known"), ["station", "known_on"])
-        .join(shown, ["station", "date", "hour"], "left")
     )
     mean = "coalesce(slot_{0}s / slot_readings, station_{0}s / station_readings)"
     predicted = f"if(known_days >= {settings.min_days}, {mean}, NULL) AS predicted_{{0}}s"
@@ -62,6 +67,21 @@ def served_forecast_audit(
     return audited
 
 
+def _with_slot_totals(questions: DataFrame, facts: DataFrame, row_count: int) -> DataFrame:
+    """Add the totals of each question's own hour, and those of its hour of the week as known when it was asked."""
+    keys = [*SLOT, "date", "known_on"]
+    asked = questions.select(*keys, *named(is_asked="true"))
+    events = facts.select(*keys, *_TOTALS).unionByName(asked, allowMissingColumns=True)
+    # One shuffle by slot serves the join, the sums and both windows, whose rows the calendar bounds.
+    events = join_in_bounded_tasks(events, questions.select(*SLOT).distinct(), SLOT, row_count)
+    sums = (F.sum(name).alias(name) for name in _TOTALS)
+    hours = events.groupBy(keys).agg(*named(is_asked="bool_or(is_asked)"), *sums)
+    so_far, that_day = Window.partitionBy(*SLOT).orderBy("known_on"), Window.partitionBy(*SLOT, "date")
+    known = (F.sum(name).over(so_far).alias(f"slot_{name}") for name in _TOTALS)
+    shown = (F.sum(name).over(that_day).alias(name) for name in _TOTALS)
+    return hours.select(*keys, "is_asked", *known, *shown).where("is_asked").drop("is_asked")
+
+
 def _known_by(
     questions: DataFrame, facts: DataFrame, keys: Sequence[str], totals: Sequence[str], prefix: str
 ) -> DataFrame:

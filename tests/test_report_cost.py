@@ -4,9 +4,10 @@ from datetime import timedelta
 
 import pytest
 
+from spokecast import Settings
 from spokecast.operators import grouping
-from spokecast.plans import archive, quality, quality_sql
-from tests.compare import assert_matches_sql, physical_plan, recorded_plans, steps_of
+from spokecast.plans import archive, audit, quality, quality_sql
+from tests.compare import assert_matches_sql, physical_plan, recorded_plans, rows_of, steps_of
 from tests.network import START, add_rows, poll_text, reading
 
 
@@ -50,3 +51,14 @@ def test_station_hours_are_grouped_in_tasks_of_bounded_size(spark, network_dir,
     assert ", 11), REPARTITION_BY_NUM" in plan
     assert steps_of(plan).index("Exchange") < steps_of(plan).index("HashAggregate")
     assert_matches_sql(hours, quality_sql.DOUBLE_READING_HOURS, network_dir, at_least=1)
+
+
+def test_the_forecast_audit_stores_no_table_of_all_station_hours(spark, network_dir):
+    asked_for = START + timedelta(days=7)
+    add_rows(network_dir, "forecast_requests", [(1, START + timedelta(days=3), 1, None, f"{asked_for:%Y-%m-%d}", 8)])
+    with recorded_plans() as plans:
+        audited = audit.served_forecast_audit(spark, network_dir, settings=Settings(zone="UTC", min_days=3))
+    unasked = [plan for plan in plans if "readings.parquet" in plan and "is_asked" not in plan]
+    assert unasked and not [plan for plan in unasked if "hour#" in plan]
+    answers = rows_of(audited.select("known_days", "predicted_bikes", "actual_bikes"))
+    assert answers == [(3, START.day % 5, asked_for.day % 5)]
