@@ -1,6 +1,6 @@
 """Reports on the quality of the stored readings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokecast.functions import clock
@@ -71,12 +71,14 @@ def reading_validation(spark: SparkSession, data_dir: str, output_dir: str | Non
     Writes ``reading_checks``: the flagged readings and their number per rule.
     """
     readings = read_table(spark, data_dir, "readings")
-    instant = ["number", "last_update"]
-    instants = readings.where("number IS NOT NULL").groupBy(instant).agg((~all_alike(*COUNTS)).alias("in_conflict"))
-    conflicts = Lookup.measured(instants.where("in_conflict"), instant)
+    instant = ["last_update", "number"]
+    counts, same_instant = F.struct(*COUNTS), Window.partitionBy(instant)
+    # Within a struct, nulls equal each other and differ from any value.
+    differ = F.min(counts).over(same_instant) != F.max(counts).over(same_instant)
     broken = ", ".join(f"if({test}, '{rule}', NULL)" for rule, test in READING_RULES.items())
     flagged = (
-        conflicts.onto(readings, "left")
+        in_bounded_tasks(readings, instant, readings.count())
+        .withColumn("in_conflict", F.col("number").isNotNull() & F.col("last_update").isNotNull() & differ)
         .where(" OR ".join(READING_RULES.values()))
         .selectExpr(*readings.columns, f"array_compact(array({broken})) AS reasons")
     )

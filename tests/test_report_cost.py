@@ -62,3 +62,12 @@ def test_the_forecast_audit_stores_no_table_of_all_station_hours(spark, network_
     assert unasked and not [plan for plan in unasked if "hour#" in plan]
     answers = rows_of(audited.select("known_days", "predicted_bikes", "actual_bikes"))
     assert answers == [(3, START.day % 5, asked_for.day % 5)]
+
+
+def test_readings_are_validated_after_one_shuffle_to_tasks_of_bounded_size(spark, network_dir, monkeypatch):
+    monkeypatch.setattr(grouping, "_MOST_ROWS_PER_TASK", 10)
+    with recorded_plans() as plans:
+        flagged = quality.reading_validation(spark, network_dir)
+    (plan,) = [plan for plan in plans if "readings.parquet" in plan]
+    assert ", 11), REPARTITION_BY_NUM" in plan and steps_of(plan).count("Exchange") == 1
+    assert_matches_sql(flagged, quality_sql.FLAGGED_READINGS, network_dir, at_least=1)
