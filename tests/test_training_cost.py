@@ -14,7 +14,7 @@ from spokecast.models import partitioning
 from spokecast.models.examples import Cells, Examples
 from spokecast.models.training import Training
 from spokecast.models.trees import RISK_MODELS, fit_boosted
-from spokecast.operators import grouping
+from spokecast.operators import baseline, grouping
 from spokecast.operators.history import History, read_observations, with_day_flags
 from spokecast.plans import dataset, trials
 from tests.compare import assert_same_rows, physical_plan, recorded_plans, steps_of
@@ -115,3 +115,9 @@ def test_the_dataset_is_sorted_by_one_number_and_in_order_for_any_station(spark,
     rows = pd.concat(map(pd.read_parquet, sorted(Path(output_dir, "dataset", "rows").rglob("*.parquet"))))
     places = list(zip(rows.date, rows.hour, rows.station))
     assert places == sorted(places) and len(places) == len(stations) * len(instants)
+
+
+def test_readings_get_their_usual_count_without_being_sorted(cells, without_broadcasts):
+    rows = baseline.with_out_of_fold_mean(cells.history, "usual")
+    assert "Sort" not in steps_of(physical_plan(rows))
+    assert rows.where("usual IS NOT NULL").count() == cells.history.model_rows().count()
