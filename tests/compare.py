@@ -21,7 +21,7 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table of a data folder."""
     database = duckdb.connect()
     database.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in (*TABLES, "documents"):
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
