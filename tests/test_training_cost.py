@@ -1,5 +1,6 @@
 """What training does to stay cheap on large tables leaves the learners the same rows to learn from."""
 
+from dataclasses import replace
 from datetime import timedelta
 from itertools import product
 from pathlib import Path
@@ -121,3 +122,12 @@ def test_readings_get_their_usual_count_without_being_sorted(cells, without_broa
     rows = baseline.with_out_of_fold_mean(cells.history, "usual")
     assert "Sort" not in steps_of(physical_plan(rows))
     assert rows.where("usual IS NOT NULL").count() == cells.history.model_rows().count()
+
+
+def test_boosting_in_full_tasks_writes_fewer_checkpoints_and_fits_the_same_model(cells, monkeypatch):
+    examples, trees = cells.examples(None, cells.levels(None)), replace(SETTINGS.trees, rounds=7)
+    in_small_tasks = fit_boosted("bike_probability", "bike_shortages", examples, trees)
+    monkeypatch.setattr(partitioning, "_MOST_ROWS_PER_TASK", cells.sizes["early"][0])
+    in_full_tasks = fit_boosted("bike_probability", "bike_shortages", examples, trees)
+    assert [model.fitted.stages[1].getCheckpointInterval() for model in (in_small_tasks, in_full_tasks)] == [5, 25]
+    assert_same_rows(in_full_tasks.score(examples.table), in_small_tasks.score(examples.table))
