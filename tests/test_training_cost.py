@@ -8,7 +8,7 @@ from unittest import mock
 
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
 from spokecast import Settings, TreeSettings
 from spokecast.models import partitioning
@@ -131,3 +131,15 @@ def test_boosting_in_full_tasks_writes_fewer_checkpoints_and_fits_the_same_model
     in_full_tasks = fit_boosted("bike_probability", "bike_shortages", examples, trees)
     assert [model.fitted.stages[1].getCheckpointInterval() for model in (in_small_tasks, in_full_tasks)] == [5, 25]
     assert_same_rows(in_full_tasks.score(examples.table), in_small_tasks.score(examples.table))
+
+
+def test_squared_errors_by_round_walk_the_trees_once_for_equal_features(cells):
+    levels = cells.levels("train")
+    model = fit_boosted("bikes", "sum_bikes", cells.examples("train", levels), replace(SETTINGS.trees, rounds=2))
+    rows, evaluate = levels.onto(cells.history.complete()), GBTRegressionModel.evaluateEachIteration
+    with mock.patch.object(GBTRegressionModel, "evaluateEachIteration", autospec=True, side_effect=evaluate) as calls:
+        errors = model.errors_by_round(rows, "available_bikes")
+    scored = model.score(rows).selectExpr("bikes - available_bikes AS error")
+    assert errors[-1] == pytest.approx(tuple(scored.selectExpr("avg(abs(error))", "sqrt(avg(error * error))").first()))
+    walked = {call.args[2]: call.args[1].count() for call in calls.call_args_list}
+    assert walked["squared"] == rows.select(model.features).distinct().count() < walked["absolute"]
