@@ -1,5 +1,6 @@
 """What training does to stay cheap on large tables leaves the learners the same rows to learn from."""
 
+import re
 from dataclasses import replace
 from datetime import timedelta
 from itertools import product
@@ -15,6 +16,7 @@ from spokecast.models import partitioning
 from spokecast.models.examples import Cells, Examples
 from spokecast.models.training import Training
 from spokecast.models.trees import RISK_MODELS, fit_boosted
+from spokecast.models.trial import Trial
 from spokecast.operators import baseline, grouping
 from spokecast.operators.history import History, read_observations, with_day_flags
 from spokecast.plans import dataset, trials
@@ -47,6 +49,11 @@ def totals_by_features(examples: Examples, total: str):
     return examples.table.groupBy("station", "is_validation", *examples.features(total)).sum("readings", total)
 
 
+def first_shuffled(plan: str) -> set[str]:
+    """The columns that go through a plan's first shuffle."""
+    return set(re.findall(r"(\w+)#", re.search(r"\) Exchange\nInput.*", plan).group()))
+
+
 def test_many_examples_are_merged_without_changing_their_totals(cells, monkeypatch):
     levels = cells.levels(None)
     separate = cells.examples(None, levels), cells.validated_examples()
@@ -143,3 +150,17 @@ def test_squared_errors_by_round_walk_the_trees_once_for_equal_features(cells):
     assert errors[-1] == pytest.approx(tuple(scored.selectExpr("avg(abs(error))", "sqrt(avg(error * error))").first()))
     walked = {call.args[2]: call.args[1].count() for call in calls.call_args_list}
     assert walked["squared"] == rows.select(model.features).distinct().count() < walked["absolute"]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_trial_shuffles_and_stores_only_what_a_model_of_bikes_needs(cells, configured, broadcast_limit):
+    with configured("spark.sql.autoBroadcastJoinThreshold", broadcast_limit), recorded_plans() as plans:
+        trial = Trial.on(cells.history, cells.history.complete())
+    assert first_shuffled(plans[0]) == {"is_test", "date", "station", "capacity", "hour", "available_bikes"}
+    for narrow, whole in (
+        (trial.cells.table, cells.complete()),
+        (trial.stations.lookup.table, cells.levels("train").lookup.table),
+        (trial.cells.means().table, cells.means().table),
+    ):
+        assert not [name for name in narrow.columns if "dock" in name or "shortage" in name]
+        assert_same_rows(narrow, whole.select(narrow.columns))
