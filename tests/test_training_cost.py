@@ -15,7 +15,7 @@ from spokecast import Settings, TreeSettings
 from spokecast.models import partitioning
 from spokecast.models.examples import Cells, Examples
 from spokecast.models.training import Training
-from spokecast.models.trees import RISK_MODELS, fit_boosted
+from spokecast.models.trees import RISK_MODELS, TreeModel, fit_boosted
 from spokecast.models.trial import Trial
 from spokecast.operators import baseline, grouping
 from spokecast.operators.history import History, read_observations, with_day_flags
@@ -164,3 +164,12 @@ def test_a_trial_shuffles_and_stores_only_what_a_model_of_bikes_needs(cells, con
     ):
         assert not [name for name in narrow.columns if "dock" in name or "shortage" in name]
         assert_same_rows(narrow, whole.select(narrow.columns))
+
+
+def test_the_forest_scores_equal_features_once_and_forecasts_every_reading(spark, network_dir, cells):
+    with mock.patch.object(TreeModel, "score", autospec=True, side_effect=TreeModel.score) as score:
+        predictions = trials.random_forest_trial(spark, network_dir, settings=SETTINGS, trees=3, depth=4)
+    forest, cases = score.call_args.args
+    assert cases.count() == 3 * 2 * SETTINGS.test_days < predictions.count()
+    one_by_one = forest.score(Trial.on(cells.history, cells.history.complete()).holdout())
+    assert_same_rows(predictions, one_by_one.select(predictions.columns))
