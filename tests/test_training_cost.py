@@ -18,6 +18,7 @@ from spokecast.models.training import Training
 from spokecast.models.trees import RISK_MODELS, TreeModel, fit_boosted
 from spokecast.models.trial import Trial
 from spokecast.operators import baseline, grouping
+from spokecast.operators.context import with_school_break
 from spokecast.operators.history import History, read_observations, with_day_flags
 from spokecast.plans import dataset, trials
 from tests.compare import assert_same_rows, physical_plan, recorded_plans, steps_of
@@ -173,3 +174,15 @@ def test_the_forest_scores_equal_features_once_and_forecasts_every_reading(spark
     assert cases.count() == 3 * 2 * SETTINGS.test_days < predictions.count()
     one_by_one = forest.score(Trial.on(cells.history, cells.history.complete()).holdout())
     assert_same_rows(predictions, one_by_one.select(predictions.columns))
+
+
+def test_a_variant_shuffles_its_readings_once_and_narrow(spark, cells, monkeypatch, without_broadcasts):
+    breaks = spark.sql(f"SELECT DATE'{START.date()}' + 9 AS first_day, DATE'{START.date()}' + 30 AS last_day")
+    rows = with_school_break(cells.history.complete(), breaks).localCheckpoint()
+    expected, levels = Cells.of(rows, cells.history, ["school_break"]).validated_examples(), cells.validation_levels()
+    monkeypatch.setattr(partitioning, "_FEWEST_ROWS_PER_TASK", 1)
+    with recorded_plans() as plans:
+        examples = cells.refined(rows, ["school_break"]).validated_examples(levels)
+    needed = {"date", "school_break", "fold", "day_off", "station", "capacity", "hour", "sum_bikes"}
+    assert [plan.count(") Exchange") for plan in plans] == [2] and first_shuffled(plans[0]) == needed
+    assert_same_rows(totals_by_features(examples, "sum_bikes"), totals_by_features(expected, "sum_bikes"))
